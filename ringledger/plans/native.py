@@ -118,7 +118,8 @@ def hourly_volume_analysis(priced: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("contact_count"),
                  money.avg_minutes("_ms").alias("avg_duration"),
                  money.sum_cost("_ms", "_rate").alias("hourly_cost"))
-            .orderBy(F.desc_nulls_last("call_date"), F.asc_nulls_last("call_hour")))
+            .orderBy(F.desc_nulls_last("call_date"), F.asc_nulls_last("call_hour"),
+                     F.asc_nulls_last("account_id"), F.asc_nulls_last("account_name")))
 
 
 def _comparison_measures():
