@@ -12,11 +12,16 @@ Nothing is collected: the caller decides whether to show, write or count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ringledger.plans import configured, dashboard, native, operational, quality
+from ringledger.operators import validation, versions
 from ringledger.operators.pricing import AccountRates
-from ringledger.session import prepare
-from ringledger.sources.tables import public, read_table
+from ringledger.plans import chains_report, configured, dashboard, incremental, native, operational, publish, quality
+from ringledger.schemas import CSV_CONTACTS, DEMO_CONTACTS
+from ringledger.session import new_work_dir, prepare
+from ringledger.sources import archive, csv, normalize
+from ringledger.sources.tables import public, read_table, table_path
+from ringledger.streaming import hourly
 
 # Reporting day of the scheduled look-back reports (the 7- and 30-day views).
 REPORTING_DATE = "2024-03-25"
@@ -299,3 +304,159 @@ def duplicate_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconfigured_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unconfigured_accounts(_read(spark, data_dir, "contact_records"),
                                          _read(spark, data_dir, "billing_accounts"))
+
+
+# ---- sources, sinks and published views ---------------------------------------
+
+def consolidate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Native, operational and demo contacts stacked in the canonical shape."""
+    return normalize.consolidate_accounts(_read(spark, data_dir, "native_contacts"),
+                                          _read(spark, data_dir, "contact_records"),
+                                          _read(spark, data_dir, "demo_contacts"))
+
+
+def csv_contacts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw CSV export lines, write valid rows as a contacts table and
+    malformed lines to a quarantine table, and return the contacts table."""
+    out_dir = out_dir or new_work_dir(spark, "csv-ingest")
+    contacts, quarantine = csv.parse_csv_lines(_read(spark, data_dir, "voice_csv_lines"))
+    contacts.write.mode("overwrite").parquet(f"{out_dir}/contacts")
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.schema(contacts.schema).parquet(f"{out_dir}/contacts")
+
+
+def voice_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export voice contacts as headed CSV and return the files read back."""
+    out_dir = out_dir or new_work_dir(spark, "voice-csv")
+    csv.export_voice_csv(_read(spark, data_dir, "contact_records"), out_dir)
+    return csv.read_csv(spark, out_dir, CSV_CONTACTS)
+
+
+def executive_summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 as_of: str = REPORTING_DATE, days: int = 30) -> DataFrame:
+    """Export the monthly executive summary as headed CSV and return it read back."""
+    out_dir = out_dir or new_work_dir(spark, "executive-summary-csv")
+    report = executive_summary_monthly(spark, data_dir, as_of, days)
+    csv.write_csv(report.coalesce(1), out_dir)
+    back = csv.read_csv(spark, out_dir, report.schema)
+    return back.orderBy(F.desc_nulls_last("month_year"), F.desc_nulls_last("monthly_cost"),
+                        F.asc_nulls_last("account_name"), F.asc_nulls_last("aws_account_id"))
+
+
+def partitioned_contact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive contact records partitioned by start date and account and
+    return the archive read back with its declared schema."""
+    out_dir = out_dir or new_work_dir(spark, "contact-archive")
+    archive.write_partitioned_archive(_read(spark, data_dir, "contact_records"), out_dir)
+    return archive.read_partitioned_archive(spark, out_dir)
+
+
+def dashboard_dataset_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the priced dashboard dataset as a snapshot (replacing any earlier
+    one) and return the snapshot read back."""
+    out_dir = out_dir or new_work_dir(spark, "dashboard-snapshot")
+    dataset = cost_dataset(spark, data_dir)
+    archive.snapshot_dataset(dataset, out_dir)
+    return archive.read_snapshot(spark, out_dir, dataset.schema)
+
+
+DEMO_TABLE = "demo_contacts_loaded"
+
+
+def demo_load_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          table: str = DEMO_TABLE, as_of: str = REPORTING_DATE, days: int = 30) -> DataFrame:
+    """Append demo contacts under a folder, register it as an external table
+    (if absent), publish the demo cost views over it and read the summary
+    back by view name."""
+    out_dir = out_dir or new_work_dir(spark, "demo-load")
+    archive.append_parquet(_read(spark, data_dir, "demo_contacts"), out_dir)
+    archive.register_table(spark, table, out_dir, DEMO_CONTACTS)
+    analysis = configured.demo_cost_analysis(spark.table(table), as_of, days)
+    publish.publish_views({"demo_cost_analysis": public(analysis),
+                           "demo_executive_summary": configured.demo_executive_summary(analysis)})
+    return spark.table("demo_executive_summary")
+
+
+def read_published_summary(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
+                           days: int = 30) -> DataFrame:
+    """Publish the demo cost views over the demo table and read the summary
+    back by its view name."""
+    analysis = _demo_analysis(spark, data_dir, as_of, days)
+    publish.publish_views({"demo_cost_analysis": public(analysis),
+                           "demo_executive_summary": configured.demo_executive_summary(analysis)})
+    return spark.table("demo_executive_summary")
+
+
+def publish_views(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE) -> DataFrame:
+    """Publish the twenty named report views and count each one's rows."""
+    views = publish.named_views(_read(spark, data_dir, "contact_records"),
+                                _read(spark, data_dir, "contact_sentiment"),
+                                _read(spark, data_dir, "native_contacts"),
+                                _read(spark, data_dir, "demo_contacts"),
+                                _rates(spark, data_dir), as_of)
+    return publish.view_row_counts(spark, publish.publish_views(views))
+
+
+# ---- incremental state, validation and chains ------------------------------
+
+def contact_current_state(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Merge the deliveries, in batches ordered by delivery time, into a table
+    holding the latest version of every contact."""
+    records = _read(spark, data_dir, "contact_records")
+    bounds = versions.version_boundaries(records, batches)
+    empty = spark.createDataFrame([], records.schema)
+    return versions.merge_batches(empty, versions.split_by_version(records, bounds))
+
+
+def daily_cost_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep the daily per-account cost table current by merging deliveries
+    batch by batch, replacing superseded contact versions."""
+    records = _read(spark, data_dir, "contact_records")
+    state = incremental.empty_state(spark, records.schema)
+    for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
+        state = incremental.merge_daily_costs(state, batch)
+    return incremental.daily_cost_report(state.summary)
+
+
+def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             as_of: str = REPORTING_DATE) -> DataFrame:
+    """Check every record against the validation rules, write failing rows
+    (with the rules they fail) to a quarantine folder and passing rows to a
+    clean folder, and count failing rows per rule."""
+    out_dir = out_dir or new_work_dir(spark, "validation")
+    records = _read(spark, data_dir, "contact_records")
+    flagged = validation.flag_rows(records, _read(spark, data_dir, "billing_accounts"), as_of)
+    (flagged.withColumn("status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean"))
+     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    written = spark.read.parquet(out_dir)
+    return validation.rule_counts(written)
+
+
+def transfer_chain_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve transfer and callback chains over the current contact versions
+    and total each chain's contacts, minutes and cost."""
+    current = versions.latest_versions(_read(spark, data_dir, "contact_records"))
+    return chains_report.transfer_chain_cost(current)
+
+
+# ---- streaming -----------------------------------------------------------------
+
+def hourly_cost_stream_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               restarts: int = 1) -> DataFrame:
+    """Stream the contact records into the hourly cost table, then restart the
+    stream from its checkpoint (it finds nothing new) and read the table."""
+    out_dir = out_dir or new_work_dir(spark, "hourly-stream")
+    source = table_path(data_dir, "contact_records")
+    table = None
+    for _ in range(restarts + 1):
+        table = hourly.run_hourly_cost_stream(prepare(spark), source, f"{out_dir}/table", f"{out_dir}/checkpoint")
+    return table.read(spark)
+
+
+def operational_dashboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the contact records into the live hourly operational grid,
+    excluding (and separately recording) rows delivered over a day late."""
+    out_dir = out_dir or new_work_dir(spark, "grid-stream")
+    table = hourly.run_operational_grid_stream(prepare(spark), table_path(data_dir, "contact_records"),
+                                               f"{out_dir}/table", f"{out_dir}/late", f"{out_dir}/checkpoint")
+    return table.read(spark)
