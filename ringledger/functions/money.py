@@ -105,3 +105,16 @@ def percent_2dp(part: str | Column, whole: str | Column) -> Column:
     p = col(part).cast("long")
     w = col(whole).cast("long")
     return F.when(w > 0, floor_div(p * 20000 + w, w * 2) / F.lit(100.0))
+
+
+_SCORE = "decimal(28,12)"
+
+
+def avg_fixed_point(x: str | Column) -> Column:
+    """Average of a fractional column summed in fixed point (12 decimals).
+
+    Scores carry few decimals, so the fixed-point sum is exact and the
+    average does not depend on the order in which partitions are combined.
+    """
+    fixed = col(x).cast(_SCORE)
+    return F.try_divide(F.sum(fixed).cast("double"), F.count(fixed))

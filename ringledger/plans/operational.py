@@ -180,8 +180,8 @@ def sentiment_by_agent(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy("aws_account_id", "agent_username")
             .agg(F.count_distinct("contact_id").alias("scored_contacts"),
                  F.count(F.lit(1)).alias("scored_rows"),
-                 F.avg("sentiment_overall_score_customer").alias("avg_customer_score"),
-                 F.avg("sentiment_overall_score_agent").alias("avg_agent_score"),
+                 money.avg_fixed_point("sentiment_overall_score_customer").alias("avg_customer_score"),
+                 money.avg_fixed_point("sentiment_overall_score_agent").alias("avg_agent_score"),
                  money.sum_minutes("_conv_ms").alias("conversation_minutes"),
                  money.sum_cost("_ms", "_rate").alias("total_cost")))
 
@@ -193,8 +193,8 @@ def sentiment_daily_trend(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy("aws_account_id", "call_date")
             .agg(rows.alias("scored_rows"),
                  F.count_distinct("contact_id").alias("scored_contacts"),
-                 F.avg("sentiment_overall_score_customer").alias("avg_customer_score"),
-                 F.avg("sentiment_overall_score_agent").alias("avg_agent_score"),
+                 money.avg_fixed_point("sentiment_overall_score_customer").alias("avg_customer_score"),
+                 money.avg_fixed_point("sentiment_overall_score_agent").alias("avg_agent_score"),
                  (F.lit(100) * negative / rows).alias("negative_pct")))
 
 

@@ -31,7 +31,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 def build_session(app_name: str = "ringledger", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the job settings applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
