@@ -80,7 +80,7 @@ def floor_div(x: Column, y: Column) -> Column:
     ``x - pmod(x, y)`` is an exact multiple of ``y``, so the division that
     follows is exact whatever the width of the operands.
     """
-    return ((x - F.pmod(x, y)) / y).cast("long")
+    return ((x - F.pmod(x, y)) / y).cast(_EXACT)
 
 
 def round_half_away(numerator: Column, denominator: Column) -> Column:
@@ -92,7 +92,7 @@ def round_half_away(numerator: Column, denominator: Column) -> Column:
     num = numerator.cast(_EXACT)
     den = denominator.cast(_EXACT)
     magnitude = floor_div(F.abs(num) * 2 + den, den * 2)
-    return F.when(den > 0, F.signum(num).cast("long") * magnitude)
+    return F.when(den > 0, (F.signum(num).cast("long") * magnitude).cast(_EXACT))
 
 
 def percent_2dp(part: str | Column, whole: str | Column) -> Column:
@@ -104,7 +104,7 @@ def percent_2dp(part: str | Column, whole: str | Column) -> Column:
     """
     p = col(part).cast("long")
     w = col(whole).cast("long")
-    return F.when(w > 0, floor_div(p * 20000 + w, w * 2) / F.lit(100.0))
+    return F.when(w > 0, floor_div(p * 20000 + w, w * 2).cast("double") / F.lit(100.0))
 
 
 _SCORE = "decimal(28,12)"

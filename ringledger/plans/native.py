@@ -170,8 +170,8 @@ def check_costs(priced: DataFrame) -> DataFrame:
     """
     units = money.sum_units("_ms", "_rate")
     priced_rows = F.count(money.cost_units("_ms", "_rate"))
-    avg_4dp = money.round_half_away(units, priced_rows * F.lit(6_000_000)) / F.lit(1e4)
-    total_2dp = money.round_half_away(units, F.lit(600_000_000)) / F.lit(1e2)
+    avg_4dp = money.round_half_away(units, priced_rows * F.lit(6_000_000)).cast("double") / F.lit(1e4)
+    total_2dp = money.round_half_away(units, F.lit(600_000_000)).cast("double") / F.lit(1e2)
     return (priced.groupBy("account_name")
             .agg(F.count(F.lit(1)).alias("calls"),
                  avg_4dp.alias("avg_cost"),

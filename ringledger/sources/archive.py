@@ -61,10 +61,12 @@ def append_parquet(df: DataFrame, path: str) -> None:
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
     """Expose the Parquet files under ``path`` as an external table with a
-    declared schema; does nothing if the table already exists."""
+    declared schema; does nothing if the table already exists, except that
+    its file listing is refreshed so newly appended files are seen."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

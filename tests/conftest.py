@@ -38,7 +38,8 @@ def spark(tmp_path_factory):
     builder = (SparkSession.builder.master("local[*]").appName("ringledger-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "4g")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
