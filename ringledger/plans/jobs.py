@@ -11,6 +11,8 @@ Nothing is collected: the caller decides whether to show, write or count.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -364,11 +366,18 @@ DEMO_TABLE = "demo_contacts_loaded"
 
 
 def demo_load_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          table: str = DEMO_TABLE, as_of: str = REPORTING_DATE, days: int = 30) -> DataFrame:
+                          table: str | None = None, as_of: str = REPORTING_DATE, days: int = 30) -> DataFrame:
     """Append demo contacts under a folder, register it as an external table
     (if absent), publish the demo cost views over it and read the summary
-    back by view name."""
-    out_dir = out_dir or new_work_dir(spark, "demo-load")
+    back by view name.
+
+    Without ``table`` the table is named after the load folder, so every new
+    folder gets its own table and reruns into the same folder reuse it.
+    """
+    if out_dir is None:
+        out_dir = new_work_dir(spark, "demo-load")
+    if table is None:
+        table = f"{DEMO_TABLE}_{hashlib.sha1(out_dir.encode()).hexdigest()[:12]}"
     archive.append_parquet(_read(spark, data_dir, "demo_contacts"), out_dir)
     archive.register_table(spark, table, out_dir, DEMO_CONTACTS)
     analysis = configured.demo_cost_analysis(spark.table(table), as_of, days)

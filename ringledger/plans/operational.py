@@ -231,16 +231,22 @@ def agent_daily_workload(ops: DataFrame) -> DataFrame:
                  F.sum("agent_number_of_holds").alias("holds")))
 
 
-def approx_active_agents_daily(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_active_agents_daily(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct agents and contacts per account and day.
 
-    HyperLogLog++ sketches merge map-side, so no group ever gathers its
-    values in one place; the exact row count comes alongside.
+    Each group keeps a fixed-size HyperLogLog sketch (``2**lg_config_k``
+    registers, relative standard error about ``1.04 / 2**(lg_config_k/2)``,
+    0.8 % at the default) that merges map-side, so no group ever gathers its
+    values in one place.  Small groups stay in the sketch's exact list mode.
+    The exact row count comes alongside.
     """
+    def approx(c: str) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
+
     return (records.groupBy("aws_account_id", t.utc_date("initiation_timestamp").alias("call_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("agent_username", relative_error).cast("double").alias("approx_agents"),
-                 F.approx_count_distinct("contact_id", relative_error).cast("double").alias("approx_contacts")))
+                 approx("agent_username").alias("approx_agents"),
+                 approx("contact_id").alias("approx_contacts")))
 
 
 def approx_handle_time_quantiles(ops: DataFrame, accuracy: int = 10000) -> DataFrame:
