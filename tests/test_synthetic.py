@@ -1,0 +1,52 @@
+"""Synthetic contact tables: bounds, domains, weights and repeatability."""
+
+from pyspark.sql import functions as F
+
+from ringledger.plans import configured
+from ringledger.sources.synthetic import (DEMO_PROFILE, VOICE_QUEUES, synth_demo_contacts,
+                                          synth_voice_contacts)
+
+
+def test_demo_contacts_bounds_and_domains(spark):
+    df = synth_demo_contacts(spark, "2024-03-25", days=30, seed=1).cache()
+    per_day = df.groupBy("aws_account_id", F.to_date("initiation_timestamp")).count().collect()
+    assert len(per_day) == 90 and all(120 <= r["count"] <= 180 for r in per_day)
+    stats = df.agg(F.min(F.hour("initiation_timestamp")), F.max(F.hour("initiation_timestamp")),
+                   F.min(F.unix_seconds("disconnect_timestamp") - F.unix_seconds("initiation_timestamp")),
+                   F.max(F.unix_seconds("disconnect_timestamp") - F.unix_seconds("initiation_timestamp")),
+                   F.min(F.to_date("initiation_timestamp")), F.max(F.to_date("initiation_timestamp"))).first()
+    assert stats[0] >= 8 and stats[1] <= 18 and stats[2] >= 30 and stats[3] <= 1200
+    assert str(stats[4]) == "2024-02-25" and str(stats[5]) == "2024-03-25"
+    agents = {a.account_id: set(a.agents) for a in DEMO_PROFILE}
+    for r in df.select("aws_account_id", "agent_username").distinct().collect():
+        assert r[1] in agents[r[0]]
+    reasons = {r[0]: r[1] for r in df.groupBy("disconnect_reason").count().collect()}
+    total = sum(reasons.values())
+    assert abs(reasons["CUSTOMER_DISCONNECT"] / total - 0.60) < 0.04
+    assert abs(reasons["THIRD_PARTY_DISCONNECT"] / total - 0.05) < 0.02
+    assert df.select("instance_arn").distinct().count() == 3
+    assert df.select("contact_id").distinct().count() == df.count()
+    # The table feeds the demo reports directly.
+    assert configured.demo_cost_analysis(df, "2024-03-25", 30).count() == df.count()
+
+
+def test_generation_does_not_depend_on_partitioning(spark):
+    a = synth_demo_contacts(spark, "2024-03-25", days=5, seed=7, chunk_rows=17)
+    b = synth_demo_contacts(spark, "2024-03-25", days=5, seed=7, partitions=13)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    c = synth_demo_contacts(spark, "2024-03-25", days=5, seed=8)
+    assert sorted(map(tuple, a.collect())) != sorted(map(tuple, c.collect()))
+
+
+def test_voice_contacts_bounds(spark):
+    df = synth_voice_contacts(spark, "2024-03-31", days=31, seed=3)
+    per_day = {}
+    for r in df.groupBy("account_id", (F.col("initiation_timestamp") / 86400000).cast("long")).count().collect():
+        per_day.setdefault(r[0], []).append(r[2])
+    assert all(350 <= n <= 650 for n in per_day["111111111111"])
+    assert all(70 <= n <= 130 for n in per_day["333333333333"])
+    assert {r[0] for r in df.select("queue_name").distinct().collect()} <= set(VOICE_QUEUES)
+    hours = df.agg(F.min(F.hour(F.timestamp_millis("initiation_timestamp"))),
+                   F.max(F.hour(F.timestamp_millis("initiation_timestamp")))).first()
+    assert hours[0] >= 8 and hours[1] <= 17
+    assert df.where(~F.col("agent_username").rlike("^agent_0[0-5][0-9]$")).count() == 0
