@@ -321,10 +321,12 @@ def csv_contacts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse the raw CSV export lines, write valid rows as a contacts table and
     malformed lines to a quarantine table, and return the contacts table."""
     out_dir = out_dir or new_work_dir(spark, "csv-ingest")
-    contacts, quarantine = csv.parse_csv_lines(_read(spark, data_dir, "voice_csv_lines"))
-    contacts.write.mode("overwrite").parquet(f"{out_dir}/contacts")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.schema(contacts.schema).parquet(f"{out_dir}/contacts")
+    parsed = csv.parse_csv_lines(_read(spark, data_dir, "voice_csv_lines"))
+    # One pass over the lines writes both tables, split by validity.
+    (parsed.withColumn("status", F.when(F.col("reason").isNull(), "contacts").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    written = spark.read.schema(parsed.schema.add("status", "string")).parquet(out_dir)
+    return csv.valid_contacts(written.where(F.col("status") == "contacts").drop("status"))
 
 
 def voice_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from ringledger.operators.chains import resolve_roots
 from ringledger.operators.validation import flag_rows, rule_counts
 from ringledger.operators.versions import latest_versions, merge_batches, merge_latest
 from ringledger.schemas import CSV_HEADER
-from ringledger.sources.csv import parse_csv_lines
+from ringledger.sources.csv import parse_csv_lines, quarantined_lines, valid_contacts
 from tests.fixtures import A1, A4, default_accounts, record, records_df
 
 
@@ -124,9 +124,9 @@ def test_csv_lines_match_python_csv_module(spark):
     ]
     df = spark.createDataFrame([("f.csv", i + 1, ln) for i, ln in enumerate(lines)],
                                "file_name string, line_number bigint, line string")
-    contacts, quarantine = parse_csv_lines(df)
-    got = {r["line_number"]: r for r in contacts.collect()}
-    bad = {r["line_number"] for r in quarantine.collect()}
+    parsed = parse_csv_lines(df)
+    got = {r["line_number"]: r for r in valid_contacts(parsed).collect()}
+    bad = {r["line_number"] for r in quarantined_lines(parsed).collect()}
     for i, ln in enumerate(lines, start=1):
         expected = python_csv_parse(ln)
         if expected == "skip":
