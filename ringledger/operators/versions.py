@@ -58,18 +58,18 @@ def merge_batches(state: DataFrame, batches: Iterable[DataFrame], key: str = "co
 def split_by_version(df: DataFrame, boundaries: list, version: str = "last_update_timestamp") -> list[DataFrame]:
     """Split deliveries into batches ordered by ``version`` at the given
     boundaries, in epoch microseconds (each batch holds versions in
-    [previous, next)); rows with a NULL version form a last batch."""
+    [previous, next)).  A NULL version orders first, so it joins the first
+    batch."""
     batches, lower = [], None
     us = F.unix_micros(F.col(version))
     for upper in list(boundaries) + [None]:
-        cond = us.isNotNull()
-        if lower is not None:
-            cond = cond & (us >= F.lit(lower))
+        cond = us.isNull() if lower is None else (us >= F.lit(lower))
         if upper is not None:
-            cond = cond & (us < F.lit(upper))
+            cond = cond | (us < F.lit(upper)) if lower is None else cond & (us < F.lit(upper))
+        elif lower is None:
+            cond = F.lit(True)
         batches.append(df.where(cond))
         lower = upper
-    batches.append(df.where(F.col(version).isNull()))
     return batches
 
 

@@ -78,14 +78,17 @@ def merge_daily_costs(state: DailyCostState, deliveries: DataFrame, card: RateCa
     stored = state.current.select(*[F.col(c).alias(f"_old_{c}") for c in state.current.columns])
     joined = batch.join(stored, batch[key] == stored[f"_old_{key}"], "left")
     newer = joined.where(F.col(f"_old_{key}").isNull() | (F.col(version) > F.col(f"_old_{version}")))
-    newer = newer.checkpoint(eager=True)
+    # The newer versions feed both the summary delta and the state merge.
+    newer = newer.persist()
     added = _contribution(newer.select(*state.current.columns), 1, card)
     superseded = (newer.where(F.col(f"_old_{key}").isNotNull())
                   .select(*[F.col(f"_old_{c}").alias(c) for c in state.current.columns]))
     removed = _contribution(superseded, -1, card)
     summary = _sum_parts(state.summary.unionByName(added).unionByName(removed)).checkpoint(eager=True)
     current = merge_latest(state.current, newer.select(*state.current.columns), key, version)
-    return DailyCostState(current.checkpoint(eager=True), summary)
+    current = current.checkpoint(eager=True)
+    newer.unpersist()
+    return DailyCostState(current, summary)
 
 
 def daily_cost_report(summary: DataFrame) -> DataFrame:

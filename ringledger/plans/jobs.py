@@ -410,7 +410,7 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DAT
 
 # ---- incremental state, validation and chains ------------------------------
 
-def contact_current_state(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def contact_current_state(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Merge the deliveries, in batches ordered by delivery time, into a table
     holding the latest version of every contact."""
     records = _read(spark, data_dir, "contact_records")
@@ -419,7 +419,7 @@ def contact_current_state(spark: SparkSession, data_dir: str, batches: int = 4)
     return versions.merge_batches(empty, versions.split_by_version(records, bounds))
 
 
-def daily_cost_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+def daily_cost_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Keep the daily per-account cost table current by merging deliveries
     batch by batch, replacing superseded contact versions."""
     records = _read(spark, data_dir, "contact_records")
