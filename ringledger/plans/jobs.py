@@ -471,3 +471,9 @@ def operational_dashboard_stream(spark: SparkSession, data_dir: str, out_dir: st
     table = hourly.run_operational_grid_stream(prepare(spark), table_path(data_dir, "contact_records"),
                                                f"{out_dir}/table", f"{out_dir}/late", f"{out_dir}/checkpoint")
     return table.read(spark)
+
+
+def queue_abandonment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts that ended in a queue without reaching an agent, per account,
+    queue and day."""
+    return operational.queue_abandonment_report(_ops(spark, data_dir))

@@ -305,3 +305,25 @@ def check_row_count(records: DataFrame) -> DataFrame:
     """Number of rows in the feed; one row even for an empty table."""
     return records.agg(F.count(F.lit(1)).alias("record_count"))
 
+
+
+def queue_abandonment_report(ops: DataFrame) -> DataFrame:
+    """Per account, queue and UTC start date: contacts that reached the queue,
+    those that ended without ever reaching an agent, their share, and how
+    long the abandoned ones waited.
+
+    A contact is abandoned when its record has an end time but no
+    agent-connected time.  Contacts are distinct IDs; waits average the
+    abandoned rows' queue durations.
+    """
+    abandoned = F.col("disconnect_timestamp").isNotNull() & F.col("agent_connected_to_agent_timestamp").isNull()
+    wait_ms = F.when(abandoned, F.col("queue_duration_ms"))
+    summary = (ops.where(F.col("queue_name").isNotNull())
+               .groupBy("aws_account_id", "queue_name", t.utc_date("initiation_timestamp").alias("call_date"))
+               .agg(F.count_distinct("contact_id").alias("queued_contacts"),
+                    F.count_distinct(F.when(abandoned, F.col("contact_id"))).alias("abandoned_contacts"),
+                    money.avg_minutes(wait_ms).alias("avg_abandoned_wait_minutes")))
+    return summary.select("aws_account_id", "queue_name", "call_date", "queued_contacts", "abandoned_contacts",
+                          (F.lit(100) * F.col("abandoned_contacts") / F.col("queued_contacts"))
+                          .alias("abandon_rate_pct"),
+                          "avg_abandoned_wait_minutes")
