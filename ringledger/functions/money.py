@@ -2,9 +2,9 @@
 
 A contact's cost is ``duration_ms * rate_micros`` micro-dollar-milliseconds
 ("units"); dividing by ``6e10`` (60,000 ms per minute times 10^6 micros per
-dollar) gives dollars.  Aggregates sum the integer units as ``decimal(38,0)``
-and divide once, so totals do not depend on row order or partitioning, and no
-group can overflow a 64-bit sum.  Minutes are summed as integer milliseconds
+dollar) gives dollars.  Aggregates sum the integer units exactly (see
+:func:`exact_sum`) and divide once, so totals do not depend on row order or
+partitioning, and no group can overflow.  Minutes are summed as integer milliseconds
 and divided by ``6e4`` once.  Averages divide the double sum by the non-NULL
 count and then by the scale.  Rounding is done on integers, half away from
 zero, on the exact rational value.
@@ -34,13 +34,36 @@ def cost(ms: str | Column, rate_micros: str | Column) -> Column:
 
 
 def cost_units(ms: str | Column, rate_micros: str | Column) -> Column:
-    """Exact per-contact cost in units, as a wide decimal."""
-    return col(ms).cast("decimal(20,0)") * col(rate_micros).cast("decimal(12,0)")
+    """Exact per-contact cost in units (a 64-bit integer; an impossible
+    overflow raises rather than wraps)."""
+    return col(ms).cast("long") * col(rate_micros).cast("long")
+
+
+_PART_BITS = 21
+_PART_MASK = (1 << _PART_BITS) - 1
+
+
+def exact_sum(x: str | Column) -> Column:
+    """Exact, overflow-free sum of a 64-bit integer column, as ``decimal(38,0)``.
+
+    Each value is split into three 21-bit parts that are summed as 64-bit
+    integers (a group would need over 4 * 10^12 rows to overflow one), and the
+    parts are recombined once per group.  This keeps the per-row work in
+    native 64-bit arithmetic, several times faster than summing wide decimals.
+    NULL if every value is NULL.
+    """
+    v = col(x).cast("long")
+    low = F.sum(v.bitwiseAND(F.lit(_PART_MASK)))
+    mid = F.sum(F.shiftright(v, _PART_BITS).bitwiseAND(F.lit(_PART_MASK)))
+    high = F.sum(F.shiftright(v, 2 * _PART_BITS))
+    return (high.cast(_EXACT) * F.lit(1 << (2 * _PART_BITS)).cast(_EXACT)
+            + mid.cast(_EXACT) * F.lit(1 << _PART_BITS).cast(_EXACT)
+            + low.cast(_EXACT)).cast(_EXACT)
 
 
 def sum_units(ms: str | Column, rate_micros: str | Column) -> Column:
     """Exact sum of cost units in a group; NULL if every row is NULL."""
-    return F.sum(cost_units(ms, rate_micros)).cast(_EXACT)
+    return exact_sum(cost_units(ms, rate_micros))
 
 
 def sum_cost(ms: str | Column, rate_micros: str | Column) -> Column:
@@ -56,22 +79,22 @@ def avg_cost(ms: str | Column, rate_micros: str | Column) -> Column:
 
 def sum_minutes(ms: str | Column) -> Column:
     """Total minutes of a group from the exact millisecond sum."""
-    return F.sum(col(ms).cast(_EXACT)).cast("double") / F.lit(MS_PER_MINUTE)
+    return exact_sum(ms).cast("double") / F.lit(MS_PER_MINUTE)
 
 
 def avg_minutes(ms: str | Column) -> Column:
     """Average minutes over the group's non-NULL durations."""
-    return F.try_divide(F.sum(col(ms).cast(_EXACT)).cast("double"), F.count(col(ms))) / F.lit(MS_PER_MINUTE)
+    return F.try_divide(exact_sum(ms).cast("double"), F.count(col(ms))) / F.lit(MS_PER_MINUTE)
 
 
 def sum_exact(x: str | Column) -> Column:
     """Sum of an integer column, exact and overflow-free, as a decimal."""
-    return F.sum(col(x).cast(_EXACT))
+    return exact_sum(x)
 
 
 def avg_long(x: str | Column) -> Column:
     """Average of an integer column over its non-NULL values, as a double."""
-    return F.try_divide(sum_exact(x).cast("double"), F.count(col(x)))
+    return F.try_divide(exact_sum(x).cast("double"), F.count(col(x)))
 
 
 def floor_div(x: Column, y: Column) -> Column:

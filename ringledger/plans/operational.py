@@ -142,10 +142,10 @@ def instance_cost_summary(ops: DataFrame) -> DataFrame:
     summary = (ops.groupBy("connect_instance", "billing_account",
                            t.utc_date("initiation_timestamp").alias("cost_date"))
                .agg(F.count_distinct("contact_id").alias("total_calls"),
-                    F.sum(units).alias("_units"),
+                    money.exact_sum(units).alias("_units"),
                     F.count(units).alias("_priced"),
-                    F.sum(F.when(channel == "VOICE", units).otherwise(F.lit(0))).alias("_voice_units"),
-                    F.sum(F.when(channel == "CHAT", units).otherwise(F.lit(0))).alias("_chat_units"),
+                    money.exact_sum(F.when(channel == "VOICE", units).otherwise(F.lit(0))).alias("_voice_units"),
+                    money.exact_sum(F.when(channel == "CHAT", units).otherwise(F.lit(0))).alias("_chat_units"),
                     money.sum_minutes("_ms").alias("total_minutes"),
                     money.avg_minutes("_ms").alias("avg_call_duration")))
     scale = F.lit(money.UNITS_PER_DOLLAR)

@@ -20,8 +20,6 @@ from ringledger.functions.rates import rate_micros
 from ringledger.schemas import CONTACT_RECORDS
 from ringledger.streaming.sink import KeyedResultTable
 
-_EXACT = "decimal(38,0)"
-
 HOURLY_KEYS = ["window_start", "aws_account_id"]
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("aws_account_id", T.StringType()),
@@ -68,8 +66,8 @@ def hourly_cost_aggregate(stream: DataFrame, card: RateCard = OPERATIONAL_RATES)
     units = money.cost_units("_ms", "_rate")
     return (_priced(stream, card).groupBy(*HOURLY_KEYS)
             .agg(F.count(F.lit(1)).alias("contacts"),
-                 F.sum(F.col("_ms").cast(_EXACT)).alias("_ms_sum"),
-                 F.sum(units).alias("_units"))
+                 money.exact_sum("_ms").alias("_ms_sum"),
+                 money.exact_sum(units).alias("_units"))
             .select(*HOURLY_KEYS, "contacts",
                     (F.col("_ms_sum").cast("double") / F.lit(money.MS_PER_MINUTE)).alias("total_minutes"),
                     (F.col("_units").cast("double") / F.lit(money.UNITS_PER_DOLLAR)).alias("total_cost")))
@@ -117,8 +115,8 @@ def operational_grid_aggregate(stream: DataFrame, card: RateCard = OPERATIONAL_R
                .withWatermark("window_start", f"{late_after_hours + 1} hours"))
     return (on_time.groupBy(*GRID_KEYS)
             .agg(F.size(F.collect_set("contact_id")).cast("long").alias("contact_count"),
-                 F.sum(F.col("_ms").cast(_EXACT)).alias("_ms_sum"), F.count("_ms").alias("_ms_n"),
-                 F.sum(units).alias("_units"),
+                 money.exact_sum("_ms").alias("_ms_sum"), F.count("_ms").alias("_ms_n"),
+                 money.exact_sum(units).alias("_units"),
                  F.count_if(F.col("disconnect_reason") == "CUSTOMER_DISCONNECT").alias("customer_hangups"))
             .select(*GRID_KEYS, "contact_count",
                     (F.try_divide(F.col("_ms_sum").cast("double"), F.col("_ms_n"))
