@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.session import checkpoint_root
+
 
 def _initial_state(nodes: DataFrame) -> DataFrame:
     has_parent = F.col("parent").isNotNull()
@@ -58,6 +60,7 @@ def resolve_roots(edges: DataFrame, node: str = "contact_id", parent: str = "par
     the node to its root) and ``virtual`` (true for a parent ID that is not a
     node; such an ID is the root of its chain).
     """
+    checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col(node).alias("id"),
                          F.when(F.col(parent) != F.col(node), F.col(parent)).alias("parent"),
                          F.lit(False).alias("virtual"))

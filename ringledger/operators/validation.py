@@ -8,7 +8,7 @@ flagged rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.functions import time as t
@@ -21,16 +21,17 @@ RULES = ("null_start", "null_end", "negative_duration", "bad_channel", "unknown_
 def flag_rows(records: DataFrame, account_ids: DataFrame, as_of: str) -> DataFrame:
     """Add ``failed_rules`` (array of rule names, empty when the row passes).
 
-    ``repeated_row`` marks every copy of a row but one.  Copies are found by
-    partitioning on the whole row, so only exact copies share a partition;
-    the account check is an exact-match left join against the configured IDs
-    (reduced to distinct values first).
+    ``repeated_row`` marks every copy of a row but one.  Copies are counted
+    by a hash aggregation on the whole row (combined map-side, no sort), and
+    each distinct row is expanded back to its copies, numbered from 1, so
+    every input row comes out once.  The account check is an exact-match left
+    join against the configured IDs (reduced to distinct values first).
     """
     columns = records.columns
     ids = account_ids.select(F.col("account_id").alias("_known_id")).distinct()
-    copy_no = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(1)))
-    flagged = (records.join(ids, records.aws_account_id == ids._known_id, "left")
-               .withColumn("_copy", copy_no))
+    copies = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    flagged = (copies.join(ids, copies.aws_account_id == ids._known_id, "left")
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
     start, end = F.col("initiation_timestamp"), F.col("disconnect_timestamp")
     checks = {
         "null_start": start.isNull(),

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.session import checkpoint_root
+
 
 def latest_versions(df: DataFrame, key: str = "contact_id",
                     version: str = "last_update_timestamp") -> DataFrame:
@@ -50,6 +52,7 @@ def merge_batches(state: DataFrame, batches: Iterable[DataFrame], key: str = "co
     executor be recovered from the last merged state rather than from the
     first batch.
     """
+    checkpoint_root(state.sparkSession)
     for batch in batches:
         state = merge_latest(state, batch, key, version).checkpoint(eager=True)
     return state

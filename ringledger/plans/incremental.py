@@ -21,6 +21,7 @@ from ringledger.functions import money
 from ringledger.functions import time as t
 from ringledger.functions.rates import rate_micros
 from ringledger.operators.versions import latest_versions, merge_latest
+from ringledger.session import checkpoint_root
 
 _EXACT = "decimal(38,0)"
 SUMMARY_KEYS = ["aws_account_id", "call_date"]
@@ -74,6 +75,7 @@ def merge_daily_costs(state: DailyCostState, deliveries: DataFrame, card: RateCa
     one take effect.  Both tables are checkpointed, which cuts the lineage of
     the running merge.
     """
+    checkpoint_root(deliveries.sparkSession)
     batch = latest_versions(deliveries.select(*state.current.columns), key, version)
     stored = state.current.select(*[F.col(c).alias(f"_old_{c}") for c in state.current.columns])
     joined = batch.join(stored, batch[key] == stored[f"_old_{key}"], "left")
