@@ -437,9 +437,9 @@ def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or new_work_dir(spark, "validation")
     records = _read(spark, data_dir, "contact_records")
     flagged = validation.flag_rows(records, _read(spark, data_dir, "billing_accounts"), as_of)
-    (flagged.withColumn("status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean"))
-     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
-    written = spark.read.parquet(out_dir)
+    staged = flagged.withColumn("status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean"))
+    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = spark.read.schema(staged.schema).parquet(out_dir)
     return validation.rule_counts(written)
 
 

@@ -100,3 +100,32 @@ def test_csv_ingest_matches_python_csv_on_the_exports(spark, sf001):
             assert got["queue_name"] == (fields[6] or None)
             assert got["contact_id"] == (fields[1] or None)
     assert expected == len(contacts)
+
+
+def test_every_job_runs_on_empty_tables(spark, sf0001, tmp_path):
+    import inspect
+    import os
+
+    from ringledger.schemas import TABLE_SCHEMAS
+
+    data = str(tmp_path / "empty")
+    for name, schema in TABLE_SCHEMAS.items():
+        df = spark.createDataFrame([], schema)
+        if name == "billing_accounts":
+            df = read_table(spark, sf0001, name)
+        df.write.parquet(os.path.join(data, f"{name}.parquet"))
+    one_row = {"cross_account_comparison", "check_date_range", "check_row_count"}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name.startswith("_"):
+            continue
+        rows = fn(spark, data).collect()
+        if name in one_row:
+            assert len(rows) == 1, name
+        elif name == "publish_views":
+            counts = {r["view_name"]: r["row_count"] for r in rows}
+            assert counts.pop("cross_account_comparison") == 1
+            assert set(counts.values()) == {0}
+        elif name == "validate_contact_records":
+            assert len(rows) == 9 and all(r["failing_rows"] == 0 for r in rows)
+        else:
+            assert rows == [], name
