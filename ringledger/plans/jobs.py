@@ -341,7 +341,7 @@ def executive_summary_csv_export(spark: SparkSession, data_dir: str, out_dir: st
     """Export the monthly executive summary as headed CSV and return it read back."""
     out_dir = out_dir or new_work_dir(spark, "executive-summary-csv")
     report = executive_summary_monthly(spark, data_dir, as_of, days)
-    csv.write_csv(report.coalesce(1), out_dir)
+    csv.export_report(report, out_dir)
     back = csv.read_csv(spark, out_dir, report.schema)
     return back.orderBy(F.desc_nulls_last("month_year"), F.desc_nulls_last("monthly_cost"),
                         F.asc_nulls_last("account_name"), F.asc_nulls_last("aws_account_id"))

@@ -54,9 +54,15 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write contacts as Parquet; by default each run adds files under the
+    same folder and earlier files stay."""
+    df.write.mode(mode).parquet(path)
+
+
 def append_parquet(df: DataFrame, path: str) -> None:
     """Append rows as new Parquet files under ``path``; earlier files stay."""
-    df.write.mode("append").parquet(path)
+    write_parquet(df, path, "append")
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
