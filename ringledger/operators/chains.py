@@ -63,7 +63,7 @@ def resolve_roots(edges: DataFrame, node: str = "contact_id", parent: str = "par
     checkpoint_root(edges.sparkSession)
     nodes = edges.select(F.col(node).alias("id"),
                          F.when(F.col(parent) != F.col(node), F.col(parent)).alias("parent"),
-                         F.lit(False).alias("virtual"))
+                         F.lit(False).alias("virtual")).checkpoint(eager=True)
     missing = (nodes.where(F.col("parent").isNotNull()).select(F.col("parent").alias("id")).distinct()
                .join(nodes.select("id"), "id", "left_anti")
                .select("id", F.lit(None).cast("string").alias("parent"), F.lit(True).alias("virtual")))

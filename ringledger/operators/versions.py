@@ -2,17 +2,16 @@
 
 A delivery replaces the stored version of its key only when its version
 timestamp is later; deliveries equal in key and version are copies.  The
-reduction is a per-key maximum of ``(version, row)``, an associative and
-commutative merge: it runs partially on each partition before the shuffle
-(so copies of a hot key collapse map-side), and merging batches in any split,
-in any order, or merging the same batch twice, gives the same table.
+choice per key is a maximum of ``(version, row)``, an associative and
+commutative merge, so merging batches in any split, in any order, or merging
+the same batch twice, gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.session import checkpoint_root
@@ -22,15 +21,15 @@ def latest_versions(df: DataFrame, key: str = "contact_id",
                     version: str = "last_update_timestamp") -> DataFrame:
     """One row per ``key``: the row with the latest ``version``.
 
-    Ties on (key, version) are broken by the remaining columns, so the choice
-    is fixed whatever the partitioning.
+    Rows are hash-partitioned by ``key`` once and ordered within each key by
+    version (descending), then by the remaining columns, so ties are broken
+    the same way whatever the partitioning.  Keys are near-unique, so no
+    partition holds a hot key.
     """
     others = [c for c in df.columns if c not in (key, version)]
-    packed = F.struct(F.col(version).alias("_v"), *[F.col(c) for c in others])
-    return (df.groupBy(key).agg(F.max(packed).alias("_latest"))
-            .select(key, *[F.col(f"_latest.{c}").alias(c) for c in others],
-                    F.col("_latest._v").alias(version))
-            .select(*df.columns))
+    order = [F.desc_nulls_last(version)] + [F.asc_nulls_first(c) for c in others]
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_latest(state: DataFrame, deliveries: DataFrame, key: str = "contact_id",

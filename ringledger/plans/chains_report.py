@@ -10,6 +10,11 @@ from ringledger.functions import money
 from ringledger.functions import time as t
 from ringledger.functions.rates import rate_micros
 from ringledger.operators.chains import resolve_roots
+from ringledger.session import checkpoint_root
+
+# The columns a contact version needs for chain costs.
+CHAIN_COLUMNS = ["contact_id", "initial_contact_id", "instance_id", "aws_account_id",
+                 "initiation_timestamp", "disconnect_timestamp", "last_update_timestamp"]
 
 
 def transfer_chain_cost(current: DataFrame, card: RateCard = OPERATIONAL_RATES) -> DataFrame:
@@ -19,6 +24,9 @@ def transfer_chain_cost(current: DataFrame, card: RateCard = OPERATIONAL_RATES)
     ``current`` holds one version per contact.  A contact's parent is its
     ``initial_contact_id`` when that differs from the contact itself.
     """
+    checkpoint_root(current.sparkSession)
+    # Materialised once: both the chain resolution and the pricing read it.
+    current = current.checkpoint(eager=True)
     roots = resolve_roots(current.select("contact_id", F.col("initial_contact_id").alias("parent_id")))
     priced = current.select(
         "contact_id", "initiation_timestamp",

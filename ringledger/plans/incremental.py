@@ -11,8 +11,6 @@ superseded contribution is exact.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from ringledger.config import OPERATIONAL_RATES, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
 from ringledger.functions.rates import rate_micros
-from ringledger.operators.versions import latest_versions, merge_latest
+from ringledger.operators.state_store import BucketedState
 from ringledger.session import checkpoint_root
 
 _EXACT = "decimal(38,0)"
@@ -53,44 +51,35 @@ def summary_from_current(current: DataFrame, card: RateCard = OPERATIONAL_RATES)
     return _sum_parts(_contribution(current, 1, card))
 
 
-@dataclass
-class DailyCostState:
-    """The current contact versions and the exact daily summary over them."""
-
-    current: DataFrame
-    summary: DataFrame
+# The columns a contact version needs for the daily cost summary.
+PRICING_COLUMNS = ["contact_id", "last_update_timestamp", "aws_account_id", "instance_id",
+                   "initiation_timestamp", "disconnect_timestamp"]
 
 
-def empty_state(spark: SparkSession, records_schema, card: RateCard = OPERATIONAL_RATES) -> DailyCostState:
-    current = spark.createDataFrame([], records_schema)
-    return DailyCostState(current, summary_from_current(current, card))
+def empty_summary(spark: SparkSession, records_schema, card: RateCard = OPERATIONAL_RATES) -> DataFrame:
+    return summary_from_current(spark.createDataFrame([], records_schema), card)
 
 
-def merge_daily_costs(state: DailyCostState, deliveries: DataFrame, card: RateCard = OPERATIONAL_RATES,
-                      key: str = "contact_id", version: str = "last_update_timestamp") -> DailyCostState:
-    """Merge one batch of deliveries into the current state and the summary.
+def merge_daily_costs(store: BucketedState, summary: DataFrame, deliveries: DataFrame,
+                      card: RateCard = OPERATIONAL_RATES) -> DataFrame:
+    """Merge one batch of deliveries into the current versions held by
+    ``store`` and return the updated exact daily summary.
 
-    The batch is reduced to its latest version per contact, joined to the
-    stored versions by contact ID, and only versions newer than the stored
-    one take effect.  Both tables are checkpointed, which cuts the lineage of
-    the running merge.
+    Only versions newer than the stored ones take effect: each adds its
+    contribution to its (account, day) row and removes the contribution of
+    the version it replaces.  The summary is checkpointed, which cuts the
+    lineage of the running merge.
     """
     checkpoint_root(deliveries.sparkSession)
-    batch = latest_versions(deliveries.select(*state.current.columns), key, version)
-    stored = state.current.select(*[F.col(c).alias(f"_old_{c}") for c in state.current.columns])
-    joined = batch.join(stored, batch[key] == stored[f"_old_{key}"], "left")
-    newer = joined.where(F.col(f"_old_{key}").isNull() | (F.col(version) > F.col(f"_old_{version}")))
-    # The newer versions feed both the summary delta and the state merge.
-    newer = newer.persist()
-    added = _contribution(newer.select(*state.current.columns), 1, card)
-    superseded = (newer.where(F.col(f"_old_{key}").isNotNull())
-                  .select(*[F.col(f"_old_{c}").alias(c) for c in state.current.columns]))
+    cols = store.schema.fieldNames()
+    changes = store.merge(deliveries).persist()
+    added = _contribution(changes.select(*cols), 1, card)
+    superseded = (changes.where(F.col("_old_contact_id").isNotNull())
+                  .select(*[F.col(f"_old_{c}").alias(c) for c in cols]))
     removed = _contribution(superseded, -1, card)
-    summary = _sum_parts(state.summary.unionByName(added).unionByName(removed)).checkpoint(eager=True)
-    current = merge_latest(state.current, newer.select(*state.current.columns), key, version)
-    current = current.checkpoint(eager=True)
-    newer.unpersist()
-    return DailyCostState(current, summary)
+    updated = _sum_parts(summary.unionByName(added).unionByName(removed)).checkpoint(eager=True)
+    changes.unpersist()
+    return updated
 
 
 def daily_cost_report(summary: DataFrame) -> DataFrame:

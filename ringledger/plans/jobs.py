@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators import validation, versions
 from ringledger.operators.pricing import AccountRates
+from ringledger.operators.state_store import BucketedState
 from ringledger.plans import chains_report, configured, dashboard, incremental, native, operational, publish, quality
 from ringledger.schemas import CSV_CONTACTS, DEMO_CONTACTS
 from ringledger.session import new_work_dir, prepare
@@ -410,23 +411,30 @@ def publish_views(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DAT
 
 # ---- incremental state, validation and chains ------------------------------
 
-def contact_current_state(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def contact_current_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          batches: int = 2) -> DataFrame:
     """Merge the deliveries, in batches ordered by delivery time, into a table
-    holding the latest version of every contact."""
+    holding the latest version of every contact (stored bucketed by contact
+    ID, so each merge shuffles only the new batch)."""
+    out_dir = out_dir or new_work_dir(spark, "contact-state")
     records = _read(spark, data_dir, "contact_records")
-    bounds = versions.version_boundaries(records, batches)
-    empty = spark.createDataFrame([], records.schema)
-    return versions.merge_batches(empty, versions.split_by_version(records, bounds))
+    store = BucketedState(spark, out_dir, records.schema)
+    for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
+        store.merge(batch)
+    return store.read()
 
 
-def daily_cost_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def daily_cost_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     batches: int = 2) -> DataFrame:
     """Keep the daily per-account cost table current by merging deliveries
     batch by batch, replacing superseded contact versions."""
-    records = _read(spark, data_dir, "contact_records")
-    state = incremental.empty_state(spark, records.schema)
+    out_dir = out_dir or new_work_dir(spark, "daily-cost-state")
+    records = _read(spark, data_dir, "contact_records").select(*incremental.PRICING_COLUMNS)
+    store = BucketedState(spark, out_dir, records.schema)
+    summary = incremental.empty_summary(spark, records.schema)
     for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
-        state = incremental.merge_daily_costs(state, batch)
-    return incremental.daily_cost_report(state.summary)
+        summary = incremental.merge_daily_costs(store, summary, batch)
+    return incremental.daily_cost_report(summary)
 
 
 def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -446,8 +454,8 @@ def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str |
 def transfer_chain_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve transfer and callback chains over the current contact versions
     and total each chain's contacts, minutes and cost."""
-    current = versions.latest_versions(_read(spark, data_dir, "contact_records"))
-    return chains_report.transfer_chain_cost(current)
+    records = _read(spark, data_dir, "contact_records").select(*chains_report.CHAIN_COLUMNS)
+    return chains_report.transfer_chain_cost(versions.latest_versions(records))
 
 
 # ---- streaming -----------------------------------------------------------------
