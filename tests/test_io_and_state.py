@@ -139,3 +139,26 @@ def test_stream_grid_excludes_late_rows(spark, tmp_path):
     assert len(grid) == 1 and grid[0]["contact_count"] == 1
     late = hourly.late_row_counts(spark, str(tmp_path / "late")).collect()
     assert [r["late_rows"] for r in late] == [1]
+
+
+def test_bucketed_state_merge_is_idempotent_and_keeps_state_in_place(spark, sf0001, tmp_path):
+    from ringledger.operators.state_store import BucketedState
+
+    records = read_table(spark, sf0001, "contact_records")
+    store = BucketedState(spark, str(tmp_path / "state"), records.schema, buckets=8)
+    first = store.merge(records)
+    assert first.count() == records.select("contact_id").distinct().count()
+    table = rows(store.read())
+    again = store.merge(records)
+    assert again.count() == 0
+    assert rows(store.read()) == table == rows(latest_versions(records))
+    # With broadcasting off, as for a large state, the stored side is read
+    # bucket by bucket and only the deliveries are shuffled.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = store.merge(records)
+        changes.collect()
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
