@@ -37,13 +37,14 @@ def duplicate_contact_report(records: DataFrame) -> DataFrame:
     """Contacts delivered more than once: rows, versions, exact copies, first
     and last delivery, and whether the latest version is complete.
 
-    Rows are hash-partitioned by ``contact_id`` once; the whole-row count and
-    the per-contact summary then both run on that partitioning, with no
-    second shuffle.
+    Whole rows are counted first (exact copies collapse map-side), and only
+    the few columns the summary needs go on to the per-contact aggregation,
+    which also combines map-side, so even a contact delivered millions of
+    times never lands in one task whole.
     """
-    by_contact = records.repartition("contact_id")
-    distinct_rows = (by_contact.groupBy(*CONTACT_RECORDS_COLUMNS)
-                     .agg(F.count(F.lit(1)).alias("_copies")))
+    distinct_rows = (records.groupBy(*CONTACT_RECORDS_COLUMNS)
+                     .agg(F.count(F.lit(1)).alias("_copies"))
+                     .select("contact_id", "last_update_timestamp", "disconnect_timestamp", "_copies"))
     latest = F.max_by(F.col("disconnect_timestamp").isNotNull(), F.col("last_update_timestamp"))
     return (distinct_rows.groupBy("contact_id")
             .agg(F.sum("_copies").alias("row_count"),
