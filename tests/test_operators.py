@@ -192,3 +192,15 @@ def test_validation_flags_each_rule_and_counts_nine_rows(spark):
     counts = {r["rule"]: r["failing_rows"] for r in rule_counts(flagged).collect()}
     assert len(counts) == 9
     assert counts["repeated_row"] == 1 and counts["all"] == 9 and counts["any"] == 7
+
+
+def test_chain_roots_for_a_long_chain_and_a_wide_star(spark):
+    # A 300-step chain resolves in about log2(300) doubling rounds; a star of
+    # 500 children puts one hot key on the join.
+    parents = {f"L{i:04d}": (f"L{i - 1:04d}" if i else None) for i in range(300)}
+    parents.update({f"S{i:04d}": "hub" for i in range(500)})
+    parents["hub"] = None
+    edges = spark.createDataFrame(list(parents.items()), "contact_id string, parent_id string")
+    got = {r["id"]: (r["root"], r["depth"]) for r in resolve_roots(edges).collect()}
+    assert got == brute_roots(parents)
+    assert got["L0299"] == ("L0000", 299)
