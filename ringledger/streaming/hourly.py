@@ -2,9 +2,10 @@
 
 Both jobs read the contact record files as a stream, price each record as the
 operational reports do, and keep running aggregates in Spark's state store.
-Progress lives in a checkpoint folder, and results are merged into a keyed
-result table once per micro-batch, so a job can be stopped and restarted any
-number of times without losing or double counting a row.
+Progress lives in a checkpoint folder, and each micro-batch's updated rows
+are recorded in a keyed result table under the batch's ID, so a job can be
+stopped and restarted any number of times without losing or double counting
+a row.
 """
 
 from __future__ import annotations

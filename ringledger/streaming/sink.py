@@ -1,19 +1,20 @@
 """An exactly-once keyed result table for streaming aggregates.
 
-Each micro-batch's updated rows are merged into the table by key and written
-as a new version folder named after the batch ID; a version counts once its
-``_SUCCESS`` marker exists.  A batch that is replayed after a failure finds
-its version already committed and does nothing, so restarts never count a
-batch twice.  Readers take the newest committed version.
+Each micro-batch's updated rows are appended as their own Parquet folder
+named after the batch ID; a batch counts once its ``_SUCCESS`` marker
+exists.  A batch replayed after a failure rewrites the same folder with the
+same rows, so restarts never count a batch twice, and a batch costs only its
+own updated rows, however large the table has grown.  Reading takes, per
+key, the row of the latest batch (NULL keys compare equal).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PREFIX = "version="
+_PREFIX = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,48 +23,43 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch IDs of the committed versions under ``root``, oldest first."""
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """IDs of the committed batches under ``root``, oldest first."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
-    versions = []
+    batches = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
-
-
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{batch_id:012d}"
+                batches.append(int(name[len(_PREFIX):]))
+    return sorted(batches)
 
 
 class KeyedResultTable:
-    """A result table keyed by ``keys`` (NULL keys compare equal), kept in
-    Parquet versions under ``root``."""
+    """A result table keyed by ``keys``, kept as a log of per-batch updates
+    under ``root``."""
 
     def __init__(self, root: str, keys: list[str], schema: T.StructType):
-        self.root, self.keys, self.schema = root, list(keys), schema
+        self.root, self.keys, self.schema = root.rstrip("/"), list(keys), schema
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/{_PREFIX}{batch_id}"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = committed_versions(spark, self.root)
-        if not versions:
+        """The current rows: per key, the row written by the latest batch."""
+        batches = committed_batches(spark, self.root)
+        if not batches:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(_version_path(self.root, versions[-1]))
+        log_schema = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
+        paths = [self._batch_path(b) for b in batches]
+        log = spark.read.schema(log_schema).parquet(*paths)
+        latest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return (log.withColumn("_rank", latest).where(F.col("_rank") == 1)
+                .select(*self.schema.fieldNames()))
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of updated rows (one row per key)."""
-        spark = updates.sparkSession
-        versions = committed_versions(spark, self.root)
-        if batch_id in versions or (versions and batch_id < versions[-1]):
-            return
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        current = self.read(spark).select(*self.keys, F.lit(-1).cast("long").alias("_batch"), *values)
-        fresh = updates.select(*self.keys, F.lit(batch_id).cast("long").alias("_batch"), *values)
-        latest = F.max(F.struct("_batch", *values)).alias("_row")
-        merged = (current.unionByName(fresh).groupBy(*self.keys).agg(latest)
-                  .select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values]))
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            _version_path(self.root, batch_id))
+        """Record one micro-batch of updated rows (one row per key)."""
+        (updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
+         .write.mode("overwrite").parquet(self._batch_path(batch_id)))
