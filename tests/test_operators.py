@@ -204,3 +204,22 @@ def test_chain_roots_for_a_long_chain_and_a_wide_star(spark):
     got = {r["id"]: (r["root"], r["depth"]) for r in resolve_roots(edges).collect()}
     assert got == brute_roots(parents)
     assert got["L0299"] == ("L0000", 299)
+
+
+def test_normalize_contacts_reads_every_time_shape(spark):
+    from ringledger.schemas import CANONICAL_COLUMNS
+    from ringledger.sources.normalize import consolidate_accounts, normalize_contacts
+
+    # Made-up rows in three shapes: epoch milliseconds, ISO text and "... UTC" text.
+    native = spark.createDataFrame([("a", "111111111111", 1709280259398, None)],
+                                   "contact_id string, account_id string, initiation_timestamp bigint, "
+                                   "disconnect_timestamp bigint")
+    text = spark.createDataFrame([("b", "2024-03-01T08:04:19.398Z", "2024-03-01 08:05:19.398 UTC")],
+                                 "contact_id string, initiation_timestamp string, disconnect_timestamp string")
+    a = normalize_contacts(native).first()
+    b = normalize_contacts(text).first()
+    assert normalize_contacts(native).columns == CANONICAL_COLUMNS
+    assert a["aws_account_id"] == "111111111111" and a["disconnect_timestamp"] is None
+    assert a["initiation_timestamp"] == b["initiation_timestamp"] == dt.datetime(2024, 3, 1, 8, 4, 19, 398000)
+    assert b["disconnect_timestamp"] == dt.datetime(2024, 3, 1, 8, 5, 19, 398000)
+    assert consolidate_accounts(native, text).count() == 2
