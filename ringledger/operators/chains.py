@@ -33,14 +33,17 @@ def _initial_state(nodes: DataFrame) -> DataFrame:
 
 
 def _double(state: DataFrame) -> DataFrame:
-    s, t = state.alias("s"), state.alias("t")
-    return (s.join(t, F.col("s.anc") == F.col("t.id"), "left")
-            .select(F.col("s.id").alias("id"), F.col("s.virtual").alias("virtual"),
-                    F.coalesce(F.col("t.anc"), F.col("s.anc")).alias("anc"),
-                    (F.col("s.depth") + F.coalesce(F.col("t.depth"), F.lit(0))).alias("depth"),
-                    F.least(F.col("s.path_min"), F.coalesce(F.col("t.path_min"), F.col("s.path_min")))
-                    .alias("path_min"),
-                    F.coalesce(F.col("t.done"), F.lit(True)).alias("done")))
+    """One doubling round: every unresolved node jumps to its ancestor's
+    ancestor.  Resolved nodes pass through without joining."""
+    s, t = state.where(~F.col("done")).alias("s"), state.alias("t")
+    jumped = (s.join(t, F.col("s.anc") == F.col("t.id"), "left")
+              .select(F.col("s.id").alias("id"), F.col("s.virtual").alias("virtual"),
+                      F.coalesce(F.col("t.anc"), F.col("s.anc")).alias("anc"),
+                      (F.col("s.depth") + F.coalesce(F.col("t.depth"), F.lit(0))).alias("depth"),
+                      F.least(F.col("s.path_min"), F.coalesce(F.col("t.path_min"), F.col("s.path_min")))
+                      .alias("path_min"),
+                      F.coalesce(F.col("t.done"), F.lit(True)).alias("done")))
+    return state.where(F.col("done")).unionByName(jumped)
 
 
 def _run(nodes: DataFrame, max_rounds: int) -> DataFrame:
