@@ -67,3 +67,9 @@ class BucketedState:
         self._write(joined.select(*[F.when(take_new, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c)
                                     for c in cols]))
         return joined.where(take_new)
+
+    def release_old_versions(self) -> None:
+        """Drop the catalog entries of superseded versions.  The tables are
+        external, so their files stay where they were written."""
+        for n in range(self._n):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._prefix}_v{n}")

@@ -421,6 +421,7 @@ def contact_current_state(spark: SparkSession, data_dir: str, out_dir: str | Non
     store = BucketedState(spark, out_dir, records.schema)
     for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
         store.merge(batch)
+    store.release_old_versions()
     return store.read()
 
 
@@ -434,6 +435,7 @@ def daily_cost_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     summary = incremental.empty_summary(spark, records.schema)
     for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
         summary = incremental.merge_daily_costs(store, summary, batch)
+    store.release_old_versions()
     return incremental.daily_cost_report(summary)
 
 
