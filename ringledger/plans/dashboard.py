@@ -32,18 +32,19 @@ def filter_dataset(dataset: DataFrame, account_ids: list[str] | None = None,
                    channels: list[str] | None = None) -> DataFrame:
     """Rows matching every given criterion: exact account IDs, an inclusive
     range of UTC start dates, exact channels.  NULL never matches."""
-    cond = F.lit(True)
+    # Each criterion is its own conjunct on a bare column (a NULL result
+    # drops the row), so every one can be pushed to the Parquet scan.
     if account_ids is not None:
-        cond = cond & F.col("aws_account_id").isin(list(account_ids))
+        dataset = dataset.where(F.col("aws_account_id").isin(list(account_ids)))
     if start_date is not None:
-        # Comparing the bare timestamp keeps the filter pushable to the scan.
-        cond = cond & (F.col("initiation_timestamp") >= F.to_timestamp(F.lit(start_date).cast("date")))
+        dataset = dataset.where(F.col("initiation_timestamp")
+                                >= F.to_timestamp(F.lit(start_date).cast("date")))
     if end_date is not None:
-        cond = cond & (F.col("initiation_timestamp")
-                       < F.to_timestamp(F.date_add(F.lit(end_date).cast("date"), 1)))
+        dataset = dataset.where(F.col("initiation_timestamp")
+                                < F.to_timestamp(F.date_add(F.lit(end_date).cast("date"), 1)))
     if channels is not None:
-        cond = cond & F.col("channel").isin(list(channels))
-    return dataset.where(F.coalesce(cond, F.lit(False)))
+        dataset = dataset.where(F.col("channel").isin(list(channels)))
+    return dataset
 
 
 def cost_by_account(dataset: DataFrame, days: int | None = None, as_of: str | None = None) -> DataFrame:

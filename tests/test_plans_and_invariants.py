@@ -25,13 +25,26 @@ def test_narrow_report_reads_only_its_columns(spark, sf001):
     assert "ReadSchema: struct<aws_account_id:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["daily_cost_summary", "executive_summary_daily", "cost_dataset",
-                                  "sentiment_analysis", "transfer_chain_cost", "csv_contacts_ingest"])
+def _job_names():
+    import inspect
+    return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+                  if f.__module__ == jobs.__name__ and not n.startswith("_"))
+
+
+@pytest.mark.parametrize("name", _job_names())
 def test_no_python_in_plans(spark, sf0001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf0001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_dataset_filter_reaches_the_scan(spark, sf001):
+    df = jobs.filter_dataset(spark, sf001)
+    pushed = df._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in pushed.split("\n") if "FileScan" in line][0]
+    assert "PushedFilters: [IsNotNull(aws_account_id), IsNotNull(initiation_timestamp), " \
+           "EqualTo(aws_account_id,111111111111)" in scan
+
+
 def test_rollups_agree_with_overall_totals(spark, sf001):
     assert jobs.cost_rollup_consistency(spark, sf001).where(~F.col("consistent")).count() == 0
 
