@@ -59,42 +59,52 @@ def cost_per_call_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, agents, minutes and cost per account and day from the priced native contacts."""
     return native.daily_cost_summary(_native_priced(spark, data_dir))
 
 
 def executive_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, agents, queues and cost per account and month from the priced native contacts."""
     return native.executive_monthly_summary(_native_priced(spark, data_dir))
 
 
 def agent_performance_multi_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-agent contacts, handle time, cost and queue spread per account (agents with five or more contacts)."""
     return native.agent_performance_multi_account(_native_priced(spark, data_dir))
 
 
 def queue_performance_multi_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-queue contacts, agents, handle time and cost per account from the native contacts."""
     return native.queue_performance_multi_account(_native_priced(spark, data_dir))
 
 
 def hourly_volume_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, average duration and cost per account, UTC date and hour of day."""
     return native.hourly_volume_analysis(_native_priced(spark, data_dir))
 
 
 def cross_account_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A grand-total row over all accounts stacked on one row per account."""
     return public(native.cross_account_comparison(_native_priced(spark, data_dir)))
 
 
 def check_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished native contacts per account ID and label."""
     return native.check_account_counts(_native_contacts(spark, data_dir))
 
 
 def check_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, rounded average cost and rounded total cost per account label."""
     return native.check_costs(_native_priced(spark, data_dir))
 
 
 def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest start date and the number of finished native contacts (one row)."""
     return native.check_date_range(_native_contacts(spark, data_dir))
 
 
 def cost_rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, whether the hourly, daily, monthly and overall native totals agree."""
     return native.cost_rollup_consistency(_native_priced(spark, data_dir))
 
 
@@ -109,76 +119,94 @@ def _sentiment_pairs(spark, data_dir):
 
 
 def contact_record_operational(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operational record with minute conversions and a rule-based cost."""
     return public(_ops(spark, data_dir))
 
 
 def agent_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agent and account: distinct contacts and talk, after-work, hold, duration and cost averages."""
     return operational.agent_performance_metrics(_ops(spark, data_dir))
 
 
 def queue_performance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per queue and account: distinct contacts, queue wait, duration, disconnects and cost."""
     return operational.queue_performance_metrics(_ops(spark, data_dir))
 
 
 def executive_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily per-account distinct contacts, agents and queues, durations, cost and channel counts."""
     return operational.executive_summary_daily(_ops(spark, data_dir))
 
 
 def operational_dashboard(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                           days: int = 7) -> DataFrame:
+    """The operational grid of the last ``days`` days by date, hour, account, channel, queue and agent."""
     return operational.operational_dashboard(_ops(spark, data_dir), as_of, days)
 
 
 def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operational contacts paired with their customer-scored sentiment rows."""
     return public(_sentiment_pairs(spark, data_dir))
 
 
 def instance_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily cost, calls, voice and chat cost and minutes per instance and billing account."""
     return public(operational.instance_cost_summary(_ops(spark, data_dir)))
 
 
 def multi_account_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instance-day cost summaries rolled up to account-day (unweighted average of averages)."""
     return operational.multi_account_cost_rollup(operational.instance_cost_summary(_ops(spark, data_dir)))
 
 
 def sentiment_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment, conversation minutes and cost per account and agent."""
     return operational.sentiment_by_agent(_sentiment_pairs(spark, data_dir))
 
 
 def sentiment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment per account and the share of negative customer scores."""
     return operational.sentiment_daily_trend(_sentiment_pairs(spark, data_dir))
 
 
 def sentiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each account-day's distinct contacts that carry a customer score."""
     return operational.sentiment_coverage(_read(spark, data_dir, "contact_records"),
                                           _read(spark, data_dir, "contact_sentiment"))
 
 
 def agent_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, agent and day: contacts, rows, talk, hold and after-work minutes, holds."""
     return operational.agent_daily_workload(_ops(spark, data_dir))
 
 
 def approx_active_agents_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct agents and contacts per account and day."""
     return operational.approx_active_agents_daily(_read(spark, data_dir, "contact_records"))
 
 
 def approx_handle_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile duration per queue and account."""
     return operational.approx_handle_time_quantiles(_ops(spark, data_dir))
 
 
 def rate_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which operational rate rule priced each instance and account, with volumes and cost."""
     return operational.rate_rule_coverage(_ops(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, how long records take to arrive after the contact ends and how many are a day late."""
     return operational.late_arrival_report(_read(spark, data_dir, "contact_records"))
 
 
 def check_raw_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw record rows per account ID, finished or not."""
     return operational.check_raw_account_counts(_read(spark, data_dir, "contact_records"))
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows in the contact record feed (one row)."""
     return operational.check_row_count(_read(spark, data_dir, "contact_records"))
 
 
@@ -195,30 +223,36 @@ def _demo_analysis(spark, data_dir, as_of, days):
 
 def multi_account_cost_analysis(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                                 days: int = 30) -> DataFrame:
+    """Contacts of the last ``days`` days priced from the account table; unfinished cost zero."""
     return public(_analysis(spark, data_dir, as_of, days))
 
 
 def executive_summary_monthly(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                               days: int = 30) -> DataFrame:
+    """Monthly calls, minutes, cost and disconnect rates per configured account (look-back window)."""
     return configured.executive_summary_monthly(_analysis(spark, data_dir, as_of, days))
 
 
 def demo_cost_analysis(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                        days: int = 30) -> DataFrame:
+    """Demo contacts of the last ``days`` days priced at fixed demo rates."""
     return public(_demo_analysis(spark, data_dir, as_of, days))
 
 
 def demo_executive_summary(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                            days: int = 30) -> DataFrame:
+    """The monthly executive summary over the priced demo contacts."""
     return configured.demo_executive_summary(_demo_analysis(spark, data_dir, as_of, days))
 
 
 def check_account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demo rows and first and last start time per account."""
     return configured.check_account_coverage(_read(spark, data_dir, "demo_contacts"))
 
 
 def preview_costs(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE, days: int = 30,
                   n: int = 10) -> DataFrame:
+    """The first ``n`` priced demo contacts by start time, then contact ID."""
     return public(configured.preview_costs(_demo_analysis(spark, data_dir, as_of, days), n))
 
 
@@ -229,82 +263,101 @@ def _dataset(spark, data_dir):
 
 
 def cost_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced dashboard dataset: every record with account name, rate, minutes and cost."""
     return public(_dataset(spark, data_dir))
 
 
 def demo_cost_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard dataset built over the demo contacts."""
     return public(dashboard.cost_dataset(_read(spark, data_dir, "demo_contacts"), _rates(spark, data_dir)))
 
 
 def cost_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost per configured account name."""
     return dashboard.cost_by_account(_dataset(spark, data_dir))
 
 
 def cost_by_account_last_30_days(spark: SparkSession, data_dir: str, as_of: str = REPORTING_DATE,
                                  days: int = 30) -> DataFrame:
+    """Total cost per configured account name over the last ``days`` days."""
     return dashboard.cost_by_account(_dataset(spark, data_dir), days=days, as_of=as_of)
 
 
 def daily_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost per UTC start date and account name."""
     return dashboard.daily_cost_trend(_dataset(spark, data_dir))
 
 
 def top_agents_by_cost(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Agent and account-name pairs by total cost (the first ``k`` when given)."""
     return dashboard.top_agents_by_cost(_dataset(spark, data_dir), k)
 
 
 def top_10_agents_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten agent and account-name pairs with the highest total cost."""
     return dashboard.top_agents_by_cost(_dataset(spark, data_dir), 10)
 
 
 def top_queues_by_cost(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+    """Queue and account-name pairs by total cost (the first ``k`` when given)."""
     return dashboard.top_queues_by_cost(_dataset(spark, data_dir), k)
 
 
 def filter_dataset(spark: SparkSession, data_dir: str, account_ids: tuple[str, ...] = ("111111111111",),
                    start_date: str = "2024-03-01", end_date: str = "2024-03-31") -> DataFrame:
+    """Dataset rows of the given accounts and inclusive start-date range."""
     return public(dashboard.filter_dataset(_dataset(spark, data_dir), list(account_ids), start_date, end_date))
 
 
 def contact_volume_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per configured account name."""
     return dashboard.contact_volume_by_account(_dataset(spark, data_dir))
 
 
 def cost_variance_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account name, total and average cost and the gap to the overall average."""
     return dashboard.cost_variance_by_account(_dataset(spark, data_dir))
 
 
 def daily_contact_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per UTC start date and account name."""
     return dashboard.daily_contact_trend(_dataset(spark, data_dir))
 
 
 def weekly_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total cost per Monday-starting week and account name."""
     return dashboard.weekly_cost_trend(_dataset(spark, data_dir))
 
 
 def volume_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per channel value as stored."""
     return dashboard.volume_by_channel(_dataset(spark, data_dir))
 
 
 def disconnect_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each disconnect reason within each account name."""
     return dashboard.disconnect_reason_mix(_dataset(spark, data_dir))
 
 
 def monthly_account_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly invoice lines per account and channel over priced rows."""
     return dashboard.monthly_account_invoice(_dataset(spark, data_dir))
 
 
 # ---- data quality ------------------------------------------------------------
 
 def family_cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the three rate cards charge for the same contacts per account and month."""
     return quality.family_cost_reconciliation(_read(spark, data_dir, "contact_records"), _rates(spark, data_dir))
 
 
 def duplicate_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts delivered more than once, separating copies from newer versions."""
     return quality.duplicate_contact_report(_read(spark, data_dir, "contact_records"))
 
 
 def unconfigured_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account IDs without a configured rate, flagging ones that differ only by white space."""
     return quality.unconfigured_accounts(_read(spark, data_dir, "contact_records"),
                                          _read(spark, data_dir, "billing_accounts"))
 
