@@ -67,6 +67,8 @@ def test_demo_load_appends_and_registers_once(spark, sf0001, tmp_path):
     jobs.demo_load_and_publish(spark, sf0001, out, table=table)
     demo_rows = read_table(spark, sf0001, "demo_contacts").count()
     assert spark.table(table).count() == 2 * demo_rows
+    from ringledger.sources.tables import read_catalog_table
+    assert read_catalog_table(spark, table, "default").count() == 2 * demo_rows
     archive.drop_table(spark, table)
     publish.drop_views(spark, ["demo_cost_analysis", "demo_executive_summary"])
     assert not spark.catalog.tableExists("demo_executive_summary")
