@@ -15,7 +15,6 @@ from ringledger.functions import time as t
 from ringledger.operators.pricing import AccountRates, apply_account_rates
 from ringledger.schemas import DATASET_COLUMNS
 
-DATASET_OUTPUT = DATASET_COLUMNS + ["account_name", "cost_per_minute", "call_duration_minutes", "total_cost"]
 
 
 def cost_dataset(contacts: DataFrame, rates: AccountRates) -> DataFrame:
