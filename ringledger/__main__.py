@@ -3,7 +3,7 @@
     python -m ringledger <job> <data_dir> [--out PATH] [--format parquet|csv] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written
-(Parquet by default, or headed CSV).  ``python -m ringledger --list`` lists
+to that new folder (Parquet by default, or headed CSV).  ``python -m ringledger --list`` lists
 the jobs.
 """
 
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.format == "csv":
         csv.write_csv(result, args.out)
     else:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -378,7 +378,7 @@ def csv_contacts_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     parsed = csv.parse_csv_lines(_read(spark, data_dir, "voice_csv_lines"))
     # One pass over the lines writes both tables, split by validity.
     (parsed.withColumn("status", F.when(F.col("reason").isNull(), "contacts").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+     .write.mode("errorifexists").partitionBy("status").parquet(out_dir))
     written = spark.read.schema(parsed.schema.add("status", "string")).parquet(out_dir)
     return csv.valid_contacts(written.where(F.col("status") == "contacts").drop("status"))
 
@@ -501,7 +501,7 @@ def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str |
     records = _read(spark, data_dir, "contact_records")
     flagged = validation.flag_rows(records, _read(spark, data_dir, "billing_accounts"), as_of)
     staged = flagged.withColumn("status", F.when(F.size("failed_rules") > 0, "quarantine").otherwise("clean"))
-    staged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    staged.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     written = spark.read.schema(staged.schema).parquet(out_dir)
     return validation.rule_counts(written)
 

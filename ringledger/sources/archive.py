@@ -45,13 +45,44 @@ def read_partitioned_archive(spark: SparkSession, path: str,
     return df.select(*schema.fieldNames())
 
 
-def snapshot_dataset(df: DataFrame, path: str) -> None:
-    """Materialise a dataset as a Parquet snapshot, replacing any earlier one."""
-    df.write.mode("overwrite").parquet(path)
+_SNAPSHOT_PREFIX = "snapshot="
+
+
+def _snapshot_versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX)
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            versions.append(int(name[len(_SNAPSHOT_PREFIX):]))
+    return sorted(versions)
+
+
+def snapshot_dataset(df: DataFrame, path: str) -> str:
+    """Materialise a dataset as the next snapshot version under ``path``.
+
+    Readers see only the newest complete version, so a refresh replaces what
+    reports read without deleting anything, and a refresh that fails midway
+    leaves the previous snapshot in use.  Returns the new version's folder.
+    """
+    spark = df.sparkSession
+    versions = _snapshot_versions(spark, path)
+    target = f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{(versions[-1] + 1) if versions else 0}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """The newest complete snapshot under ``path``."""
+    versions = _snapshot_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no snapshot under {path}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{versions[-1]}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:

@@ -2,14 +2,18 @@
 
 Each micro-batch's updated rows are appended as their own Parquet folder
 named after the batch ID; a batch counts once its ``_SUCCESS`` marker
-exists.  A batch replayed after a failure rewrites the same folder with the
-same rows, so restarts never count a batch twice, and a batch costs only its
-own updated rows, however large the table has grown.  Reading takes, per
+exists.  A batch replayed after a failure is skipped when it was already
+committed, and otherwise written to a new attempt folder (an unfinished
+attempt is never read), so restarts never count a batch twice and nothing is
+overwritten.  A batch costs only its own updated rows, however large the
+table has grown.  Reading takes, per
 key, the row of the latest batch (NULL keys compare equal).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +27,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """IDs of the committed batches under ``root``, oldest first."""
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch ID, folder) of the committed batch attempts under ``root``."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -33,7 +37,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                batches.append(int(name[len(_PREFIX):]))
+                batches.append((int(name[len(_PREFIX):].split(".")[0]), status.getPath().toString()))
     return sorted(batches)
 
 
@@ -44,8 +48,8 @@ class KeyedResultTable:
     def __init__(self, root: str, keys: list[str], schema: T.StructType):
         self.root, self.keys, self.schema = root.rstrip("/"), list(keys), schema
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/{_PREFIX}{batch_id}"
+    def _attempt_path(self, batch_id: int) -> str:
+        return f"{self.root}/{_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows: per key, the row written by the latest batch."""
@@ -53,7 +57,7 @@ class KeyedResultTable:
         if not batches:
             return spark.createDataFrame([], self.schema)
         log_schema = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
-        paths = [self._batch_path(b) for b in batches]
+        paths = [folder for _, folder in batches]
         log = spark.read.schema(log_schema).parquet(*paths)
         latest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
         return (log.withColumn("_rank", latest).where(F.col("_rank") == 1)
@@ -61,5 +65,7 @@ class KeyedResultTable:
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of updated rows (one row per key)."""
+        if any(b == batch_id for b, _ in committed_batches(updates.sparkSession, self.root)):
+            return
         (updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
-         .write.mode("overwrite").parquet(self._batch_path(batch_id)))
+         .write.mode("errorifexists").parquet(self._attempt_path(batch_id)))
