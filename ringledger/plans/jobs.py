@@ -540,3 +540,8 @@ def queue_abandonment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts that ended in a queue without reaching an agent, per account,
     queue and day."""
     return operational.queue_abandonment_report(_ops(spark, data_dir))
+
+
+def queue_service_level(spark: SparkSession, data_dir: str, answer_within_seconds: int = 20) -> DataFrame:
+    """Share of each queue's daily contacts answered within the service-level threshold."""
+    return operational.queue_service_level(_ops(spark, data_dir), answer_within_seconds)

@@ -327,3 +327,26 @@ def queue_abandonment_report(ops: DataFrame) -> DataFrame:
                           (F.lit(100) * F.col("abandoned_contacts") / F.col("queued_contacts"))
                           .alias("abandon_rate_pct"),
                           "avg_abandoned_wait_minutes")
+
+
+def queue_service_level(ops: DataFrame, answer_within_seconds: int = 20) -> DataFrame:
+    """Per account, queue and UTC start date: contacts that reached the queue,
+    those answered by an agent within ``answer_within_seconds`` of queue
+    time, and that share (the service level), plus the average queue wait
+    of answered contacts.
+
+    A contact counts as answered in time when one of its rows has an
+    agent-connected time and a queue duration at or under the threshold.
+    """
+    in_time = (F.col("agent_connected_to_agent_timestamp").isNotNull()
+               & (F.col("queue_duration_ms") <= answer_within_seconds * 1000))
+    answered_wait = F.when(F.col("agent_connected_to_agent_timestamp").isNotNull(), F.col("queue_duration_ms"))
+    summary = (ops.where(F.col("queue_name").isNotNull())
+               .groupBy("aws_account_id", "queue_name", t.utc_date("initiation_timestamp").alias("call_date"))
+               .agg(F.count_distinct("contact_id").alias("queued_contacts"),
+                    F.count_distinct(F.when(in_time, F.col("contact_id"))).alias("answered_in_time"),
+                    money.avg_minutes(answered_wait).alias("avg_answer_wait_minutes")))
+    return summary.select("aws_account_id", "queue_name", "call_date", "queued_contacts", "answered_in_time",
+                          (F.lit(100) * F.col("answered_in_time") / F.col("queued_contacts"))
+                          .alias("service_level_pct"),
+                          "avg_answer_wait_minutes")
