@@ -43,6 +43,9 @@ class AccountRates:
         config = accounts_from_table(accounts)
         if config is not None:
             return AccountRates(config, None, None, fallback_label, fallback_rate)
+        repeated = accounts.groupBy("account_id").count().where(F.col("count") > 1).limit(1).count()
+        if repeated:
+            raise ValueError("an account ID is configured twice")
         rows = accounts.limit(MAX_BROADCAST_ACCOUNTS + 1).count()
         return AccountRates(None, accounts, rows, fallback_label, fallback_rate)
 
@@ -63,8 +66,7 @@ def apply_account_rates(df: DataFrame, rates: AccountRates, account_col: str = "
             rate_micros(card, account_col).alias("_rate"))
     table = (rates.table
              .select(F.col("account_id").alias("_cfg_id"), F.col("account_key").alias("_cfg_name"),
-                     F.col("cost_per_minute").alias("_cfg_rate"))
-             .dropDuplicates(["_cfg_id"]))
+                     F.col("cost_per_minute").alias("_cfg_rate")))
     if rates.table_rows is not None and rates.table_rows <= MAX_BROADCAST_ACCOUNTS:
         table = F.broadcast(table)
     joined = df.join(table, df[account_col] == table["_cfg_id"], "left")
