@@ -164,3 +164,16 @@ def test_bucketed_state_merge_is_idempotent_and_keeps_state_in_place(spark, sf00
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+
+
+def test_result_table_skips_a_replayed_batch(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ringledger.streaming.sink import KeyedResultTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedResultTable(str(tmp_path / "sink"), ["k"], schema)
+    table.merge_batch(spark.createDataFrame([("a", 1), (None, 2)], schema), 0)
+    table.merge_batch(spark.createDataFrame([("a", 5)], schema), 1)
+    table.merge_batch(spark.createDataFrame([("a", 99)], schema), 1)  # replay of batch 1
+    assert sorted(map(tuple, table.read(spark).collect()), key=repr) == sorted([("a", 5), (None, 2)], key=repr)
