@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
 from ringledger.llm.token_counts import count_tokens
 from ringledger.session import new_work_dir
@@ -35,3 +36,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials, access keys and long hex digests in each document."""
     ledger = new_work_dir(spark, "secret-ledger")
     return summarize_findings(find_secrets(corpus_table(spark, data_dir), ledger))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form counts of each document and whether the quality rules keep it."""
+    return judge_quality(corpus_table(spark, data_dir))
