@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
 from ringledger.llm.token_counts import count_tokens
+from ringledger.llm.web_archive import archive_round_trip
 from ringledger.session import new_work_dir
 from ringledger.sources.tables import table_path
 
@@ -41,3 +42,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form counts of each document and whether the quality rules keep it."""
     return judge_quality(corpus_table(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to packaged web archives and read back from them."""
+    return archive_round_trip(corpus_table(spark, data_dir, "pages"))
