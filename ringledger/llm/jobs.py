@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.llm.language_model import score_texts
 from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
 from ringledger.llm.token_counts import count_tokens
@@ -47,3 +48,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to packaged web archives and read back from them."""
     return archive_round_trip(corpus_table(spark, data_dir, "pages"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under word counts from six sevenths of them."""
+    return score_texts(corpus_table(spark, data_dir))
