@@ -22,7 +22,9 @@ from ringledger.llm.staging import staged
 
 END = b" "  # closes every text and opens the next; no word equals it
 SEGMENTS = 64
-CHUNK = 1_000_000
+# Words that a worker handles at a time: many while counting, since repeats
+# within a chunk merge there, and fewer while scoring, which needs more arrays.
+COUNTED, SCORED = 800_000, 200_000
 # Words or pairs rarer than one in so many tokens are left out of the filter,
 # which bounds it at about 3 bytes for each of these, whatever the corpus.
 RAREST = 50_000_000
@@ -47,7 +49,7 @@ class WordReader:
     ``describe`` tells of those hashes, so each word is looked up once.
     """
 
-    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] | None = None, most_words: int = 400_000) -> None:
+    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] | None = None, most_words: int = 250_000) -> None:
         self.describe, self.most_words = describe or (lambda keys: keys), most_words
         self._reset()
 
@@ -77,14 +79,14 @@ def pair_keys(keys: np.ndarray) -> np.ndarray:
     return mix(np.roll(keys, 1)) ^ keys
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with about ``CHUNK`` words of text each."""
+def _chunks(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches whose texts have about so many words."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
         size, start = 0, 0
         for i, text in enumerate(texts, 1):
             size += len(text)
-            if size > 6 * CHUNK or i == len(texts):
+            if size > 6 * words or i == len(texts):
                 yield batch.slice(start, i - start), texts[start:i]
                 size, start = 0, i
 
@@ -95,7 +97,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
-        for _, chunk in _chunks(batches, "text"):
+        for _, chunk in _chunks(batches, COUNTED):
             numbers, _ = reader.read(chunk)
             met = np.bincount(numbers, minlength=len(reader.keys))
             pairs, often = np.unique(pair_keys(reader.keys[numbers]), return_counts=True)
@@ -160,7 +162,7 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
             return np.stack([exact, pairs.counts(keys)], axis=1)
 
         reader = WordReader(describe)
-        for batch, texts in _chunks(batches, "text"):
+        for batch, texts in _chunks(batches, SCORED):
             numbers, starts = reader.read(texts)
             keys, (exact, single) = reader.keys[numbers], reader.facts[numbers].T
             before = np.roll(single, 1)
