@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.llm.language_model import score_texts
+from ringledger.llm.packing import pack
 from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
 from ringledger.llm.token_counts import count_tokens
@@ -53,3 +54,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under word counts from six sevenths of them."""
     return score_texts(corpus_table(spark, data_dir))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return pack(corpus_table(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
