@@ -8,6 +8,7 @@ and the pieces of each length are numbered and dealt to the plan's places.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -28,8 +29,8 @@ GROUP = 20_000
 class WordIds(dict):
     """Token IDs of a word as little-endian bytes, kept for words met before.
 
-    The vocabulary must drop white space, so that a text's IDs are those of
-    its words one after the other.
+    The vocabulary must lower case and drop white space, so that a text's IDs
+    are those of its words one after the other.
     """
 
     def __init__(self, tokenizer: Tokenizer, most: int = 250_000) -> None:
@@ -37,25 +38,36 @@ class WordIds(dict):
         self.tokenizer, self.most = tokenizer, most
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+        core = word.rstrip(b".,;:!?#$%&*|")
+        if core.isalpha():  # of bytes: a run of ASCII letters is one piece, and so is what follows it
+            if core != word:
+                return self[core] + self[word[len(core):]]
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         if len(self) >= self.most:
             self.clear()
-        self[word] = ids
-        return ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def of_text(self, text: bytes) -> bytes:
+        """Token IDs of a text; special strings are told apart by case."""
+        words = (text if b"<|" in text else text.lower()).split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, length: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Pieces of at most ``length`` tokens, with ``doc_id``, ``start``,
     ``length``, ``ids_crc32`` and ``doc_tokens``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
+    end = struct.pack("<I", end_id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = WordIds(Tokenizer.from_str(shared.value))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                ids = b"".join(map(ids_of.__getitem__, (text.as_py() or b"").split())) + end
+                ids = ids_of.of_text(text.as_py() or b"") + end
                 rows += [(doc_id, at // 4, len(piece := ids[at:at + 4 * length]) // 4, zlib.crc32(piece), len(ids) // 4)
                          for at in range(0, len(ids), 4 * length)]
             if rows:

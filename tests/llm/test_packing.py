@@ -13,7 +13,8 @@ from ringledger.llm.packing import pack
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts: NULL, empty, special strings, odd white space, marks and a long one.
-TEXTS = [None, "", "Hello  World's\x0bend", "x<|endoftext|>y", "É é\x1cü  z　w", "12 345 !!\x85??", "word " * 5000,
+TEXTS = [None, "", "Hello  World's\x0bend", "x<|endoftext|>y", "É é\x1cü  z　w", "12 345 !!\x85??", "It's ABC's, Don't!! A.B, c.. <|EndOfText|> Q",
+         "it's ABC's, x'll. ÀÉ!! ###", "word " * 5000,
          "one two " * 1023 + "x", "a " * 2047, "a " * 2048] + ["some short text " * k for k in range(1, 60)]
 
 
