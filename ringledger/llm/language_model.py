@@ -24,7 +24,7 @@ END = b" "  # closes every text and opens the next; no word equals it
 SEGMENTS = 64
 # Words that a worker handles at a time: many while counting, since repeats
 # within a chunk merge there, and fewer while scoring, which needs more arrays.
-COUNTED, SCORED = 800_000, 200_000
+COUNTED, SCORED = 600_000, 100_000
 # Words or pairs rarer than one in so many tokens are left out of the filter,
 # which bounds it at about 3 bytes for each of these, whatever the corpus.
 RAREST = 50_000_000
@@ -49,7 +49,7 @@ class WordReader:
     ``describe`` tells of those hashes, so each word is looked up once.
     """
 
-    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] | None = None, most_words: int = 250_000) -> None:
+    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] | None = None, most_words: int = 200_000) -> None:
         self.describe, self.most_words = describe or (lambda keys: keys), most_words
         self._reset()
 
