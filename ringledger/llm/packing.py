@@ -42,7 +42,7 @@ class WordIds(dict):
         if core.isalpha():  # of bytes: a run of ASCII letters is one piece, and so is what follows it
             if core != word:
                 return self[core] + self[word[len(core):]]
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.decode())]
+            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
         else:
             ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         if len(self) >= self.most:
