@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ringledger.llm.language_model import score_texts
+from ringledger.llm.near_duplicates import mark_near_duplicates
 from ringledger.llm.packing import pack
 from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
@@ -59,3 +60,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack(corpus_table(spark, data_dir), tokenizer_path("word_bpe_49k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document is in, by its four-word shingles."""
+    docs = corpus_table(spark, data_dir).select("doc_id", "text")
+    return mark_near_duplicates(docs, words=4).select("doc_id", "n_shingles", "component_id", "kept")

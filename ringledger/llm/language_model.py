@@ -8,19 +8,17 @@ smoothed.  A plain single-word score with exact counts stands beside it.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.count_filter import CountFilter, build_segment, mix, segment_of
 from ringledger.llm.staging import staged
+from ringledger.llm.words import WordReader, chunks
 
-END = b" "  # closes every text and opens the next; no word equals it
 SEGMENTS = 64
 # Words that a worker handles at a time: many while counting, since repeats
 # within a chunk merge there, and fewer while scoring, which needs more arrays.
@@ -34,70 +32,18 @@ FREQUENT = 1_000_000
 PAIR_WEIGHT = 0.4
 
 
-class Numbering(dict):
-    """Numbers words in the order in which they are first seen."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
-
-
-class WordReader:
-    """Turns texts into word numbers a chunk at a time.
-
-    ``keys`` holds the hash of each numbered word and ``facts`` whatever
-    ``describe`` tells of those hashes, so each word is looked up once.
-    """
-
-    def __init__(self, describe: Callable[[np.ndarray], np.ndarray] | None = None, most_words: int = 200_000) -> None:
-        self.describe, self.most_words = describe or (lambda keys: keys), most_words
-        self._reset()
-
-    def _reset(self) -> None:
-        self.numbers = Numbering({END: 0})
-        self.keys = np.array([xxhash.xxh64_intdigest(END)], np.uint64)
-        self.facts = self.describe(self.keys)
-
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of all texts, each closed by ``END``, and where each text starts."""
-        if len(self.numbers) > self.most_words:
-            self._reset()
-        words: list[bytes] = []
-        for text in texts:
-            words += text.lower().split()  # of bytes: only A-Z change, only ASCII white space splits
-            words.append(END)
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        new = np.fromiter(map(xxhash.xxh64_intdigest, itertools.islice(self.numbers, len(self.keys), None)), np.uint64)
-        if len(new):
-            self.keys = np.concatenate([self.keys, new])
-            self.facts = np.concatenate([self.facts, self.describe(new)])
-        return numbers, np.concatenate([[0], np.flatnonzero(numbers == 0)[:-1] + 1])
-
-
 def pair_keys(keys: np.ndarray) -> np.ndarray:
     """Key of each word with the one before it; the first follows ``END``."""
     return mix(np.roll(keys, 1)) ^ keys
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches whose texts have about so many words."""
-    for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        size, start = 0, 0
-        for i, text in enumerate(texts, 1):
-            size += len(text)
-            if size > 6 * words or i == len(texts):
-                yield batch.slice(start, i - start), texts[start:i]
-                size, start = 0, i
-
-
 def gram_counts(texts: DataFrame) -> DataFrame:
     """Count ``n`` of every word (``size`` 1) and pair (``size`` 2) in column
     ``text``, by key; pairs seen once are left out."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
-        for _, chunk in _chunks(batches, COUNTED):
+        for _, chunk in chunks(batches, COUNTED):
             numbers, _ = reader.read(chunk)
             met = np.bincount(numbers, minlength=len(reader.keys))
             pairs, often = np.unique(pair_keys(reader.keys[numbers]), return_counts=True)
@@ -162,7 +108,7 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
             return np.stack([exact, pairs.counts(keys)], axis=1)
 
         reader = WordReader(describe)
-        for batch, texts in _chunks(batches, SCORED):
+        for batch, texts in chunks(batches, SCORED):
             numbers, starts = reader.read(texts)
             keys, (exact, single) = reader.keys[numbers], reader.facts[numbers].T
             before = np.roll(single, 1)
