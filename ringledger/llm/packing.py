@@ -33,7 +33,7 @@ class WordIds(dict):
     are those of its words one after the other.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 250_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, most: int = 700_000) -> None:
         super().__init__()
         self.tokenizer, self.most = tokenizer, most
 
