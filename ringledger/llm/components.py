@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The two steps repeat until every component is a star around its smallest
     node, which takes few rounds.  Roots themselves have no row.
     """
-    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    larger_first = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = staged(larger_first.distinct(), "components")
     before = None
     while True:
         edges = staged(_hang_smaller(_hang_larger(edges)), "components")
