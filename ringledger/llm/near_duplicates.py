@@ -25,6 +25,8 @@ RETAINED = 32
 # Two sets that are four fifths alike share fewer than 14 of 32 retained
 # values with a chance of about one in a million.
 SHARED = 14 / 32
+# Texts of a list that the others are compared with before all pairs are.
+PIVOTS = 16
 
 
 def text_key(text: Column) -> Column:
@@ -71,51 +73,76 @@ def shingle_sets(texts: DataFrame, size: int, most: int | None = None) -> DataFr
     return texts.mapInArrow(hash_batches, f"{kinds}n long, shingles array<long>")
 
 
-def inverted_lists(sketches: DataFrame) -> DataFrame:
-    """Rows ``value``, ``key``: the retained values under which a text must be
-    looked for.
+def inverted_lists(sets: DataFrame, share: float) -> DataFrame:
+    """Rows ``value``, ``key``, ``central``: the values under which a text must
+    be looked for, and how many texts its values are found in altogether.
 
-    Similar sets share at least ``SHARED`` of their retained values, so they
-    share one even among all but that many of each.  The rarest are listed,
-    which leaves out passages that many texts have in common, and values that
-    occur once need no list.
+    Sets that have at least ``share`` of their values in common share one even
+    among all but that many of each.  The rarest are listed, which leaves out
+    passages that many texts have in common, and values that occur once need
+    no list.
     """
-    values = sketches.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
+    values = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = values.join(common, "value")
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("texts"), F.desc("value")))
-    return shared.withColumn("rank", rank).where(F.col("rank") >= F.ceil(F.col("size") * SHARED)).select("value", "key")
+    central = F.sum("texts").over(Window.partitionBy("key"))
+    return (shared.withColumns({"rank": rank, "central": central})
+            .where(F.col("rank") >= F.ceil(F.col("size") * share)).select("value", "key", "central"))
 
 
 def _pairs_with_pivots(lists: DataFrame) -> DataFrame:
-    """Pair each text with one text of its lists: of the smallest keys there,
-    the one it shares most lists with."""
-    pivots = lists.groupBy("value").agg(F.min("key").alias("b")).join(lists.withColumnRenamed("key", "a"), "value")
+    """Pair each text with one text of its lists: of the most central texts
+    there, the one it shares most lists with.
+
+    Copies that were edited apart may no longer resemble each other, but they
+    resemble the original, which has most values in common with all of them.
+    """
+    pivots = (lists.groupBy("value").agg(F.max_by("key", F.struct("central", "key")).alias("b"))
+              .join(lists.select("value", F.col("key").alias("a")), "value"))
     met = pivots.where("a != b").groupBy("a", "b").agg(F.count("*").alias("lists"))
     return met.groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
 
 
-def _pairs_between(lists: DataFrame, roots: DataFrame, sizes: DataFrame, alike: int) -> DataFrame:
-    """All pairs that share a list but are not connected yet and whose sizes
-    allow ``alike`` per cent.  Within a list, its largest component is only
-    paired with the texts outside it."""
-    placed = (lists.join(roots.withColumnRenamed("node", "key"), "key", "left").join(sizes, "key")
-              .select("value", "key", "n", F.coalesce("root", "key").alias("root")))
+def _split_lists(lists: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The lists whose texts are not all connected yet, with each text's
+    component (``root``) and the list's largest one (``main``)."""
+    placed = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     main = (placed.groupBy("value", "root").agg(F.count("*").alias("texts"))
             .groupBy("value").agg(F.max_by("root", F.struct("texts", "root")).alias("main"), F.count("*").alias("roots"))
             .where("roots > 1").drop("roots"))
-    split = staged(placed.join(main, "value"), "split-lists")
+    return staged(placed.join(main, "value").join(sketches.select("key", "n", "shingles"), "key"), "split-lists")
+
+
+def _pairs_with_several(split: DataFrame) -> DataFrame:
+    """Pair the texts outside a list's largest component with ``PIVOTS``
+    central texts of the list, which connects most of those that can be."""
+    part = F.pmod(F.xxhash64("key"), F.lit(PIVOTS))
+    pivots = split.groupBy("value", part.alias("part")).agg(F.max_by(
+        F.struct("key", "root"), F.struct("central", "key")).alias("pivot"))
+    outside = split.where("root != main").select("value", F.col("key").alias("a"), "root")
+    return (outside.join(pivots.select("value", F.col("pivot.key").alias("b"), F.col("pivot.root").alias("other")), "value")
+            .where("root != other").select("a", "b").distinct())
+
+
+def _pairs_between(split: DataFrame, alike: int) -> DataFrame:
+    """All pairs that share a list, are not connected yet, and may be
+    ``alike`` per cent the same by their sizes and sketches.  Within a list,
+    its largest component is only paired with the texts outside it."""
     a, b = split.where("root != main").alias("a"), split.alias("b")
     return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.root") != F.col("b.root"))
                    & ((F.col("b.root") == F.col("b.main")) | (F.col("a.key") < F.col("b.key")))
-                   & (100 * F.least("a.n", "b.n") >= alike * F.greatest("a.n", "b.n")))
+                   & (100 * F.least("a.n", "b.n") >= alike * F.greatest("a.n", "b.n"))
+                   & _likely(F.col("a.shingles"), F.col("b.shingles"), alike))
             .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
 
 
-def _estimate(a: Column, b: Column) -> Column:
-    """Similarity of two sets from the smallest values of their sketches' union."""
+def _likely(a: Column, b: Column, alike: int) -> Column:
+    """Whether two sets can be ``alike`` per cent the same, judged by the
+    smallest values of their sketches' union and four standard deviations."""
     least = F.slice(F.array_sort(F.array_union(a, b)), 1, RETAINED)
-    return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+    share = F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+    return share >= alike / 100 - 4 * math.sqrt(alike / 100 * (1 - alike / 100) / RETAINED)
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
@@ -124,8 +151,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, alike: int)
         left, right = (held.select(F.col("key").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b")
 
-    margin = 4 * math.sqrt(0.16 / RETAINED)
-    likely = with_both(pairs, sketches).where(_estimate(F.col("in_a"), F.col("in_b")) >= alike / 100 - margin)
+    likely = with_both(pairs, sketches).where(_likely(F.col("in_a"), F.col("in_b"), alike))
     common = F.size(F.array_intersect("in_a", "in_b"))
     both = with_both(likely.select("a", "b"), sets).select("a", "b", common.alias("common"),
                                                            (F.size("in_a") + F.size("in_b")).alias("total"))
@@ -144,13 +170,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_c
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     sketches = staged(shingle_sets(rows, words, RETAINED).where("n > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sketches")
-    lists = staged(inverted_lists(sketches), "inverted-lists")
+    lists = staged(inverted_lists(sketches, SHARED), "inverted-lists")
     listed = lists.select("key").distinct()
     sets = staged(shingle_sets(rows.select("key", "text").join(listed, "key", "left_semi").dropDuplicates(["key"]), words),
                   "shingle-sets")
     links = staged(_similar(_pairs_with_pivots(lists), sketches, sets, alike), "links")
-    others = _pairs_between(lists, connected_components(links), sketches.select("key", "n"), alike)
-    roots = connected_components(links.union(_similar(others, sketches, sets, alike)))
+    split = _split_lists(lists, connected_components(links), sketches)
+    links = staged(links.union(_similar(_pairs_with_several(split), sketches, sets, alike)), "links")
+    # What is still apart is looked up by its full sets, whose lists are shorter.
+    roots = connected_components(links)
+    apart = _split_lists(lists, roots, sketches).select("key").distinct()
+    finer = inverted_lists(sets.join(apart, "key"), alike / 100)
+    split = _split_lists(staged(finer, "inverted-lists"), roots, sketches)
+    roots = connected_components(links.union(_similar(_pairs_between(split, alike), sketches, sets, alike)))
     placed = (sketches.select("key", "id", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))
