@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.llm.fuzzy_lines import repeated_lines
 from ringledger.llm.language_model import score_texts
 from ringledger.llm.near_duplicates import mark_near_duplicates
 from ringledger.llm.packing import pack
@@ -66,3 +67,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document is in, by its four-word shingles."""
     docs = corpus_table(spark, data_dir).select("doc_id", "text")
     return mark_near_duplicates(docs, words=4).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each line that repeats an earlier one, exactly or nearly, and
+    where the line that stays is."""
+    return repeated_lines(corpus_table(spark, data_dir)).drop("row")
