@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringledger.llm.decontamination import find_leaks
 from ringledger.llm.fuzzy_lines import repeated_lines
 from ringledger.llm.language_model import score_texts
 from ringledger.llm.near_duplicates import mark_near_duplicates
@@ -73,3 +74,8 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each line that repeats an earlier one, exactly or nearly, and
     where the line that stays is."""
     return repeated_lines(corpus_table(spark, data_dir)).drop("row")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each benchmark item found in a document."""
+    return find_leaks(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark")).drop("row")
