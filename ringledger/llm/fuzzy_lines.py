@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.components import connected_components
-from ringledger.llm.staging import staged
+from ringledger.llm.staging import row_key, staged
 
 SHINGLE = 8
 # Lines four fifths alike agree in one of ten bands of four with a chance of 99.5 %.
@@ -64,17 +64,33 @@ def line_bands(lines: DataFrame) -> DataFrame:
     return lines.select("key", "line").mapInArrow(sign, "key binary, bands array<long>")
 
 
+def _shingle_set(line: str) -> np.ndarray:
+    """Sorted distinct hashes of a line's character shingles."""
+    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    shingles = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        shingles = (shingles ^ codes[i:len(codes) - SHINGLE + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        shingles ^= shingles >> np.uint64(32)
+    return np.unique(shingles)
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, alike: int) -> DataFrame:
     """The pairs whose sets of character shingles are ``alike`` per cent the same."""
-    def shingles(line):
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(line) - SHINGLE + 1),
-                                            lambda i: F.substring(line, i, F.lit(SHINGLE))))
+    left, right = (lines.select(F.col("key").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
 
-    sets = lines.select("key", shingles(F.col("line")).alias("set"))
-    left, right = (sets.select(F.col("key").alias(c), F.col("set").alias(f"in_{c}")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.size(F.array_intersect("in_a", "in_b")).alias("common"),
-                                                         (F.size("in_a") + F.size("in_b")).alias("total"))
-    return both.where(100 * F.col("common") >= alike * (F.col("total") - F.col("common"))).select("a", "b")
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, second = None, None
+        for batch in batches:
+            same = []
+            for a, b in zip(batch.column("line_a"), batch.column("line_b")):
+                if (b := b.as_py()) != last:  # the compared line is often that of the row before
+                    last, second = b, _shingle_set(b)
+                first = _shingle_set(a.as_py())
+                common = len(np.intersect1d(first, second, assume_unique=True))
+                same.append(100 * common >= alike * (len(first) + len(second) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
+
+    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a binary, b binary")
 
 
 def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
@@ -103,7 +119,7 @@ def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", tex
     lines = (docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"),
                          F.posexplode(F.split(text_col, "\n")).alias("line_number", "line"))
              .where(F.length(F.trim("line")) >= SHINGLE).withColumn("key", line_key(F.col("line"))))
-    places = lines.select("row", "doc_id", "line_number", "key")
+    places = staged(lines.select("row", "doc_id", "line_number", "key"), "line-places")
     roots = similar_lines(lines.select("key", "line"), alike).withColumnRenamed("node", "key")
     first = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_number", "row")).alias("first"))
     rooted = first.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -114,12 +130,6 @@ def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", tex
         "row", "doc_id", "line_number", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_number").alias("first_line"))
 
 
-def row_key(id_col: str, text_col: str):
-    """Identity of a row by its ID and text, as a column."""
-    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("none")),
-                                     F.coalesce(F.col(text_col), F.lit("")))))
-
-
 def drop_repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that repeat an earlier one.
 

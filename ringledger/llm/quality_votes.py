@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.llm.staging import staged
+from ringledger.llm.staging import row_key, staged
 from ringledger.llm.text_signals import text_signals
 
 # Each rule votes 1 (good) or -1 (bad) where its condition holds, else abstains.
@@ -90,3 +90,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return judged.select(id_col, *COUNTS, failed.alias("base_failed"),
                          estimate(patterns, list(VOTES)).posterior().alias("probability")
                          ).withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= 0.5))
+
+
+def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with their columns."""
+    rows = docs.withColumn("_row", row_key(id_col, text_col))
+    good = judge_quality(rows.select("_row", text_col), "_row", text_col).where("kept").select("_row").distinct()
+    return rows.join(good, "_row", "left_semi").drop("_row")
