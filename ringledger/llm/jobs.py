@@ -16,6 +16,7 @@ from ringledger.llm.language_model import score_texts
 from ringledger.llm.near_duplicates import mark_near_duplicates
 from ringledger.llm.packing import pack
 from ringledger.llm.quality_votes import judge_quality
+from ringledger.llm.repeated_passages import drop_repeated_passages
 from ringledger.llm.secret_ledger import find_secrets, summarize_findings
 from ringledger.llm.token_counts import count_tokens
 from ringledger.llm.web_archive import archive_round_trip
@@ -79,3 +80,8 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each benchmark item found in a document."""
     return find_leaks(corpus_table(spark, data_dir), corpus_table(spark, data_dir, "benchmark")).drop("row")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once passages of earlier ones are removed."""
+    return drop_repeated_passages(corpus_table(spark, data_dir)).drop("kept")
