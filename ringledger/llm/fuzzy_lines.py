@@ -100,8 +100,7 @@ def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     with one other, the smallest key there, so no group is compared in full.
     """
     banded = staged(line_bands(lines), "line-bands").select("key", F.explode("bands").alias("band"))
-    pivots = (banded.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("last"))
-              .where("b < last").drop("last"))
+    pivots = banded.groupBy("band").agg(F.min("key").alias("b"))
     pairs = staged(banded.join(pivots, "band").where("key != b").select(F.col("key").alias("a"), "b").distinct(), "line-pairs")
     wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     texts = staged(lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")), "line-texts")
