@@ -312,17 +312,18 @@ def queue_abandonment_report(ops: DataFrame) -> DataFrame:
     those that ended without ever reaching an agent, their share, and how
     long the abandoned ones waited.
 
-    A contact is abandoned when its record has an end time but no
-    agent-connected time.  Contacts are distinct IDs; waits average the
-    abandoned rows' queue durations.
+    All deliveries of a contact are taken together: it is abandoned when one
+    has an end time and none an agent-connected time.  Its wait is the longest
+    queue duration delivered.
     """
-    abandoned = F.col("disconnect_timestamp").isNotNull() & F.col("agent_connected_to_agent_timestamp").isNull()
-    wait_ms = F.when(abandoned, F.col("queue_duration_ms"))
-    summary = (ops.where(F.col("queue_name").isNotNull())
-               .groupBy("aws_account_id", "queue_name", t.utc_date("initiation_timestamp").alias("call_date"))
-               .agg(F.count_distinct("contact_id").alias("queued_contacts"),
-                    F.count_distinct(F.when(abandoned, F.col("contact_id"))).alias("abandoned_contacts"),
-                    money.avg_minutes(wait_ms).alias("avg_abandoned_wait_minutes")))
+    contacts = (ops.where(F.col("queue_name").isNotNull())
+                .groupBy("aws_account_id", "queue_name", t.utc_date("initiation_timestamp").alias("call_date"), "contact_id")
+                .agg(F.count("disconnect_timestamp").alias("ends"), F.max("queue_duration_ms").alias("wait_ms"),
+                     F.count("agent_connected_to_agent_timestamp").alias("answers")))
+    abandoned = (F.col("ends") > 0) & (F.col("answers") == 0)
+    summary = (contacts.groupBy("aws_account_id", "queue_name", "call_date")
+               .agg(F.count("*").alias("queued_contacts"), F.count_if(abandoned).alias("abandoned_contacts"),
+                    money.avg_minutes(F.when(abandoned, F.col("wait_ms"))).alias("avg_abandoned_wait_minutes")))
     return summary.select("aws_account_id", "queue_name", "call_date", "queued_contacts", "abandoned_contacts",
                           (F.lit(100) * F.col("abandoned_contacts") / F.col("queued_contacts"))
                           .alias("abandon_rate_pct"),

@@ -1,25 +1,16 @@
 -- queue_abandonment_report: reference SQL (DuckDB) over the input tables registered as views.
-WITH ops AS (
-  SELECT *,
-         epoch_us(disconnect_timestamp) // 1000 - epoch_us(initiation_timestamp) // 1000 AS ms,
-         CASE WHEN contains(instance_id, 'prod') THEN 22000 WHEN contains(instance_id, 'dev') THEN 15000
-              WHEN aws_account_id = '111111111111' THEN 20000 WHEN aws_account_id = '222222222222' THEN 18000
-              ELSE 18000 END AS rate,
-         CAST(timezone('UTC', initiation_timestamp) AS DATE) AS call_date,
-         CAST(hour(timezone('UTC', initiation_timestamp)) AS INTEGER) AS call_hour
+WITH contacts AS (
+  SELECT aws_account_id, queue_name, CAST(timezone('UTC', initiation_timestamp) AS DATE) AS call_date, contact_id,
+         COUNT(disconnect_timestamp) > 0 AND COUNT(agent_connected_to_agent_timestamp) = 0 AS abandoned,
+         MAX(queue_duration_ms) AS wait_ms
   FROM contact_records
+  WHERE queue_name IS NOT NULL
+  GROUP BY ALL
 )
-SELECT aws_account_id, queue_name, call_date, COUNT(DISTINCT contact_id) AS queued_contacts,
-       COUNT(DISTINCT contact_id) FILTER (WHERE disconnect_timestamp IS NOT NULL
-                                          AND agent_connected_to_agent_timestamp IS NULL) AS abandoned_contacts,
-       100 * COUNT(DISTINCT contact_id) FILTER (WHERE disconnect_timestamp IS NOT NULL
-                                                AND agent_connected_to_agent_timestamp IS NULL)
-         / COUNT(DISTINCT contact_id) AS abandon_rate_pct,
-       CAST(SUM(CAST(queue_duration_ms AS HUGEINT)) FILTER (WHERE disconnect_timestamp IS NOT NULL
-                                          AND agent_connected_to_agent_timestamp IS NULL) AS DOUBLE)
-         / COUNT(queue_duration_ms) FILTER (WHERE disconnect_timestamp IS NOT NULL
-                                          AND agent_connected_to_agent_timestamp IS NULL) / 6e4
-         AS avg_abandoned_wait_minutes
-FROM ops
-WHERE queue_name IS NOT NULL
+SELECT aws_account_id, queue_name, call_date, COUNT(*) AS queued_contacts,
+       COUNT(*) FILTER (WHERE abandoned) AS abandoned_contacts,
+       100 * COUNT(*) FILTER (WHERE abandoned) / COUNT(*) AS abandon_rate_pct,
+       CAST(SUM(CAST(wait_ms AS HUGEINT)) FILTER (WHERE abandoned) AS DOUBLE)
+         / COUNT(wait_ms) FILTER (WHERE abandoned) / 6e4 AS avg_abandoned_wait_minutes
+FROM contacts
 GROUP BY aws_account_id, queue_name, call_date
