@@ -76,7 +76,7 @@ def _shingle_set(line: str) -> np.ndarray:
 
 def _alike(pairs: DataFrame, lines: DataFrame, alike: int) -> DataFrame:
     """The pairs whose sets of character shingles are ``alike`` per cent the same."""
-    left, right = (lines.select(F.col("key").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
+    left, right = (lines.select(F.col("id").alias(f"id_{c}"), F.col("key").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, second = None, None
@@ -90,20 +90,24 @@ def _alike(pairs: DataFrame, lines: DataFrame, alike: int) -> DataFrame:
                 same.append(100 * common >= alike * (len(first) + len(second) - common))
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a binary, b binary")
+    return pairs.join(left, "id_a").join(right, "id_b").mapInArrow(compare, "a binary, b binary")
 
 
 def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     """Connect different lines that are nearly the same: ``node`` and ``root``.
 
     ``lines`` has ``key`` and ``line``.  Within a band, every line is compared
-    with one other, the smallest key there, so no group is compared in full.
+    with one other, the smallest number there, so no group is compared in full.
     """
-    banded = staged(line_bands(lines), "line-bands").select("key", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("key").alias("b"))
-    pairs = staged(banded.join(pivots, "band").where("key != b").select(F.col("key").alias("a"), "b").distinct(), "line-pairs")
-    wanted = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    texts = staged(lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")), "line-texts")
+    # Bands carry a short number for each line; the lines' texts tell apart any that share one.
+    number = F.xxhash64("key")
+    banded = staged(line_bands(lines), "line-bands").select(number.alias("id"), F.explode("bands").alias("band"))
+    pivots = banded.groupBy("band").agg(F.min("id").alias("id_b"))
+    pairs = staged(banded.join(pivots, "band").where("id != id_b").select(F.col("id").alias("id_a"), "id_b").distinct(),
+                   "line-pairs")
+    wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
+    texts = staged(lines.withColumn("id", number).join(wanted, "id", "left_semi").groupBy("id", "key")
+                   .agg(F.first("line").alias("line")), "line-texts")
     return connected_components(_alike(pairs, texts, alike))
 
 
