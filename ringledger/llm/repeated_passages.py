@@ -1,4 +1,11 @@
-"""Removal of long passages that an earlier document already holds, byte for byte."""
+"""Removal of long passages that an earlier document already holds, byte for byte.
+
+Every string of ``LENGTH`` bytes has an anchor: the one of its short substrings
+that hashes lowest.  Equal strings have equal anchors, so only strings around
+equal anchors need to meet.  Neighbouring strings mostly share an anchor and
+travel as one piece of text, about one piece for 16 bytes.  Where pieces meet,
+their strings are sorted and equal neighbours found.
+"""
 
 from __future__ import annotations
 
@@ -7,45 +14,199 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.count_filter import mix
-from ringledger.llm.staging import row_key, staged
+from ringledger.llm.staging import staged
+from ringledger.llm.suffix_order import HashedText, equal_strings
 
 LENGTH = 50
-
-
-def string_hashes(text: bytes, length: int = LENGTH) -> np.ndarray:
-    """Hash of the string of ``length`` bytes that starts at each byte.
-
-    Hashes of short strings combine into those of strings twice as long; two
-    that overlap then cover the full length.
-    """
-    if len(text) < length:
-        return np.zeros(0, np.int64)
-    hashes, size = mix(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)), 1
-    while 2 * size <= length:
-        hashes = mix(hashes[:-size] * np.uint64(3) + hashes[size:])
-        size *= 2
-    rest = length - size
-    return (mix(hashes[:len(hashes) - rest] * np.uint64(5) + hashes[rest:]) if rest else hashes).view(np.int64)
-
-
-def _strings(docs: DataFrame) -> DataFrame:
-    """Rows ``row``, ``doc_id``, ``at``, ``hash`` for every string in ``docs``."""
-
-    def hash_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, doc_id, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
-                hashes = string_hashes((text.as_py() or "").encode("utf-8", "replace"))
-                for start in range(0, len(hashes), 100_000):
-                    part = hashes[start:start + 100_000]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.repeat(row, len(part)), pa.repeat(doc_id, len(part)),
-                        pa.array(np.arange(start, start + len(part))), pa.array(part)], ["row", "doc_id", "at", "hash"])
-
-    return docs.mapInArrow(hash_texts, "row binary, doc_id long, at long, hash long")
+ANCHOR = 20
+CHUNK_BYTES = 2_000_000
+BUCKET_BYTES = 8_000_000
+
+# A piece holds ``count`` strings, the first of them at byte ``at`` of its
+# document; its anchor lies ``anchor`` bytes into it.
+PIECE = np.dtype([("doc_id", "i8"), ("row", "i8"), ("at", "i8"), ("count", "u1"), ("anchor", "u1")])
+
+
+def _sections(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, bytes]]]:
+    """Texts in lists of about ``CHUNK_BYTES``; longer ones are cut so that no string is lost."""
+    ready, size = [], 0
+    for batch in batches:
+        for row, doc_id, text in zip(*(batch.column(c) for c in ("row", "doc_id", "text"))):
+            data = (text.as_py() or "").encode("utf-8", "replace")
+            for at in range(0, len(data) - LENGTH + 1, CHUNK_BYTES):
+                part = data[at:at + CHUNK_BYTES + LENGTH - 1]
+                ready.append((doc_id.as_py(), row.as_py(), at, part))
+                size += len(part)
+                if size >= CHUNK_BYTES:
+                    yield ready
+                    ready, size = [], 0
+    if ready:
+        yield ready
+
+
+def cut_pieces(sections: list[tuple[int, int, int, bytes]]) -> tuple[HashedText, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined text, its pieces, where each starts in it and the hash of its anchor."""
+    text = HashedText(np.frombuffer(b"".join(s[3] for s in sections), np.uint8))
+    sizes = np.array([len(s[3]) for s in sections])
+    begins = np.cumsum(sizes) - sizes
+    places = np.arange(len(text.data) - ANCHOR + 1)
+    # The lowest hash, and of equal ones the leftmost; places take the lower 24 bits.
+    lowest = mix(text.hashes(places, ANCHOR)) & ~np.uint64(2**24 - 1) | places.astype(np.uint64)
+    width, wanted = 1, LENGTH - ANCHOR + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        width += step
+    anchor = (lowest & np.uint64(2**24 - 1)).astype(np.int64)
+    section = np.repeat(np.arange(len(sections)), sizes)[:len(anchor)]
+    inside = np.arange(len(anchor)) + LENGTH <= (begins + sizes)[section]
+    new = inside & ((np.diff(anchor, prepend=-1) != 0) | (np.diff(section, prepend=-1) != 0))
+    first = np.flatnonzero(new)
+    pieces = np.zeros(len(first), PIECE)
+    for i, name in enumerate(("doc_id", "row", "at")):
+        pieces[name] = np.array([s[i] for s in sections], np.int64)[section[first]]
+    pieces["at"] += first - begins[section[first]]
+    pieces["count"] = np.bincount(np.cumsum(new)[inside] - 1, minlength=len(first))
+    pieces["anchor"] = anchor[first] - first
+    return text, pieces, first, mix(text.hashes(anchor[first], ANCHOR))
+
+
+def settle_copies(text: HashedText, pieces: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which pieces equal one of an earlier document in the same chunk."""
+    length = pieces["count"].astype(np.int64) + LENGTH - 1
+    key = mix(text.hashes(first, length) + length.astype(np.uint64))
+    order = np.lexsort((pieces["doc_id"], key))
+    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+    leader = np.empty(len(order), np.int64)
+    leader[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    copies = np.flatnonzero((pieces["doc_id"] > pieces["doc_id"][leader]) & (length == length[leader]))
+    settled = np.zeros(len(pieces), bool)
+    settled[copies] = text.same(first[copies], first[leader[copies]], length[copies])
+    return settled
+
+
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start on, ``count`` of them."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+
+
+def repeated_strings(text: HashedText, pieces: np.ndarray, first: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and place in it of every string that a smaller ``doc_id`` also has."""
+    count = pieces["count"].astype(np.int64)
+    piece = np.repeat(np.arange(len(pieces)), count)
+    at = _ranges(first, count)
+    offset = at - first[piece]
+    # Equal strings agree in the anchor, its place and both ends.
+    ends = text.hashes(at, 8) * np.uint64(3) + text.hashes(at + LENGTH - 8, 8)
+    group = mix(mix(anchors[piece] + (pieces["anchor"][piece] - offset).astype(np.uint64)) + ends)
+    order = np.argsort(group, kind="stable")
+    twice = np.diff(group[order]) == 0
+    order = order[np.append(twice, False) | np.append(False, twice)] if len(order) else order
+    if not len(order):
+        return order, order
+    _, number = np.unique(group[order], return_inverse=True)
+    sorted_, string = equal_strings(text, at[order], number, LENGTH)
+    order = order[sorted_]
+    doc_id = pieces["doc_id"][piece[order]]
+    least = np.minimum.reduceat(doc_id, np.flatnonzero(np.diff(string, prepend=-1)))
+    gone = np.sort(order[doc_id > least[string]])
+    return piece[gone], offset[gone]
+
+
+def _spans(row: np.ndarray, at: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Repeated strings by row: ``count`` of them from each ``at`` on, as ``64 * at + count``."""
+    order = np.argsort(row, kind="stable")
+    rows, begins = np.unique(row[order], return_index=True)
+    spans = pa.ListArray.from_arrays(pa.array(np.append(begins, len(row)), pa.int32()), pa.array((64 * at + count)[order], pa.int64()))
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), spans], ["row", "spans"])
+
+
+def _pack_pieces(docs: DataFrame, buckets: int) -> DataFrame:
+    """Pieces packed by bucket of their anchor; ``row`` and ``spans`` instead where a copy is settled at once."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sections in _sections(batches):
+            text, pieces, first, anchors = cut_pieces(sections)
+            settled = settle_copies(text, pieces, first)
+            if settled.any():
+                spans = _spans(*(pieces[c][settled].astype(np.int64) for c in ("row", "at", "count")))
+                bucket = pa.array(mix(spans["row"].to_numpy().view(np.uint64)) % np.uint64(buckets), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [bucket, pa.nulls(len(spans), pa.int64()), pa.nulls(len(spans), pa.binary()), *spans.columns],
+                    ["bucket", "n", "pieces", "row", "spans"])
+            bucket = (anchors % np.uint64(buckets)).astype(np.int64)
+            order = np.flatnonzero(~settled)
+            order = order[np.argsort(bucket[order], kind="stable")]
+            numbers, begins = np.unique(bucket[order], return_index=True)
+            packed, compress = [], zstandard.ZstdCompressor(level=3).compress
+            for members in np.split(order, begins[1:]) if len(order) else []:
+                own = pieces[members]
+                body = text.data[_ranges(first[members], own["count"].astype(np.int64) + LENGTH - 1)]
+                packed.append(compress(b"".join(own[c].tobytes() for c in PIECE.names) + body.tobytes()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers, pa.int64()), pa.array(np.diff(np.append(begins, len(order))), pa.int64()),
+                 pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.int64()), pa.nulls(len(packed), pa.list_(pa.int64()))],
+                ["bucket", "n", "pieces", "row", "spans"])
+
+    return docs.mapInArrow(pack, "bucket long, n long, pieces binary, row long, spans array<long>")
+
+
+def _unpack(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, their text and the hash of each one's anchor."""
+    data, pieces, at = zstandard.ZstdDecompressor().decompress(packed), np.zeros(n, PIECE), 0
+    for name in PIECE.names:
+        pieces[name] = np.frombuffer(data, PIECE[name], n, at)
+        at += n * PIECE[name].itemsize
+    body = np.frombuffer(data, np.uint8, offset=at)
+    length = pieces["count"].astype(np.int64) + LENGTH - 1
+    return pieces, body, mix(HashedText(body).hashes(np.cumsum(length) - length + pieces["anchor"], ANCHOR))
+
+
+def _match_pieces(bucket: pa.Table) -> pa.Table:
+    """Spans of repeated strings among the pieces of one bucket, and those settled before."""
+    settled = bucket.filter(pc.is_valid(bucket["row"])).select(["row", "spans"])
+    sent = bucket.filter(pc.is_valid(bucket["n"]))
+    if not len(sent):
+        return settled
+    parts = [_unpack(n.as_py(), packed.as_py()) for n, packed in zip(sent["n"], sent["pieces"])]
+    pieces, body, anchors = (np.concatenate(p) for p in zip(*parts))
+    length = pieces["count"].astype(np.int64) + LENGTH - 1
+    first = np.cumsum(length) - length
+    _, number, times = np.unique(anchors, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(times[number] > 1)
+    text = HashedText(body[_ranges(first[met], length[met])])
+    pieces, length = pieces[met], length[met]
+    piece, offset = repeated_strings(text, pieces, np.cumsum(length) - length, anchors[met])
+    new = (np.diff(piece, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1)
+    begins = np.flatnonzero(new)
+    spans = _spans(pieces["row"][piece[begins]], pieces["at"][piece[begins]] + offset[begins], np.diff(np.append(begins, len(piece))))
+    return pa.concat_tables([settled, pa.Table.from_batches([spans])])
+
+
+def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the bytes of repeated strings out of each text."""
+    for batch in batches:
+        for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
+            data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+            edges = np.zeros(len(data) + 1, np.int64)
+            if spans.is_valid:
+                at, count = np.divmod(np.concatenate([s.values.to_numpy() for s in spans]), 64)
+                np.add.at(edges, at, 1)
+                np.add.at(edges, at + count + LENGTH - 1, -1)
+            removed = np.cumsum(edges)[:-1] > 0
+            kept = data[~removed].tobytes()
+            runs = int((np.diff(removed.astype(np.int8), prepend=0) > 0).sum())
+            yield pa.RecordBatch.from_pylist([{
+                "doc_id": doc_id.as_py(), "n_bytes": len(data), "n_removed": int(removed.sum()), "n_spans": runs,
+                "kept_sha256": hashlib.sha256(kept).hexdigest(), "kept": kept}], pa.schema([
+                    ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
+                    ("kept_sha256", pa.string()), ("kept", pa.binary())]))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,32 +219,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and rows that share an ID do not affect each other.
     """
     last = F.lit(2**63 - 1)
-    rows = docs.select(row_key(id_col, text_col).alias("row"), F.coalesce(F.col(id_col).cast("long"), last).alias("doc_id"),
-                       F.col(text_col).alias("text"))
-    strings = _strings(rows)
-    repeated = (strings.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final"))
-                .where("first < final").drop("final"))
-    gone = staged(strings.join(repeated, "hash").where("doc_id > first").select("row", "at").distinct()
-                  .groupBy("row").agg(F.collect_list("at").alias("gone")), "repeated-strings")
-
-    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc_id, text, gone in zip(*(batch.column(c) for c in ("doc_id", "text", "gone"))):
-                data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
-                edges = np.zeros(len(data) + 1, np.int64)
-                if gone.is_valid:
-                    starts = gone.values.to_numpy()
-                    edges[starts] += 1
-                    edges[starts + LENGTH] -= 1
-                removed = np.cumsum(edges)[:-1] > 0
-                kept = data[~removed].tobytes()
-                spans = int((np.diff(removed.astype(np.int8), prepend=0) > 0).sum())
-                out.append((doc_id.as_py(), len(data), int(removed.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                    pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
-
-    return (rows.join(gone, "row", "left").withColumn("doc_id", F.nullif("doc_id", last)).select("doc_id", "text", "gone")
-            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"),
+                       F.coalesce(F.col(id_col).cast("long"), last).alias("doc_id"), F.col(text_col).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    found = (_pack_pieces(rows, buckets).groupBy("bucket").applyInArrow(_match_pieces, "row long, spans array<long>"))
+    spans = staged(found, "repeated-strings").groupBy("row").agg(F.collect_list("spans").alias("spans"))
+    return (rows.join(spans, "row", "left").withColumn("doc_id", F.nullif("doc_id", last)).select("doc_id", "text", "spans")
+            .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

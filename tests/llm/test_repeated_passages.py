@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from ringledger.llm.repeated_passages import drop_repeated_passages
+from ringledger.llm.suffix_order import HashedText, equal_strings, merge_sort
 
 
 def by_hand(rows):
@@ -35,3 +36,22 @@ def test_removed_bytes_equal_plain_search(spark):
     got = [tuple(r) for r in drop_repeated_passages(docs).drop("kept").collect()]
     assert sorted(got, key=str) == sorted(by_hand(rows), key=str)
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_strings_with_one_hash_are_told_apart():
+    """Made-up strings that any polynomial hash modulo 2**64 confuses."""
+    bits = np.array([bin(i).count("1") % 2 for i in range(2048)], np.uint8)
+    text = HashedText(np.concatenate([bits, 1 - bits, bits]))
+    at, group = np.array([0, 2048, 4096]), np.zeros(3, np.int64)
+    assert len(set(text.hashes(at, 2048))) == 1
+    order, number = equal_strings(text, at, group, 2048)
+    assert dict(zip(order.tolist(), number.tolist())) == {0: 0, 1: 1, 2: 0}
+
+
+def test_merge_sort_orders_within_groups():
+    rng = np.random.default_rng(3)
+    data = rng.integers(0, 2, 3000).astype(np.uint8)
+    at, group = rng.integers(0, 2900, 700), np.sort(rng.integers(0, 9, 700))
+    order = merge_sort(HashedText(data), at, group, 13)
+    key = lambda i: (group[i], data[at[i]:at[i] + 13].tobytes())
+    assert [key(i) for i in order] == sorted(map(key, range(700)))
