@@ -3,7 +3,7 @@
 Every string of ``LENGTH`` bytes has an anchor: the one of its short substrings
 that hashes lowest.  Equal strings have equal anchors, so only strings around
 equal anchors need to meet.  Neighbouring strings mostly share an anchor and
-travel as one piece of text, about one piece for 16 bytes.  Where pieces meet,
+travel as one piece of text, about one piece for 20 bytes.  Where pieces meet,
 their strings are sorted and equal neighbours found.
 """
 
@@ -24,7 +24,7 @@ from ringledger.llm.staging import staged
 from ringledger.llm.suffix_order import HashedText, equal_strings
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 12
 CHUNK_BYTES = 2_000_000
 BUCKET_BYTES = 8_000_000
 
@@ -57,7 +57,7 @@ def cut_pieces(sections: list[tuple[int, int, int, bytes]]) -> tuple[HashedText,
     begins = np.cumsum(sizes) - sizes
     places = np.arange(len(text.data) - ANCHOR + 1)
     # The lowest hash, and of equal ones the leftmost; places take the lower 24 bits.
-    lowest = mix(text.hashes(places, ANCHOR)) & ~np.uint64(2**24 - 1) | places.astype(np.uint64)
+    lowest = mix(text.all_hashes(ANCHOR)) & ~np.uint64(2**24 - 1) | places.astype(np.uint64)
     width, wanted = 1, LENGTH - ANCHOR + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -78,7 +78,7 @@ def cut_pieces(sections: list[tuple[int, int, int, bytes]]) -> tuple[HashedText,
 
 
 def settle_copies(text: HashedText, pieces: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Which pieces equal one of an earlier document in the same chunk."""
+    """Which pieces equal one of a document with a smaller ID, as a whole."""
     length = pieces["count"].astype(np.int64) + LENGTH - 1
     key = mix(text.hashes(first, length) + length.astype(np.uint64))
     order = np.lexsort((pieces["doc_id"], key))
@@ -148,7 +148,7 @@ def _pack_pieces(docs: DataFrame, buckets: int) -> DataFrame:
             for members in np.split(order, begins[1:]) if len(order) else []:
                 own = pieces[members]
                 body = text.data[_ranges(first[members], own["count"].astype(np.int64) + LENGTH - 1)]
-                packed.append(compress(b"".join(own[c].tobytes() for c in PIECE.names) + body.tobytes()))
+                packed.append(compress(b"".join(_steps(own[c]) for c in PIECE.names) + body.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(numbers, pa.int64()), pa.array(np.diff(np.append(begins, len(order))), pa.int64()),
                  pa.array(packed, pa.binary()), pa.nulls(len(packed), pa.int64()), pa.nulls(len(packed), pa.list_(pa.int64()))],
@@ -157,12 +157,19 @@ def _pack_pieces(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(pack, "bucket long, n long, pieces binary, row long, spans array<long>")
 
 
+def _steps(numbers: np.ndarray) -> bytes:
+    """Differences between neighbours, all lowest bytes first, which compress well."""
+    return np.diff(numbers, prepend=numbers.dtype.type(0)).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
 def _unpack(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces, their text and the hash of each one's anchor."""
     data, pieces, at = zstandard.ZstdDecompressor().decompress(packed), np.zeros(n, PIECE), 0
     for name in PIECE.names:
-        pieces[name] = np.frombuffer(data, PIECE[name], n, at)
-        at += n * PIECE[name].itemsize
+        width = PIECE[name].itemsize
+        steps = np.frombuffer(data, np.uint8, n * width, at).reshape(width, n).T
+        pieces[name] = np.cumsum(np.ascontiguousarray(steps).view(PIECE[name]).ravel(), dtype=PIECE[name])
+        at += n * width
     body = np.frombuffer(data, np.uint8, offset=at)
     length = pieces["count"].astype(np.int64) + LENGTH - 1
     return pieces, body, mix(HashedText(body).hashes(np.cumsum(length) - length + pieces["anchor"], ANCHOR))
@@ -181,11 +188,16 @@ def _match_pieces(bucket: pa.Table) -> pa.Table:
     _, number, times = np.unique(anchors, return_inverse=True, return_counts=True)
     met = np.flatnonzero(times[number] > 1)
     text = HashedText(body[_ranges(first[met], length[met])])
-    pieces, length = pieces[met], length[met]
-    piece, offset = repeated_strings(text, pieces, np.cumsum(length) - length, anchors[met])
+    pieces, anchors, first = pieces[met], anchors[met], np.cumsum(length[met]) - length[met]
+    copies = settle_copies(text, pieces, first)
+    whole = pieces[copies]
+    pieces, anchors, first = pieces[~copies], anchors[~copies], first[~copies]
+    piece, offset = repeated_strings(text, pieces, first, anchors)
     new = (np.diff(piece, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1)
     begins = np.flatnonzero(new)
-    spans = _spans(pieces["row"][piece[begins]], pieces["at"][piece[begins]] + offset[begins], np.diff(np.append(begins, len(piece))))
+    spans = _spans(np.append(pieces["row"][piece[begins]], whole["row"]),
+                   np.append(pieces["at"][piece[begins]] + offset[begins], whole["at"]),
+                   np.append(np.diff(np.append(begins, len(piece))), whole["count"]))
     return pa.concat_tables([settled, pa.Table.from_batches([spans])])
 
 

@@ -7,18 +7,25 @@ takes few steps however long the common part is.
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 2**64)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
+@functools.lru_cache(maxsize=4)
+def _power_table(base: int, bits: int) -> np.ndarray:
+    out = np.full(1 << bits, base, np.uint64)
+    out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return _power_table(base, max(16, n.bit_length()))[:n]
+
+
 class HashedText:
     """Bytes with their running hash."""
 
@@ -32,14 +39,22 @@ class HashedText:
         """Hash of the stretch of ``length`` bytes at each place."""
         return (self.running[at + length] - self.running[at]) * self.shift[at]
 
+    def all_hashes(self, length: int) -> np.ndarray:
+        """Hash of every stretch of ``length`` bytes."""
+        return (self.running[length:] - self.running[:-length]) * self.shift[:len(self.running) - length]
+
     def common(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """How many of the next ``length`` bytes agree at ``a`` and ``b``."""
+        whole = self.hashes(a, length) == self.hashes(b, length)
+        a, b = a[~whole], b[~whole]
         agreed, step = np.zeros(len(a), np.int64), 1 << (length.bit_length() - 1)
-        while step:
+        while step and len(a):
             further = np.minimum(step, length - agreed)
             agreed += further * (self.hashes(a + agreed, further) == self.hashes(b + agreed, further))
             step >>= 1
-        return agreed
+        out = np.full(len(whole), length)
+        out[~whole] = agreed
+        return out
 
     def compare(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """Below, equal to or above 0 as the string at ``a`` sorts before, with or after that at ``b``."""
@@ -90,7 +105,7 @@ def equal_strings(text: HashedText, at: np.ndarray, group: np.ndarray, length: i
     """Sorted order of the strings, and the number of the distinct string at each place of it."""
     order = merge_sort(text, at, group, length)
     a, b, g = at[order[:-1]], at[order[1:]], group[order]
-    alike = (g[1:] == g[:-1]) & (text.common(a, b, length) == length)
+    alike = (g[1:] == g[:-1]) & (text.hashes(a, length) == text.hashes(b, length))
     if not text.same(a[alike], b[alike], length).all():
         # Different strings with one hash: sort by the bytes.
         strings = text.data[at[:, None] + np.arange(length)].view(f"V{length}").ravel()
