@@ -25,7 +25,7 @@ from ringledger.llm.suffix_order import HashedText, equal_strings
 
 LENGTH = 50
 ANCHOR = 12
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 8_000_000
 
 # A piece holds ``count`` strings, the first of them at byte ``at`` of its
@@ -144,7 +144,7 @@ def _pack_pieces(docs: DataFrame, buckets: int) -> DataFrame:
             order = np.flatnonzero(~settled)
             order = order[np.argsort(bucket[order], kind="stable")]
             numbers, begins = np.unique(bucket[order], return_index=True)
-            packed, compress = [], zstandard.ZstdCompressor(level=3).compress
+            packed, compress = [], zstandard.ZstdCompressor(level=5).compress
             for members in np.split(order, begins[1:]) if len(order) else []:
                 own = pieces[members]
                 body = text.data[_ranges(first[members], own["count"].astype(np.int64) + LENGTH - 1)]
@@ -201,11 +201,20 @@ def _match_pieces(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([settled, pa.Table.from_batches([spans])])
 
 
+def _shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text for its way to its spans."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = [compress((t or "").encode("utf-8", "replace")) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(texts, pa.binary())], ["row", "doc_id", "text"])
+
+
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the bytes of repeated strings out of each text."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for doc_id, text, spans in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
-            data = np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
+            data = np.frombuffer(decompress(text.as_py()), np.uint8)
             edges = np.zeros(len(data) + 1, np.int64)
             if spans.is_valid:
                 at, count = np.divmod(np.concatenate([s.values.to_numpy() for s in spans]), 64)
@@ -237,5 +246,6 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     found = (_pack_pieces(rows, buckets).groupBy("bucket").applyInArrow(_match_pieces, "row long, spans array<long>"))
     spans = staged(found, "repeated-strings").groupBy("row").agg(F.collect_list("spans").alias("spans"))
-    return (rows.join(spans, "row", "left").withColumn("doc_id", F.nullif("doc_id", last)).select("doc_id", "text", "spans")
+    texts = rows.mapInArrow(_shrink, "row long, doc_id long, text binary")
+    return (texts.join(spans, "row", "left").withColumn("doc_id", F.nullif("doc_id", last)).select("doc_id", "text", "spans")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
