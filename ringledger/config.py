@@ -1,44 +1,28 @@
 """Account configuration and rate cards.
 
 A rate card is an ordered list of rules, a fallback rate and a policy for
-contacts without an end time.  Rates are held as integer micro-dollars per
+contacts without an end time.  Rates are held as integer nano-dollars per
 minute so that every cost sum can be carried exactly as an integer and
 divided once at the end (see :mod:`ringledger.functions.money`).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+NANOS_PER_DOLLAR = 1_000_000_000
 
-MICROS_PER_DOLLAR = 1_000_000
 
+def to_nanos(rate_per_minute: float) -> int:
+    """Convert a per-minute dollar rate to integer nano-dollars.
 
-def to_micros(rate_per_minute: float) -> int:
-    """Convert a per-minute dollar rate to integer micro-dollars.
-
-    Raises when the rate has more than six decimal places, because the
+    Raises when the rate has more than nine decimal places, because the
     exact-sum arithmetic could not represent it.
     """
-    micros = round(rate_per_minute * MICROS_PER_DOLLAR)
-    if abs(micros - rate_per_minute * MICROS_PER_DOLLAR) > 1e-6:
-        raise ValueError(f"rate {rate_per_minute!r} has more than 6 decimal places")
-    return int(micros)
-
-
-@dataclass(frozen=True)
-class Account:
-    """One configured billing account."""
-
-    name: str
-    account_id: str
-    cost_per_minute: float
-    environment: str | None = None
-
-    @property
-    def rate_micros(self) -> int:
-        return to_micros(self.cost_per_minute)
+    nanos = round(rate_per_minute * NANOS_PER_DOLLAR)
+    if abs(nanos - rate_per_minute * NANOS_PER_DOLLAR) > 1e-4:
+        raise ValueError(f"rate {rate_per_minute!r} has more than 9 decimal places")
+    return int(nanos)
 
 
 @dataclass(frozen=True)
@@ -60,8 +44,8 @@ class RateRule:
             raise ValueError("a rule tests exactly one of instance_contains / account_equals")
 
     @property
-    def rate_micros(self) -> int:
-        return to_micros(self.rate_per_minute)
+    def rate_nanos(self) -> int:
+        return to_nanos(self.rate_per_minute)
 
 
 @dataclass(frozen=True)
@@ -82,8 +66,8 @@ class RateCard:
             raise ValueError("on_missing_end must be 'null' or 'zero'")
 
     @property
-    def fallback_micros(self) -> int:
-        return to_micros(self.fallback_rate)
+    def fallback_nanos(self) -> int:
+        return to_nanos(self.fallback_rate)
 
 
 @dataclass(frozen=True)
@@ -94,14 +78,6 @@ class AccountLabels:
     fallback: str = "Unknown"
 
 
-# Account IDs and rates of the default three-account deployment; the IDs are
-# placeholders made of one repeated digit.
-DEFAULT_ACCOUNTS: tuple[Account, ...] = (
-    Account("production", "111111111111", 0.025, "prod"),
-    Account("development", "222222222222", 0.020, "dev"),
-    Account("test", "333333333333", 0.015, "test"),
-)
-
 # Native export family: display labels and fixed per-minute rates by account,
 # 0.025 for any other account.
 NATIVE_LABELS = AccountLabels(
@@ -150,50 +126,3 @@ DEMO_RATES = RateCard(
 # what an unconfigured account gets.
 CONFIGURED_FALLBACK_RATE = 0.02
 CONFIGURED_FALLBACK_LABEL = "Unknown"
-
-
-@dataclass(frozen=True)
-class AccountConfig:
-    """A validated set of accounts, as read from configuration."""
-
-    accounts: tuple[Account, ...] = field(default=DEFAULT_ACCOUNTS)
-
-    def __post_init__(self):
-        ids = [a.account_id for a in self.accounts]
-        if len(ids) != len(set(ids)):
-            raise ValueError("an account ID is configured twice")
-        for a in self.accounts:
-            to_micros(a.cost_per_minute)
-
-    def labels(self, fallback: str = CONFIGURED_FALLBACK_LABEL) -> AccountLabels:
-        return AccountLabels(tuple((a.account_id, a.name) for a in self.accounts), fallback)
-
-    def rate_card(self, fallback_rate: float = CONFIGURED_FALLBACK_RATE,
-                  on_missing_end: str = "null") -> RateCard:
-        rules = tuple(
-            RateRule(f"account_{a.account_id}", a.cost_per_minute, account_equals=a.account_id)
-            for a in self.accounts
-        )
-        return RateCard(rules, fallback_rate, on_missing_end)
-
-
-# Above this many configured accounts the configuration is joined rather than
-# compiled into conditional expressions.
-MAX_INLINE_ACCOUNTS = 256
-
-
-def accounts_from_table(accounts_df: DataFrame, limit: int = MAX_INLINE_ACCOUNTS) -> AccountConfig | None:
-    """Read a small account table into an :class:`AccountConfig`.
-
-    At most ``limit + 1`` rows are fetched, so the driver never receives an
-    unbounded table; ``None`` means the table is larger than ``limit`` and
-    must be joined instead.
-    """
-    rows = (accounts_df.select("account_key", "account_id", "cost_per_minute", "environment")
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return AccountConfig(tuple(
-        Account(r["account_key"], r["account_id"], float(r["cost_per_minute"]), r["environment"])
-        for r in rows
-    ))

@@ -1,7 +1,7 @@
 """Exact money and minute arithmetic.
 
-A contact's cost is ``duration_ms * rate_micros`` micro-dollar-milliseconds
-("units"); dividing by ``6e10`` (60,000 ms per minute times 10^6 micros per
+A contact's cost is ``duration_ms * rate_nanos`` nano-dollar-milliseconds
+("units"); dividing by ``6e13`` (60,000 ms per minute times 10^9 nanos per
 dollar) gives dollars.  Aggregates sum the integer units exactly (see
 :func:`exact_sum`) and divide once, so totals do not depend on row order or
 partitioning, and no group can overflow.  Minutes are summed as integer milliseconds
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ringledger.functions.time import col
 
-UNITS_PER_DOLLAR = 6e10  # 60,000 ms per minute x 1,000,000 micro-dollars per dollar
+UNITS_PER_DOLLAR = 6e13  # 60,000 ms per minute x 1,000,000,000 nano-dollars per dollar
 MS_PER_MINUTE = 6e4
 
 _EXACT = "decimal(38,0)"
@@ -28,15 +28,15 @@ def minutes(ms: str | Column) -> Column:
     return col(ms) / F.lit(MS_PER_MINUTE)
 
 
-def cost(ms: str | Column, rate_micros: str | Column) -> Column:
-    """Per-contact cost in dollars: ``ms * rate / 6e10``; NULL if ms is NULL."""
-    return col(ms).cast("double") * col(rate_micros) / F.lit(UNITS_PER_DOLLAR)
+def cost(ms: str | Column, rate_nanos: str | Column) -> Column:
+    """Per-contact cost in dollars: ``ms * rate / 6e13``; NULL if ms is NULL."""
+    return col(ms).cast("double") * col(rate_nanos) / F.lit(UNITS_PER_DOLLAR)
 
 
-def cost_units(ms: str | Column, rate_micros: str | Column) -> Column:
+def cost_units(ms: str | Column, rate_nanos: str | Column) -> Column:
     """Exact per-contact cost in units (a 64-bit integer; an impossible
     overflow raises rather than wraps)."""
-    return col(ms).cast("long") * col(rate_micros).cast("long")
+    return col(ms).cast("long") * col(rate_nanos).cast("long")
 
 
 _PART_BITS = 21
@@ -61,20 +61,20 @@ def exact_sum(x: str | Column) -> Column:
             + low.cast(_EXACT)).cast(_EXACT)
 
 
-def sum_units(ms: str | Column, rate_micros: str | Column) -> Column:
+def sum_units(ms: str | Column, rate_nanos: str | Column) -> Column:
     """Exact sum of cost units in a group; NULL if every row is NULL."""
-    return exact_sum(cost_units(ms, rate_micros))
+    return exact_sum(cost_units(ms, rate_nanos))
 
 
-def sum_cost(ms: str | Column, rate_micros: str | Column) -> Column:
+def sum_cost(ms: str | Column, rate_nanos: str | Column) -> Column:
     """Total cost in dollars of a group, from the exact unit sum."""
-    return sum_units(ms, rate_micros).cast("double") / F.lit(UNITS_PER_DOLLAR)
+    return sum_units(ms, rate_nanos).cast("double") / F.lit(UNITS_PER_DOLLAR)
 
 
-def avg_cost(ms: str | Column, rate_micros: str | Column) -> Column:
+def avg_cost(ms: str | Column, rate_nanos: str | Column) -> Column:
     """Average cost of the group's priced rows; NULL if none is priced."""
-    return F.try_divide(sum_units(ms, rate_micros).cast("double"),
-                        F.count(cost_units(ms, rate_micros))) / F.lit(UNITS_PER_DOLLAR)
+    return F.try_divide(sum_units(ms, rate_nanos).cast("double"),
+                        F.count(cost_units(ms, rate_nanos))) / F.lit(UNITS_PER_DOLLAR)
 
 
 def sum_minutes(ms: str | Column) -> Column:

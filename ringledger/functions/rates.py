@@ -30,14 +30,14 @@ def _first_match(card: RateCard, instance: Column | None, account: Column, value
     return expr
 
 
-def rate_micros(card: RateCard, account: str | Column, instance: str | Column | None = None) -> Column:
-    """Per-minute rate in micro-dollars: the first matching rule, else the fallback.
+def rate_nanos(card: RateCard, account: str | Column, instance: str | Column | None = None) -> Column:
+    """Per-minute rate in nano-dollars: the first matching rule, else the fallback.
 
     NULL inputs match nothing, so they get the fallback rate.
     """
     inst = None if instance is None else col(instance)
-    expr = _first_match(card, inst, col(account), lambda r: F.lit(r.rate_micros))
-    fallback = F.lit(card.fallback_micros)
+    expr = _first_match(card, inst, col(account), lambda r: F.lit(r.rate_nanos))
+    fallback = F.lit(card.fallback_nanos)
     return fallback if expr is None else expr.otherwise(fallback)
 
 

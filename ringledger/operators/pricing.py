@@ -1,10 +1,7 @@
 """Attach configured account names and rates to contacts.
 
-A small account table (at most ``MAX_INLINE_ACCOUNTS`` rows, checked by
-fetching one row more than that) is compiled into literal ``CASE`` chains that
-run inside generated code.  A larger table is joined instead: by broadcast
-when its row count is proven below ``MAX_BROADCAST_ACCOUNTS``, otherwise by a
-shuffle join the optimizer plans.
+The account table is joined on the exact account ID, whatever its size.  Spark
+broadcasts it while it is small and shuffles both sides otherwise.
 """
 
 from __future__ import annotations
@@ -14,66 +11,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringledger.config import (CONFIGURED_FALLBACK_LABEL, CONFIGURED_FALLBACK_RATE, AccountConfig,
-                               accounts_from_table, to_micros)
-from ringledger.functions.rates import account_label, rate_micros, rate_per_minute
-
-MAX_BROADCAST_ACCOUNTS = 100_000
+from ringledger.config import CONFIGURED_FALLBACK_LABEL, CONFIGURED_FALLBACK_RATE, NANOS_PER_DOLLAR, to_nanos
 
 
 @dataclass(frozen=True)
 class AccountRates:
-    """Account names and rates, either inline or as a table to join."""
+    """The account table, and what an account without a row in it gets."""
 
-    config: AccountConfig | None
-    table: DataFrame | None = None
-    table_rows: int | None = None
+    table: DataFrame
     fallback_label: str = CONFIGURED_FALLBACK_LABEL
     fallback_rate: float = CONFIGURED_FALLBACK_RATE
 
-    @staticmethod
-    def from_config(config: AccountConfig, fallback_label: str = CONFIGURED_FALLBACK_LABEL,
-                    fallback_rate: float = CONFIGURED_FALLBACK_RATE) -> "AccountRates":
-        return AccountRates(config, None, None, fallback_label, fallback_rate)
-
-    @staticmethod
-    def from_table(accounts: DataFrame, fallback_label: str = CONFIGURED_FALLBACK_LABEL,
-                   fallback_rate: float = CONFIGURED_FALLBACK_RATE) -> "AccountRates":
-        """Read the account table; keep it inline when it is small."""
-        config = accounts_from_table(accounts)
-        if config is not None:
-            return AccountRates(config, None, None, fallback_label, fallback_rate)
-        repeated = accounts.groupBy("account_id").count().where(F.col("count") > 1).limit(1).count()
-        if repeated:
-            raise ValueError("an account ID is configured twice")
-        rows = accounts.limit(MAX_BROADCAST_ACCOUNTS + 1).count()
-        return AccountRates(None, accounts, rows, fallback_label, fallback_rate)
 
-    @property
-    def configured_ids(self) -> list[str] | None:
-        return None if self.config is None else [a.account_id for a in self.config.accounts]
+def _checked(accounts: DataFrame) -> DataFrame:
+    """One row per account ID; fails where an ID repeats or a rate has more than 9 decimal places."""
+    rate = F.col("_cfg_rate") * F.lit(float(NANOS_PER_DOLLAR))
+    problem = (F.when(F.col("_times") > 1, F.concat(F.lit("configured twice: account "), "_cfg_id"))
+               .when(F.abs(rate - F.round(rate)) > 1e-4, F.concat(F.lit("rate with over 9 decimal places: account "), "_cfg_id")))
+    return (accounts.groupBy(F.col("account_id").alias("_cfg_id"))
+            .agg(F.min("account_key").alias("_cfg_name"), F.min("cost_per_minute").alias("_cfg_rate"), F.count("*").alias("_times"))
+            .select("_cfg_id", "_cfg_name", "_cfg_rate",
+                    F.when(problem.isNotNull(), F.raise_error(problem).cast("long")).otherwise(F.round(rate).cast("long")).alias("_cfg_nanos")))
 
 
 def apply_account_rates(df: DataFrame, rates: AccountRates, account_col: str = "aws_account_id") -> DataFrame:
     """Add ``account_name``, ``cost_per_minute`` and the helper ``_rate``
-    (micro-dollars per minute), matching ``account_col`` exactly."""
-    if rates.config is not None:
-        card = rates.config.rate_card(rates.fallback_rate)
-        return df.select(
-            "*",
-            account_label(rates.config.labels(rates.fallback_label), account_col).alias("account_name"),
-            rate_per_minute(card, account_col).alias("cost_per_minute"),
-            rate_micros(card, account_col).alias("_rate"))
-    table = (rates.table
-             .select(F.col("account_id").alias("_cfg_id"), F.col("account_key").alias("_cfg_name"),
-                     F.col("cost_per_minute").alias("_cfg_rate")))
-    if rates.table_rows is not None and rates.table_rows <= MAX_BROADCAST_ACCOUNTS:
-        table = F.broadcast(table)
-    joined = df.join(table, df[account_col] == table["_cfg_id"], "left")
-    fallback_micros = to_micros(rates.fallback_rate)
-    return (joined
-            .withColumn("account_name", F.coalesce("_cfg_name", F.lit(rates.fallback_label)))
-            .withColumn("cost_per_minute", F.coalesce("_cfg_rate", F.lit(float(rates.fallback_rate))))
-            .withColumn("_rate", F.coalesce(F.round(F.col("_cfg_rate") * 1_000_000).cast("long"),
-                                            F.lit(fallback_micros).cast("long")))
-            .drop("_cfg_id", "_cfg_name", "_cfg_rate"))
+    (nano-dollars per minute), matching ``account_col`` exactly."""
+    table = _checked(rates.table)
+    return (df.join(table, df[account_col] == table["_cfg_id"], "left")
+            .select(*[df[c] for c in df.columns],
+                    F.coalesce("_cfg_name", F.lit(rates.fallback_label)).alias("account_name"),
+                    F.coalesce("_cfg_rate", F.lit(float(rates.fallback_rate))).alias("cost_per_minute"),
+                    F.coalesce("_cfg_nanos", F.lit(to_nanos(rates.fallback_rate)).cast("long")).alias("_rate")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.config import OPERATIONAL_RATES, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import rate_micros
+from ringledger.functions.rates import rate_nanos
 from ringledger.operators.chains import resolve_roots
 from ringledger.session import checkpoint_root
 
@@ -31,7 +31,7 @@ def transfer_chain_cost(current: DataFrame, card: RateCard = OPERATIONAL_RATES)
     priced = current.select(
         "contact_id", "initiation_timestamp",
         t.elapsed_millis("initiation_timestamp", "disconnect_timestamp").alias("_ms"),
-        rate_micros(card, "aws_account_id", "instance_id").alias("_rate"))
+        rate_nanos(card, "aws_account_id", "instance_id").alias("_rate"))
     members = priced.join(roots.where(~F.col("virtual")), priced.contact_id == roots.id)
     return (members.groupBy(F.col("root").alias("chain_root_id"))
             .agg(F.count(F.lit(1)).alias("contact_count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ringledger.config import DEMO_LABELS, DEMO_RATES, AccountLabels, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import account_label, rate_micros, rate_per_minute
+from ringledger.functions.rates import account_label, rate_nanos, rate_per_minute
 from ringledger.operators.pricing import AccountRates, apply_account_rates
 
 ANALYSIS_COLUMNS = [
@@ -61,7 +61,7 @@ def demo_cost_analysis(demo: DataFrame, as_of: str, days: int = 30,
     labelled = _recent(demo, as_of, days).select(
         "*", account_label(labels, "aws_account_id").alias("account_name"),
         rate_per_minute(card, "aws_account_id").alias("cost_per_minute"),
-        rate_micros(card, "aws_account_id").alias("_rate"))
+        rate_nanos(card, "aws_account_id").alias("_rate"))
     return _analysis(labelled, card.on_missing_end)
 
 

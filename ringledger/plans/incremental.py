@@ -5,7 +5,7 @@ daily cost summary is maintained from it: a batch adds the contribution of
 each contact version it makes current and subtracts the contribution of the
 version it supersedes, so only the (account, day) rows a batch touches change
 and the final table equals a full recomputation.  Sums are carried as exact
-integers (milliseconds and micro-dollar-milliseconds) so that subtracting a
+integers (milliseconds and nano-dollar-milliseconds) so that subtracting a
 superseded contribution is exact.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ringledger.config import OPERATIONAL_RATES, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import rate_micros
+from ringledger.functions.rates import rate_nanos
 from ringledger.operators.state_store import BucketedState
 from ringledger.session import checkpoint_root
 
@@ -27,7 +27,7 @@ SUMMARY_KEYS = ["aws_account_id", "call_date"]
 
 def _contribution(contacts: DataFrame, sign: int, card: RateCard) -> DataFrame:
     ms = t.elapsed_millis("initiation_timestamp", "disconnect_timestamp")
-    rate = rate_micros(card, "aws_account_id", "instance_id")
+    rate = rate_nanos(card, "aws_account_id", "instance_id")
     units = money.cost_units(ms, rate)
     return contacts.select(
         "aws_account_id", t.utc_date("initiation_timestamp").alias("call_date"),

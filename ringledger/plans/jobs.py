@@ -35,7 +35,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _rates(spark: SparkSession, data_dir: str) -> AccountRates:
-    return AccountRates.from_table(_read(spark, data_dir, "billing_accounts"))
+    return AccountRates(_read(spark, data_dir, "billing_accounts"))
 
 
 # ---- native export family ----------------------------------------------------
@@ -531,9 +531,8 @@ def operational_dashboard_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Stream the contact records into the live hourly operational grid,
     excluding (and separately recording) rows delivered over a day late."""
     out_dir = out_dir or new_work_dir(spark, "grid-stream")
-    table = hourly.run_operational_grid_stream(prepare(spark), table_path(data_dir, "contact_records"),
-                                               f"{out_dir}/table", f"{out_dir}/late", f"{out_dir}/checkpoint")
-    return table.read(spark)
+    return hourly.run_operational_grid_stream(prepare(spark), table_path(data_dir, "contact_records"),
+                                              f"{out_dir}/table", f"{out_dir}/late", f"{out_dir}/checkpoint")
 
 
 def queue_abandonment_report(spark: SparkSession, data_dir: str) -> DataFrame:

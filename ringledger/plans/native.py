@@ -6,7 +6,7 @@ Contacts without an end time are left out entirely.
 
 Every function maps a DataFrame to a DataFrame; the row-level views carry two
 helper columns, ``_ms`` (signed duration in milliseconds) and ``_rate``
-(micro-dollars per minute), that the aggregates use for exact sums.
+(nano-dollars per minute), that the aggregates use for exact sums.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ringledger.config import NATIVE_LABELS, NATIVE_RATES, AccountLabels, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import account_label, rate_micros, rate_per_minute
+from ringledger.functions.rates import account_label, rate_nanos, rate_per_minute
 
 
 def multi_account_contacts(native: DataFrame, labels: AccountLabels = NATIVE_LABELS) -> DataFrame:
@@ -44,7 +44,7 @@ def cost_per_call_analysis(contacts: DataFrame, card: RateCard = NATIVE_RATES) -
     """
     ms = t.elapsed_millis("initiation_timestamp", "disconnect_timestamp")
     return (contacts
-            .select("*", ms.alias("_ms"), rate_micros(card, "account_id").alias("_rate"))
+            .select("*", ms.alias("_ms"), rate_nanos(card, "account_id").alias("_rate"))
             .select(
                 "account_id", "account_name", "contact_id", "instance_arn",
                 "initiation_timestamp", "disconnect_timestamp",
@@ -170,8 +170,8 @@ def check_costs(priced: DataFrame) -> DataFrame:
     """
     units = money.sum_units("_ms", "_rate")
     priced_rows = F.count(money.cost_units("_ms", "_rate"))
-    avg_4dp = money.round_half_away(units, priced_rows * F.lit(6_000_000)).cast("double") / F.lit(1e4)
-    total_2dp = money.round_half_away(units, F.lit(600_000_000)).cast("double") / F.lit(1e2)
+    avg_4dp = money.round_half_away(units, priced_rows.cast("decimal(20,0)") * F.lit(6_000_000_000)).cast("double") / F.lit(1e4)
+    total_2dp = money.round_half_away(units, F.lit(600_000_000_000)).cast("double") / F.lit(1e2)
     return (priced.groupBy("account_name")
             .agg(F.count(F.lit(1)).alias("calls"),
                  avg_4dp.alias("avg_cost"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ringledger.config import OPERATIONAL_RATES, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import matched_rule, rate_micros, rate_per_minute
+from ringledger.functions.rates import matched_rule, rate_nanos, rate_per_minute
 from ringledger.schemas import OPERATIONAL_COLUMNS
 
 
@@ -29,7 +29,7 @@ def contact_record_operational(records: DataFrame, card: RateCard = OPERATIONAL_
     the exact duration and rate.
     """
     ms = t.elapsed_millis("initiation_timestamp", "disconnect_timestamp")
-    rate = rate_micros(card, "aws_account_id", "instance_id")
+    rate = rate_nanos(card, "aws_account_id", "instance_id")
     return (records
             .select(*OPERATIONAL_COLUMNS, ms.alias("_ms"), rate.alias("_rate"))
             .select(*OPERATIONAL_COLUMNS,

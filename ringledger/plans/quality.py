@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringledger.config import NATIVE_RATES, OPERATIONAL_RATES
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import rate_micros
+from ringledger.functions.rates import rate_nanos
 from ringledger.operators.pricing import AccountRates, apply_account_rates
 from ringledger.schemas import CONTACT_RECORDS_COLUMNS
 
@@ -20,8 +20,8 @@ def family_cost_reconciliation(records: DataFrame, rates: AccountRates) -> DataF
     priced = (apply_account_rates(
         records.select("aws_account_id", "instance_id", "initiation_timestamp", ms.alias("_ms")), rates)
         .select("aws_account_id", t.month_start("initiation_timestamp").alias("month_start"), "_ms",
-                rate_micros(NATIVE_RATES, "aws_account_id").alias("_native"),
-                rate_micros(OPERATIONAL_RATES, "aws_account_id", "instance_id").alias("_ops"),
+                rate_nanos(NATIVE_RATES, "aws_account_id").alias("_native"),
+                rate_nanos(OPERATIONAL_RATES, "aws_account_id", "instance_id").alias("_ops"),
                 F.col("_rate").alias("_configured")))
     costs = ["native_cost", "operational_cost", "configured_cost"]
     summary = (priced.groupBy("aws_account_id", "month_start")

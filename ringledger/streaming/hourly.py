@@ -1,11 +1,11 @@
 """Streaming hourly cost and the live operational grid over the contact feed.
 
-Both jobs read the contact record files as a stream, price each record as the
-operational reports do, and keep running aggregates in Spark's state store.
-Progress lives in a checkpoint folder, and each micro-batch's updated rows
-are recorded in a keyed result table under the batch's ID, so a job can be
-stopped and restarted any number of times without losing or double counting
-a row.
+Both jobs read the contact record files as a stream and price each record as
+the operational reports do.  Hourly costs keep running sums in Spark's state
+store and record each micro-batch's updated rows in a keyed result table.  The
+grid counts distinct contacts, so its stream stores the priced records and the
+grid is summed from them.  Progress lives in a checkpoint folder: a job can stop
+and restart any number of times without losing or double counting a row.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ringledger.config import OPERATIONAL_RATES, RateCard
 from ringledger.functions import money
 from ringledger.functions import time as t
-from ringledger.functions.rates import rate_micros
+from ringledger.functions.rates import rate_nanos
 from ringledger.schemas import CONTACT_RECORDS
 from ringledger.streaming.sink import KeyedResultTable
 
@@ -29,12 +29,11 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 GRID_KEYS = ["window_start", "aws_account_id", "channel", "queue_name", "agent_username"]
-GRID_SCHEMA = T.StructType([
+ON_TIME_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("aws_account_id", T.StringType()),
     T.StructField("channel", T.StringType()), T.StructField("queue_name", T.StringType()),
-    T.StructField("agent_username", T.StringType()), T.StructField("contact_count", T.LongType()),
-    T.StructField("avg_duration", T.DoubleType()), T.StructField("total_cost", T.DoubleType()),
-    T.StructField("customer_hangups", T.LongType()),
+    T.StructField("agent_username", T.StringType()), T.StructField("contact_id", T.StringType()),
+    T.StructField("_ms", T.LongType()), T.StructField("_units", T.LongType()), T.StructField("_hangup", T.BooleanType()),
 ])
 
 
@@ -59,7 +58,7 @@ def _priced(stream: DataFrame, card: RateCard) -> DataFrame:
     ms = t.elapsed_millis("initiation_timestamp", "disconnect_timestamp")
     return (stream.where(F.col("initiation_timestamp").isNotNull())
             .select("*", t.hour_start("initiation_timestamp").alias("window_start"),
-                    ms.alias("_ms"), rate_micros(card, "aws_account_id", "instance_id").alias("_rate")))
+                    ms.alias("_ms"), rate_nanos(card, "aws_account_id", "instance_id").alias("_rate")))
 
 
 def hourly_cost_aggregate(stream: DataFrame, card: RateCard = OPERATIONAL_RATES) -> DataFrame:
@@ -99,31 +98,19 @@ def late_condition(late_after_hours: int = 24) -> F.Column:
     return F.col("last_update_timestamp") > deadline
 
 
-def operational_grid_aggregate(stream: DataFrame, card: RateCard = OPERATIONAL_RATES,
-                               late_after_hours: int = 24) -> DataFrame:
-    """Running hourly grid per account, channel, queue and agent over records
-    that are not late.
+def on_time_rows(stream: DataFrame, card: RateCard = OPERATIONAL_RATES, late_after_hours: int = 24) -> DataFrame:
+    """The priced records that are not late, with only what the grid needs."""
+    return (_priced(stream, card).where(~F.coalesce(late_condition(late_after_hours), F.lit(False)))
+            .select(*GRID_KEYS, "contact_id", "_ms", money.cost_units("_ms", "_rate").alias("_units"),
+                    (F.col("disconnect_reason").eqNullSafe("CUSTOMER_DISCONNECT")).alias("_hangup")))
 
-    A streaming aggregate cannot count distinct values directly, so each
-    group keeps the set of its contact IDs; a group is one agent's queue in one
-    hour, which holds few contacts.  The watermark on the window start lets
-    Spark drop the state of windows that can no longer receive on-time rows:
-    when records arrive in delivery order, a window older than the newest
-    window minus the late limit cannot get a row that is not late.
-    """
-    units = money.cost_units("_ms", "_rate")
-    on_time = (_priced(stream, card).where(~F.coalesce(late_condition(late_after_hours), F.lit(False)))
-               .withWatermark("window_start", f"{late_after_hours + 1} hours"))
+
+def operational_grid(on_time: DataFrame) -> DataFrame:
+    """Hourly grid per account, channel, queue and agent over :func:`on_time_rows`."""
     return (on_time.groupBy(*GRID_KEYS)
-            .agg(F.size(F.collect_set("contact_id")).cast("long").alias("contact_count"),
-                 money.exact_sum("_ms").alias("_ms_sum"), F.count("_ms").alias("_ms_n"),
-                 money.exact_sum(units).alias("_units"),
-                 F.count_if(F.col("disconnect_reason") == "CUSTOMER_DISCONNECT").alias("customer_hangups"))
-            .select(*GRID_KEYS, "contact_count",
-                    (F.try_divide(F.col("_ms_sum").cast("double"), F.col("_ms_n"))
-                     / F.lit(money.MS_PER_MINUTE)).alias("avg_duration"),
-                    (F.col("_units").cast("double") / F.lit(money.UNITS_PER_DOLLAR)).alias("total_cost"),
-                    "customer_hangups"))
+            .agg(F.count_distinct("contact_id").alias("contact_count"), money.avg_minutes("_ms").alias("avg_duration"),
+                 (money.exact_sum("_units").cast("double") / F.lit(money.UNITS_PER_DOLLAR)).alias("total_cost"),
+                 F.count_if("_hangup").alias("customer_hangups")))
 
 
 def late_rows(stream: DataFrame, card: RateCard = OPERATIONAL_RATES, late_after_hours: int = 24) -> DataFrame:
@@ -134,25 +121,20 @@ def late_rows(stream: DataFrame, card: RateCard = OPERATIONAL_RATES, late_after_
 
 def run_operational_grid_stream(spark: SparkSession, source: str, sink_root: str, late_root: str,
                                 checkpoint_root: str, late_after_hours: int = 24,
-                                max_files_per_trigger: int | None = None) -> KeyedResultTable:
-    """Process every available file: update the grid table and append the
-    excluded late rows to a side-output Parquet folder (an exactly-once file
-    sink), then stop."""
-    table = KeyedResultTable(sink_root, GRID_KEYS, GRID_SCHEMA)
-    grid = (operational_grid_aggregate(read_contact_stream(spark, source, max_files_per_trigger),
-                                       late_after_hours=late_after_hours)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint_root}/grid")
-            .foreachBatch(lambda df, batch_id: table.merge_batch(df, batch_id))
-            .trigger(availableNow=True).start())
-    late = (late_rows(read_contact_stream(spark, source, max_files_per_trigger), late_after_hours=late_after_hours)
-            .writeStream.outputMode("append").format("parquet")
-            .option("checkpointLocation", f"{checkpoint_root}/late")
-            .option("path", late_root)
-            .trigger(availableNow=True).start())
-    grid.awaitTermination()
-    late.awaitTermination()
-    return table
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every available file, stop, and return the grid over all records so far.
+
+    On-time and late records go to a Parquet folder each, exactly once.  No
+    state or watermark decides what counts, so records may arrive in any order.
+    """
+    outputs = [(on_time_rows, sink_root, "grid"), (late_rows, late_root, "late")]
+    running = [(rows(read_contact_stream(spark, source, max_files_per_trigger), late_after_hours=late_after_hours)
+                .writeStream.outputMode("append").format("parquet")
+                .option("checkpointLocation", f"{checkpoint_root}/{name}").option("path", path)
+                .trigger(availableNow=True).start()) for rows, path, name in outputs]
+    for query in running:
+        query.awaitTermination()
+    return operational_grid(spark.read.schema(ON_TIME_SCHEMA).parquet(sink_root))
 
 
 def late_row_counts(spark: SparkSession, late_root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """An exactly-once keyed result table for streaming aggregates.
 
 Each micro-batch's updated rows are appended as their own Parquet folder
-named after the batch ID; a batch counts once its ``_SUCCESS`` marker
+under the batch ID; a batch counts once its ``_SUCCESS`` marker
 exists.  A batch replayed after a failure is skipped when it was already
 committed, and otherwise written to a new attempt folder (an unfinished
 attempt is never read), so restarts never count a batch twice and nothing is
@@ -32,13 +32,18 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
-    batches = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                batches.append((int(name[len(_PREFIX):].split(".")[0]), status.getPath().toString()))
-    return sorted(batches)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    ids = sorted(int(name[len(_PREFIX):]) for name in names if name.startswith(_PREFIX))
+    return [(i, folder) for i in ids if (folder := committed_attempt(spark, root, i))]
+
+
+def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder of the attempt that completed a batch, if one did."""
+    fs, p, jvm = _fs(spark, f"{root}/{_PREFIX}{batch_id}")
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return status.getPath().toString()
+    return None
 
 
 class KeyedResultTable:
@@ -49,7 +54,7 @@ class KeyedResultTable:
         self.root, self.keys, self.schema = root.rstrip("/"), list(keys), schema
 
     def _attempt_path(self, batch_id: int) -> str:
-        return f"{self.root}/{_PREFIX}{batch_id}.{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{_PREFIX}{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows: per key, the row written by the latest batch."""
@@ -65,7 +70,7 @@ class KeyedResultTable:
 
     def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Record one micro-batch of updated rows (one row per key)."""
-        if any(b == batch_id for b, _ in committed_batches(updates.sparkSession, self.root)):
+        if committed_attempt(updates.sparkSession, self.root, batch_id):
             return
         (updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
          .write.mode("errorifexists").parquet(self._attempt_path(batch_id)))

@@ -1,15 +1,14 @@
-"""Configuration checks: rates, rules and account tables."""
+"""Configuration checks: rates, rules and policies."""
 
 import pytest
 
-from ringledger.config import (DEFAULT_ACCOUNTS, OPERATIONAL_RATES, Account, AccountConfig, RateCard, RateRule,
-                               to_micros)
+from ringledger.config import OPERATIONAL_RATES, RateCard, RateRule, to_nanos
 
 
-def test_rates_become_exact_micro_dollars():
-    assert [to_micros(r) for r in (0.025, 0.02, 0.015, 0.022, 0.018)] == [25000, 20000, 15000, 22000, 18000]
+def test_rates_become_exact_nano_dollars():
+    assert [to_nanos(r) for r in (0.025, 0.02, 0.015, 0.022, 0.018)] == [25_000_000, 20_000_000, 15_000_000, 22_000_000, 18_000_000]
     with pytest.raises(ValueError):
-        to_micros(0.0000001)
+        to_nanos(0.0000000001)
 
 
 def test_rule_tests_exactly_one_thing():
@@ -22,10 +21,3 @@ def test_rule_tests_exactly_one_thing():
 def test_missing_end_policy_is_checked():
     with pytest.raises(ValueError):
         RateCard(OPERATIONAL_RATES.rules, 0.018, on_missing_end="drop")
-
-
-def test_account_ids_must_be_unique():
-    with pytest.raises(ValueError):
-        AccountConfig(DEFAULT_ACCOUNTS + (Account("again", "111111111111", 0.01),))
-    card = AccountConfig().rate_card()
-    assert [r.rate_micros for r in card.rules] == [25000, 20000, 15000] and card.fallback_micros == 20000

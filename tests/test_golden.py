@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators.pricing import AccountRates
 from ringledger.plans import configured, dashboard, native, operational
+from ringledger.schemas import BILLING_ACCOUNTS
 from tests.fixtures import (A1, AS_OF, golden_demo, golden_native, golden_records, golden_sentiment,
                             default_accounts)
 
@@ -72,7 +73,7 @@ def test_instance_summary_and_unweighted_rollup(spark):
 
 
 def test_configured_family_zero_cost_for_unfinished(spark):
-    rates = AccountRates.from_table(default_accounts(spark))
+    rates = AccountRates(default_accounts(spark))
     analysis = configured.multi_account_cost_analysis(golden_records(spark), rates, AS_OF, 30)
     costs = sorted(r["total_cost"] for r in analysis.collect())
     assert costs == [approx(x) for x in sorted([0.05, 0.1, 0.0, 0.025, 0.2, 0.02, -0.02])]
@@ -97,25 +98,23 @@ def test_demo_family_null_cost_for_unfinished(spark):
 
 
 def test_dashboard_dataset_prices_every_row(spark):
-    rates = AccountRates.from_table(default_accounts(spark))
+    rates = AccountRates(default_accounts(spark))
     dataset = dashboard.cost_dataset(golden_records(spark), rates)
     costs = sorted((r["total_cost"] is None, r["total_cost"] or 0) for r in dataset.collect())
     expected = sorted((x is None, x or 0) for x in [0.05, 0.1, None, 0.025, 0.2, 0.015, 0.02, -0.02])
     assert [(a, approx(b)) for a, b in expected] == costs
 
 
-def test_large_account_table_is_joined_not_inlined(spark):
-    # A made-up configuration larger than the inline limit, including the
-    # three default accounts.
-    from ringledger.config import MAX_INLINE_ACCOUNTS
-    from ringledger.schemas import BILLING_ACCOUNTS
-    extra = [(f"acct{i}", f"9{i:011d}", 0.01, "x") for i in range(MAX_INLINE_ACCOUNTS + 5)]
-    accounts = spark.createDataFrame(extra + [tuple(r) for r in default_accounts(spark).collect()],
-                                     BILLING_ACCOUNTS)
-    rates = AccountRates.from_table(accounts)
-    assert rates.config is None
-    joined = dashboard.cost_dataset(golden_records(spark), rates)
-    inline = dashboard.cost_dataset(golden_records(spark), AccountRates.from_table(default_accounts(spark)))
-    key = ["contact_id", "initiation_timestamp"]
-    assert (sorted(tuple(r) for r in joined.orderBy(*key).collect())
-            == sorted(tuple(r) for r in inline.orderBy(*key).collect()))
+@pytest.mark.parametrize("n_accounts", [3, 300, 100_001])
+def test_account_rates_do_not_depend_on_the_size_of_their_table(spark, n_accounts):
+    # Made-up accounts beside the one that a contact belongs to.
+    accounts = (spark.range(n_accounts - 1)
+                .select(F.concat(F.lit("key"), "id").alias("account_key"), F.format_string("9%011d", "id").alias("account_id"),
+                        F.lit(0.01).alias("cost_per_minute"), F.lit("x").alias("environment"))
+                .union(spark.createDataFrame([("fine", A1, 0.0123456, "x")], BILLING_ACCOUNTS)))
+    priced = dashboard.cost_dataset(golden_records(spark), AccountRates(accounts)).where(F.col("account_name") == "fine")
+    got = sorted((r["call_duration_minutes"] or 0, r["total_cost"] or 0, r["cost_per_minute"]) for r in priced.collect())
+    assert got == [(0, 0, 0.0123456), (1, approx(0.0123456), 0.0123456), (2, approx(0.0246912), 0.0123456),
+                   (4, approx(0.0493824), 0.0123456)]
+    with pytest.raises(Exception, match="configured twice"):
+        dashboard.cost_dataset(golden_records(spark), AccountRates(accounts.union(accounts))).collect()

@@ -135,14 +135,26 @@ def test_stream_grid_excludes_late_rows(spark, tmp_path):
     ])
     src = str(tmp_path / "src")
     recs.write.parquet(src)
-    table = hourly.run_operational_grid_stream(spark, src, str(tmp_path / "grid"), str(tmp_path / "late"),
-                                               str(tmp_path / "cp"))
-    grid = table.read(spark).collect()
+    grid = hourly.run_operational_grid_stream(spark, src, str(tmp_path / "grid"), str(tmp_path / "late"),
+                                              str(tmp_path / "cp")).collect()
     assert len(grid) == 1 and grid[0]["contact_count"] == 1
     late = hourly.late_row_counts(spark, str(tmp_path / "late")).collect()
     assert [r["late_rows"] for r in late] == [1]
 
 
+def test_stream_grid_keeps_on_time_rows_in_any_order(spark, tmp_path):
+    # Made-up contacts of three days, delivered newest first, one file for each batch.
+    source = tmp_path / "incoming"
+    source.mkdir()
+    for i, day in enumerate((20, 10, 1)):
+        start = dt.datetime(2024, 3, day, 9, 30)
+        part = records_df(spark, [record(f"c{day}", A1, "cc", start, 60, "VOICE", "Q", "a1"), record("again", A1, "cc", start, 120, "VOICE", "Q", "a1")])
+        _deliver(part, str(tmp_path / f"s{i}"), str(source), f"f{i}")
+        grid = hourly.run_operational_grid_stream(spark, str(source), str(tmp_path / "grid"), str(tmp_path / "late"), str(tmp_path / "cp"))
+    assert sorted((r["window_start"].day, r["contact_count"], r["avg_duration"]) for r in grid.collect()) == [(1, 2, 1.5), (10, 2, 1.5), (20, 2, 1.5)]
+    assert hourly.late_row_counts(spark, str(tmp_path / "late")).count() == 0
+
+
 def test_bucketed_state_merge_is_idempotent_and_keeps_state_in_place(spark, sf0001, tmp_path):
     from ringledger.operators.state_store import BucketedState
 
