@@ -6,18 +6,22 @@ the stored rows: only the batch is hash-partitioned into the same buckets.
 The merged rows come out of the join already partitioned by bucket, so the
 new version is written one file per bucket with no further shuffle.  Every
 version is a new external table under the store's folder; the previous one
-is left in place, so a failed merge never damages the last good version.
+is left in place, so a failed merge never damages the last good version.  A
+later run, also in a new session, goes on from the last complete version.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringledger.operators.versions import latest_versions
+from ringledger.sources.tables import complete_folders
 
 
 class BucketedState:
@@ -29,24 +33,33 @@ class BucketedState:
         self.key, self.version = key, version
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self._prefix = "state_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self._n = -1
-        self._write(spark.createDataFrame([], schema))
+        self._replaced: list[str] = []
+        self._n, self.table = -1, ""  # number and table of the current version
+        stored = [m for m in map(re.compile(rf"{self._prefix}_v(\d+)_b(\d+)_\w+").fullmatch, complete_folders(spark, self.root)) if m]
+        if stored:
+            self._open(max(stored, key=lambda m: int(m[1])))
+        else:
+            self._write(spark.createDataFrame([], schema))
 
-    @property
-    def table(self) -> str:
-        """Name of the current version's table."""
-        return f"{self._prefix}_v{self._n}"
+    def _open(self, stored: re.Match) -> None:
+        """Register a stored version, which keeps the number of buckets it was written with."""
+        self.table, self._n, self.buckets = stored[0], int(stored[1]), int(stored[2])
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        location = f"{self.root}/{self.table}".replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet "
+                       f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{location}'")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
     def _write(self, df: DataFrame) -> None:
-        name = f"{self._prefix}_v{self._n + 1}"
+        name = f"{self._prefix}_v{self._n + 1}_b{self.buckets}_{uuid.uuid4().hex[:8]}"
         (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
          .bucketBy(self.buckets, self.key).sortBy(self.key)
          .option("path", f"{self.root}/{name}")
          .saveAsTable(name))
-        self._n += 1
+        self._replaced += [self.table] if self.table else []
+        self._n, self.table = self._n + 1, name
 
     def merge(self, deliveries: DataFrame) -> DataFrame:
         """Merge deliveries into a new version and return the changes.
@@ -71,5 +84,5 @@ class BucketedState:
     def release_old_versions(self) -> None:
         """Drop the catalog entries of superseded versions.  The tables are
         external, so their files stay where they were written."""
-        for n in range(self._n):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._prefix}_v{n}")
+        for name in self._replaced:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")

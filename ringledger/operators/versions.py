@@ -63,11 +63,12 @@ def split_by_version(df: DataFrame, boundaries: list, version: str = "last_updat
     [previous, next)).  A NULL version orders first, so it joins the first
     batch."""
     batches, lower = [], None
-    us = F.unix_micros(F.col(version))
+    at = F.col(version)  # compared as it is stored, so that the scan can skip files
     for upper in list(boundaries) + [None]:
-        cond = us.isNull() if lower is None else (us >= F.lit(lower))
+        cond = at.isNull() if lower is None else (at >= F.timestamp_micros(F.lit(lower)))
         if upper is not None:
-            cond = cond | (us < F.lit(upper)) if lower is None else cond & (us < F.lit(upper))
+            before = at < F.timestamp_micros(F.lit(upper))
+            cond = cond | before if lower is None else cond & before
         elif lower is None:
             cond = F.lit(True)
         batches.append(df.where(cond))

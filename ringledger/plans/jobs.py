@@ -485,7 +485,7 @@ def daily_cost_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or new_work_dir(spark, "daily-cost-state")
     records = _read(spark, data_dir, "contact_records").select(*incremental.PRICING_COLUMNS)
     store = BucketedState(spark, out_dir, records.schema)
-    summary = incremental.empty_summary(spark, records.schema)
+    summary = incremental.summary_from_current(store.read())
     for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
         summary = incremental.merge_daily_costs(store, summary, batch)
     store.release_old_versions()

@@ -10,7 +10,6 @@ from ringledger.functions import money
 from ringledger.functions import time as t
 from ringledger.functions.rates import rate_nanos
 from ringledger.operators.pricing import AccountRates, apply_account_rates
-from ringledger.schemas import CONTACT_RECORDS_COLUMNS
 
 
 def family_cost_reconciliation(records: DataFrame, rates: AccountRates) -> DataFrame:
@@ -37,25 +36,19 @@ def duplicate_contact_report(records: DataFrame) -> DataFrame:
     """Contacts delivered more than once: rows, versions, exact copies, first
     and last delivery, and whether the latest version is complete.
 
-    Whole rows are counted first (exact copies collapse map-side), and only
-    the few columns the summary needs go on to the per-contact aggregation,
-    which also combines map-side, so even a contact delivered millions of
-    times never lands in one task whole.
+    Rows equal in contact and delivery time are copies of each other.  They are
+    counted first, which combines map-side, so even a contact delivered millions
+    of times never lands in one task whole.
     """
-    distinct_rows = (records.groupBy(*CONTACT_RECORDS_COLUMNS)
-                     .agg(F.count(F.lit(1)).alias("_copies"))
-                     .select("contact_id", "last_update_timestamp", "disconnect_timestamp", "_copies"))
-    latest = F.max_by(F.col("disconnect_timestamp").isNotNull(), F.col("last_update_timestamp"))
-    return (distinct_rows.groupBy("contact_id")
-            .agg(F.sum("_copies").alias("row_count"),
-                 F.count_distinct("last_update_timestamp").alias("versions"),
-                 F.count(F.lit(1)).alias("_distinct_rows"),
+    versions = (records.groupBy("contact_id", "last_update_timestamp")
+                .agg(F.count(F.lit(1)).alias("_copies"), F.max(F.col("disconnect_timestamp").isNotNull()).alias("_complete")))
+    return (versions.groupBy("contact_id")
+            .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("versions"),
                  F.min("last_update_timestamp").alias("first_update"),
                  F.max("last_update_timestamp").alias("last_update"),
-                 latest.alias("latest_is_complete"))
+                 F.max_by("_complete", "last_update_timestamp").alias("latest_is_complete"))
             .where(F.col("row_count") > 1)
-            .select("contact_id", "row_count", "versions",
-                    (F.col("row_count") - F.col("_distinct_rows")).alias("exact_copies"),
+            .select("contact_id", "row_count", "versions", (F.col("row_count") - F.col("versions")).alias("exact_copies"),
                     "first_update", "last_update", "latest_is_complete"))
 
 

@@ -34,3 +34,12 @@ def read_catalog_table(spark: SparkSession, name: str, database: str | None = No
 def public(df: DataFrame) -> DataFrame:
     """Drop the exact-arithmetic helper columns (names starting with ``_``)."""
     return df.select([c for c in df.columns if not c.startswith("_")])
+
+
+def complete_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` whose write was completed."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in (fs.listStatus(path) if fs.exists(path) else [])
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]

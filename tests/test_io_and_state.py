@@ -88,6 +88,15 @@ def test_daily_cost_merge_equals_recomputation(spark, sf001):
     assert rows(merged) == rows(full)
 
 
+def test_merges_go_on_from_stored_state(spark, sf0001, tmp_path):
+    for job in (jobs.contact_current_state, jobs.daily_cost_merge):
+        out = str(tmp_path / job.__name__)
+        first = rows(job(spark, sf0001, out))
+        for table in spark.catalog.listTables(pattern="state_*"):  # as a new session finds it
+            spark.sql(f"DROP TABLE {table.name}")
+        assert first and rows(job(spark, sf0001, out)) == first
+
+
 def test_current_state_independent_of_batching(spark, sf0001):
     a = jobs.contact_current_state(spark, sf0001, batches=1)
     b = jobs.contact_current_state(spark, sf0001, batches=5)
