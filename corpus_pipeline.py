@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringledger.llm.decontamination import drop_leaks
 from ringledger.llm.fuzzy_lines import drop_repeated_lines
 from ringledger.llm.jobs import corpus_table, tokenizer_path
-from ringledger.llm.near_duplicates import mark_near_duplicates
+from ringledger.llm.near_duplicates import keep_one_of_each
 from ringledger.llm.packing import pack
 from ringledger.llm.quality_votes import keep_good
 from ringledger.llm.staging import staged
@@ -29,7 +29,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return mark_near_duplicates(docs).where("kept").select(docs.columns)
+    return keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.components import connected_components
 from ringledger.llm.count_filter import mix
-from ringledger.llm.staging import staged
+from ringledger.llm.staging import row_key, staged
 from ringledger.llm.words import WordReader, chunks
 
 RETAINED = 32
@@ -164,8 +164,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_c
 
     Texts are linked when their sets of ``words``-word shingles are at least
     ``alike`` per cent the same, and groups are what links connect.  Returns
-    ``key`` (see ``text_key``), ``n_shingles`` and ``component_id``, the
-    smallest ID in the group.  Texts without words are not listed.
+    ``key`` (see ``text_key``), ``n_shingles``, ``root``, a key that stands for
+    the group, and ``component_id``, the smallest ID in the group.  Texts
+    without words are not listed.
     """
     rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
     sketches = staged(shingle_sets(rows, words, RETAINED).where("n > 0").groupBy("key").agg(
@@ -186,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_c
     placed = (sketches.select("key", "id", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "root").select("key", F.col("n").alias("n_shingles"), "component_id")
+    return placed.join(least, "root").select("key", F.col("n").alias("n_shingles"), "root", "component_id")
 
 
 def mark_near_duplicates(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str = "doc_id",
@@ -204,3 +205,19 @@ def mark_near_duplicates(docs: DataFrame, words: int = 5, alike: int = 80, id_co
     component = F.when(F.col("_n").isNull(), F.col(id_col)).otherwise(F.col("_component"))
     return marked.withColumns({"n_shingles": F.coalesce("_n", F.lit(0)), "component_id": component}).withColumn(
         "kept", F.col(id_col).eqNullSafe(F.col("component_id"))).drop("_key", "_n", "_component")
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each group of near copies, with the group's smallest ID.
+
+    Of several such rows, also where all IDs are NULL, the one with the smallest
+    text key stays.  NULL, empty and wordless texts have no near copies; of those,
+    rows that repeat both ID and text count as one.
+    """
+    groups = near_duplicate_groups(docs, words, alike, id_col, text_col).select(
+        F.col("key").alias("_key"), F.col("root").alias("_root"), F.col("component_id").alias("_component"))
+    first = F.col("_root").isNull() | F.col(id_col).eqNullSafe(F.col("_component"))
+    return (docs.withColumn("_key", text_key(F.col(text_col))).join(groups, "_key", "left").where(first)
+            .groupBy(F.coalesce("_root", row_key(id_col, text_col)).alias("_group"))
+            .agg(F.min_by(F.struct(*docs.columns), "_key").alias("_row")).select("_row.*"))

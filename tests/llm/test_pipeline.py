@@ -18,6 +18,17 @@ def test_every_stage_takes_effect(spark, data_root):
     assert packed.select("doc_id").distinct().count() == left[4]
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    """Made-up texts: repeated rows, NULL IDs, and one ID on two different texts."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    rows = [(1, a), (1, a), (1, a + " end"), (2, a), (None, b), (None, b), (None, b + " end"), (1, c), (None, c), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((str(r["doc_id"]), (r["text"] or "-")[0]) for r in got.collect()) == [
+        ("1", "a"), ("1", "c"), ("5", "-"), ("6", "-"), ("None", "b")]
+
+
 def test_an_empty_table_gives_no_sequences(spark, data_root, tmp_path):
     for name in ("documents", "benchmark"):
         table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
