@@ -2,7 +2,8 @@
 
 Character shingles give each line a MinHash signature.  Lines that agree in a
 band of it are candidates, their full shingle sets decide, and connected lines
-form one group, of which the first line stays.
+form one group, of which the first line stays.  Inverted lists of rare shingles
+bring together the candidates of a band that resemble each other alone.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.components import connected_components
+from ringledger.llm.count_filter import mix
+from ringledger.llm.near_duplicates import RETAINED, inverted_lists, pairs_between, similar, split_lists
 from ringledger.llm.staging import row_key, staged
 
 SHINGLE = 8
@@ -93,11 +96,37 @@ def _alike(pairs: DataFrame, lines: DataFrame, alike: int) -> DataFrame:
     return pairs.join(left, "id_a").join(right, "id_b").mapInArrow(compare, "a binary, b binary")
 
 
+def _shingle_sets(lines: DataFrame) -> DataFrame:
+    """Rows ``key``, ``n`` and ``shingles``: each line's whole set and its size."""
+
+    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
+                sets = [np.sort(mix(_shingle_set(line)).view(np.int64)) for line in part.column("line").to_pylist()]
+                sizes = [len(s) for s in sets]
+                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(sets)))], ["key", "n", "shingles"])
+
+    return lines.select("key", "line").mapInArrow(collect, "key binary, n long, shingles array<long>")
+
+
+def _unsettled(pairs: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines that met the same pivot when not all of them are connected with it."""
+    placed = texts.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
+        "id", F.coalesce("root", "key").alias("root"))
+    left, right = (placed.select(F.col("id").alias(f"id_{c}"), F.col("root").alias(f"root_{c}")) for c in "ab")
+    split = (pairs.join(left, "id_a").join(right, "id_b").groupBy("id_b")
+             .agg(F.count("*").alias("n"), F.count_if(F.col("root_a") != F.col("root_b")).alias("apart")).where("n > 1 and apart > 0"))
+    return texts.join(pairs.join(split, "id_b", "left_semi").select(F.col("id_a").alias("id")).distinct(), "id", "left_semi")
+
+
 def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     """Connect different lines that are nearly the same: ``node`` and ``root``.
 
-    ``lines`` has ``key`` and ``line``.  Within a band, every line is compared
-    with one other, the smallest number there, so no group is compared in full.
+    ``lines`` has ``key`` and ``line``.  Within a band, every line is first
+    compared with one other, the smallest number there, which connects most.
+    Lines of a band that stay apart are then looked up by their rarest shingles,
+    of which any two similar lines share one.
     """
     # Bands carry a short number for each line; the lines' texts tell apart any that share one.
     number = F.xxhash64("key")
@@ -108,7 +137,12 @@ def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
     texts = staged(lines.withColumn("id", number).join(wanted, "id", "left_semi").groupBy("id", "key")
                    .agg(F.first("line").alias("line")), "line-texts")
-    return connected_components(_alike(pairs, texts, alike))
+    links = staged(_alike(pairs, texts, alike), "line-links")
+    roots = connected_components(links)
+    sets = staged(_shingle_sets(_unsettled(pairs, texts, roots)), "line-shingles")
+    sketches = sets.withColumn("shingles", F.slice("shingles", 1, RETAINED))
+    split = split_lists(staged(inverted_lists(sets, alike / 100), "inverted-lists"), roots, sketches)
+    return connected_components(links.union(similar(pairs_between(split, alike), sketches, sets, alike)))
 
 
 def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -104,7 +104,7 @@ def _pairs_with_pivots(lists: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
 
 
-def _split_lists(lists: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+def split_lists(lists: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
     """The lists whose texts are not all connected yet, with each text's
     component (``root``) and the list's largest one (``main``)."""
     placed = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -125,7 +125,7 @@ def _pairs_with_several(split: DataFrame) -> DataFrame:
             .where("root != other").select("a", "b").distinct())
 
 
-def _pairs_between(split: DataFrame, alike: int) -> DataFrame:
+def pairs_between(split: DataFrame, alike: int) -> DataFrame:
     """All pairs that share a list, are not connected yet, and may be
     ``alike`` per cent the same by their sizes and sketches.  Within a list,
     its largest component is only paired with the texts outside it."""
@@ -145,7 +145,7 @@ def _likely(a: Column, b: Column, alike: int) -> Column:
     return share >= alike / 100 - 4 * math.sqrt(alike / 100 * (1 - alike / 100) / RETAINED)
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
+def similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
     """The pairs whose full sets are at least ``alike`` per cent the same."""
     def with_both(pairs: DataFrame, held: DataFrame) -> DataFrame:
         left, right = (held.select(F.col("key").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
@@ -175,15 +175,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_c
     listed = lists.select("key").distinct()
     sets = staged(shingle_sets(rows.select("key", "text").join(listed, "key", "left_semi").dropDuplicates(["key"]), words),
                   "shingle-sets")
-    links = staged(_similar(_pairs_with_pivots(lists), sketches, sets, alike), "links")
-    split = _split_lists(lists, connected_components(links), sketches)
-    links = staged(links.union(_similar(_pairs_with_several(split), sketches, sets, alike)), "links")
+    links = staged(similar(_pairs_with_pivots(lists), sketches, sets, alike), "links")
+    split = split_lists(lists, connected_components(links), sketches)
+    links = staged(links.union(similar(_pairs_with_several(split), sketches, sets, alike)), "links")
     # What is still apart is looked up by its full sets, whose lists are shorter.
     roots = connected_components(links)
-    apart = _split_lists(lists, roots, sketches).select("key").distinct()
+    apart = split_lists(lists, roots, sketches).select("key").distinct()
     finer = inverted_lists(sets.join(apart, "key"), alike / 100)
-    split = _split_lists(staged(finer, "inverted-lists"), roots, sketches)
-    roots = connected_components(links.union(_similar(_pairs_between(split, alike), sketches, sets, alike)))
+    split = split_lists(staged(finer, "inverted-lists"), roots, sketches)
+    roots = connected_components(links.union(similar(pairs_between(split, alike), sketches, sets, alike)))
     placed = (sketches.select("key", "id", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))

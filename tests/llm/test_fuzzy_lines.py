@@ -32,3 +32,18 @@ def test_one_line_of_each_group_stays(spark):
     assert got.columns == docs.columns and got.count() == len(rows)
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_pairs_within_a_family_of_template_lines_are_found(spark):
+    """Made-up lines from one template: only the two of a pair are alike."""
+    rng = np.random.default_rng(9)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    template = "".join(rng.choice(letters, 150))
+    lines = []
+    for _ in range(300):
+        own = "".join(rng.choice(letters, 25))
+        lines += [template + own + "".join(rng.choice(letters, 16)) for _ in range(2)]
+    assert alike(lines[0], lines[1]) and not alike(lines[0], lines[2])
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {(r["doc_id"], r["first_doc_id"]) for r in repeated_lines(docs).collect()}
+    assert got <= {(i + 1, i) for i in range(0, 600, 2)} and len(got) >= 297
