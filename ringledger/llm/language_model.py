@@ -1,9 +1,10 @@
 """Scores of texts under a word-pair model learned from part of the corpus.
 
-Counts of words and word pairs are gathered over all training texts.  Those
-frequent enough go, quantised, into a Bloom filter that every worker holds;
-repeated membership probes give the counts from which a pair's probability is
-smoothed.  A plain single-word score with exact counts stands beside it.
+Counts of words and word pairs are gathered over all training texts and
+quantised.  Those frequent enough go into a Bloom filter that every worker
+holds, where repeated membership probes give them back; the others are joined.
+A pair's probability is smoothed with that of its second word.  A plain
+single-word score with exact counts stands beside it.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ SEGMENTS = 64
 # Words that a worker handles at a time: many while counting, since repeats
 # within a chunk merge there, and fewer while scoring, which needs more arrays.
 COUNTED, SCORED = 600_000, 100_000
-# Words or pairs rarer than one in so many tokens are left out of the filter,
-# which bounds it at about 3 bytes for each of these, whatever the corpus.
+# Words and pairs count from this number on, whatever the corpus.  One seen once
+# may come from the very text that is scored.
+LEAST = 2
+# Words or pairs rarer than one in so many tokens are joined, not held in the
+# filter, which bounds it at about 3 bytes for each of these, whatever the corpus.
 RAREST = 50_000_000
 # At most so many words can each make up this share of all tokens.
 FREQUENT = 1_000_000
@@ -72,6 +76,21 @@ def build_filter(grams: DataFrame, least: int) -> CountFilter:
     return CountFilter({row["segment"]: bytes(row["bits"]) for row in segments}, SEGMENTS, least)
 
 
+def _late_scores(late: DataFrame, grams: DataFrame, held: int, mass: int) -> DataFrame:
+    """Sum up, by ``row``, the scores of tokens whose word, word before or pair
+    occurs fewer than ``held`` times, with counts quantised as in the filter."""
+    about = LEAST * 2 ** (F.floor(F.log2(F.col("n") / LEAST)) + 0.5)
+    rare = grams.where((F.col("n") >= LEAST) & (F.col("n") < held))
+    for size, name in ((1, "word"), (1, "before"), (2, "pair")):
+        counts = rare.where(F.col("size") == size).select(F.col("key").alias(name), about.alias("about"))
+        late = late.join(counts, name, "left").withColumn(
+            f"n_{name}", F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")).otherwise(F.coalesce("about", F.lit(0.0)))).drop("about", name)
+    single = (F.col("n_word") + 1) / mass
+    pair = F.least(F.lit(1.0), F.col("n_pair") / F.col("n_before"))
+    smooth = F.when(F.col("n_before") > 0, (1 - PAIR_WEIGHT) * single + PAIR_WEIGHT * pair).otherwise(single)
+    return late.groupBy("row").agg(F.sum(F.log10(smooth)).alias("late_score"))
+
+
 def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Score each row of ``docs`` with counts from the rows outside one fold.
@@ -92,7 +111,10 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
     words = grams.where("size = 1")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") * FREQUENT >= total).select("key", "n").toArrow()
-    pairs = build_filter(grams, max(2, -(-total // RAREST)))
+    held = LEAST  # doubled, so that counts are quantised alike at every size
+    while held * RAREST < total:
+        held *= 2
+    pairs = build_filter(grams, held)
     shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy(), pairs))
     mass = total + distinct + 1
 
@@ -113,10 +135,18 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
             keys, (exact, single) = reader.keys[numbers], reader.facts[numbers].T
             before = np.roll(single, 1)
             likely = np.flatnonzero((before > 0) & (single > 0))  # a pair is no more frequent than its words
-            pair = np.zeros(len(keys))
-            pair[likely] = np.minimum(1, pairs.counts(pair_keys(keys)[likely]) / before[likely])
+            both, pair = pair_keys(keys), np.zeros(len(keys))
+            pair[likely] = pairs.counts(both[likely])
             weight = np.where(before > 0, PAIR_WEIGHT, 0)
-            smooth = np.log10((1 - weight) * (single + 1) / mass + weight * pair)
+            smooth = np.log10((1 - weight) * (single + 1) / mass + weight * np.minimum(1, pair / np.maximum(before, 1)))
+            late = (pair == 0) & (pairs.least > LEAST)
+            smooth[late] = 0
+            late_cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(late.astype(np.int64), starts))]).astype(np.int32)
+            # A word whose count is known needs no lookup; the pair's key in its place spreads the join.
+            looked_up = pa.StructArray.from_arrays([
+                *(pa.array(np.where(n > 0, both, k)[late].view(np.int64)) for n, k in ((single, keys), (before, np.roll(keys, 1)))),
+                pa.array(both[late].view(np.int64)), *(pa.array(n[late].astype(np.float64)) for n in (single, before, pair))],
+                ["word", "before", "pair", "n_word", "n_before", "n_pair"])
             rare = exact < 0
             base = np.where(rare, 0, np.log10((np.maximum(exact, 0) + 1) / mass))
             cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), starts))]).astype(np.int32)
@@ -125,17 +155,25 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
                 pa.array(np.diff(np.append(starts, len(keys)))), pa.array(np.add.reduceat((~rare).astype(np.int64), starts)),
                 pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(smooth, starts)),
                 pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys[rare].view(np.int64))),
-            ], ["row", "id", "held_out", "n_tokens", "n_frequent", "frequent_score", "score", "rare"])
+                pa.ListArray.from_arrays(pa.array(late_cuts), looked_up),
+            ], ["row", "id", "held_out", "n_tokens", "n_frequent", "frequent_score", "score", "rare", "late"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     scored = staged(rows.withColumn("row", F.monotonically_increasing_id()).select("row", "id", "held_out", "text").mapInArrow(
         score, f"row long, id {id_type}, held_out boolean, n_tokens long, n_frequent long, frequent_score double, "
-               "score double, rare array<long>"), "text-scores")
+               "score double, rare array<long>, late array<struct<word: long, before: long, pair: long, n_word: double, "
+               "n_before: double, n_pair: double>>"), "text-scores")
     # Words below the frequent ones are too many for every worker, so they are joined.
     rest = (scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
             .groupBy("row").agg(F.count("n").alias("n_rare"),
                                 F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / mass)).alias("rare_score")))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    if held > LEAST:
+        late = _late_scores(scored.select("row", F.inline("late")), grams, held, mass)
+        rest = rest.join(late, "row", "full")
+    else:
+        rest = rest.withColumn("late_score", F.lit(0.0))
+    return scored.drop("rare", "late").join(rest, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("late_score", F.lit(0.0))).alias("score"))

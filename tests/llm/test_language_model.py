@@ -57,6 +57,18 @@ def test_pairs_help_on_texts_with_fixed_phrases(spark):
     assert got and all(r["score"] > r["base_score"] + 20 for r in got)
 
 
+def test_scores_do_not_depend_on_how_many_counts_the_filter_holds(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{x}" for x in rng.zipf(1.5, 50) % 500)) for i in range(200)] + [(None, None), (900, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r["doc_id"]: r["score"] for r in lm.score_texts(docs).collect()}
+    for rarest in (1000, 1):  # the filter holds some counts, then none
+        monkeypatch.setattr(lm, "RAREST", rarest)
+        got = {r["doc_id"]: r["score"] for r in lm.score_texts(docs).collect()}
+        assert got.keys() == whole.keys()
+        assert np.median([abs(got[i] - whole[i]) for i in got]) < 0.5 and max(abs(got[i] - whole[i]) for i in got) < 5
+
+
 def test_held_out_documents_are_scored_like_training_ones(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     means = {r[0]: r[1] for r in lm.score_texts(docs).groupBy("held_out").agg({"score": "sum", "n_tokens": "sum"})
