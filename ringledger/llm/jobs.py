@@ -14,6 +14,7 @@ from ringledger.llm.decontamination import find_leaks
 from ringledger.llm.fuzzy_lines import repeated_lines
 from ringledger.llm.language_model import score_texts
 from ringledger.llm.near_duplicates import mark_near_duplicates
+from ringledger.llm.ngram_join import link_similar
 from ringledger.llm.packing import pack
 from ringledger.llm.quality_votes import judge_quality
 from ringledger.llm.repeated_passages import drop_repeated_passages
@@ -85,3 +86,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once passages of earlier ones are removed."""
     return drop_repeated_passages(corpus_table(spark, data_dir)).drop("kept")
+
+
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest ID that each document is connected with by links between texts
+    that have 85 % of their four-word shingles in common."""
+    return link_similar(corpus_table(spark, data_dir), words=4, alike=85)
