@@ -37,7 +37,7 @@ class Bands:
             self.starts.append(max(self.starts[-1] + 1, -(-self.starts[-1] * 100 // alike)))
         differ = [2 * (end - 1) * (100 - alike) // (100 + alike) for end in self.starts[1:]]
         # So many parts are the same in any two similar sets of a band, and the rest may differ.
-        self.same = [2 + d // 8 if d else 1 for d in differ]
+        self.same = [2 + d // 4 if d else 1 for d in differ]
         self.parts = [d + s for d, s in zip(differ, self.same)]
 
     def of(self, size: int) -> list[int]:
@@ -85,12 +85,16 @@ def shared_parts(parts: DataFrame) -> DataFrame:
 
 
 def likely_neighbours(shared: DataFrame, bands: Bands) -> DataFrame:
-    """Leave out texts that meet others in common parts only, and in fewer than
-    similar texts have in common: any similar text is met in another part too."""
+    """Leave out what cannot lead to a similar text, with which a text has ``same`` parts in common.
+
+    These are texts that have fewer parts in common with all others together, and meetings in common
+    parts where the text has fewer of those: any similar text is met in another part too.
+    """
     enough = F.element_at(F.array(*map(F.lit, bands.same)), F.col("band") + 1)
-    all_common = F.sum("common").over(Window.partitionBy("node", "band"))
-    return shared.where("band IS NOT NULL").withColumn("all_common", all_common).where(
-        (F.col("parts") > F.col("common")) | (F.col("all_common") >= enough))
+    text = Window.partitionBy("node", "band")
+    return (shared.where("band IS NOT NULL")
+            .withColumns({"all_parts": F.sum("parts").over(text), "all_common": F.sum("common").over(text)})
+            .where((F.col("all_parts") >= enough) & ((F.col("parts") > F.col("common")) | (F.col("all_common") >= enough))))
 
 
 def _blocks(texts: str, shingles: str) -> F.Column:
