@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ringledger.operators import validation, versions
 from ringledger.operators.pricing import AccountRates
 from ringledger.operators.state_store import BucketedState
-from ringledger.plans import chains_report, configured, dashboard, incremental, native, operational, publish, quality
-from ringledger.schemas import CSV_CONTACTS, DEMO_CONTACTS
+from ringledger.plans import (callers, catalog_views, chains_report, configured, dashboard, incremental, monitoring, native, operational, publish,
+                              quality, restatement)
+from ringledger.schemas import CSV_CONTACTS, DEMO_CONTACTS, TABLE_SCHEMAS
 from ringledger.session import new_work_dir, prepare
 from ringledger.sources import archive, csv, normalize
 from ringledger.sources.tables import public, read_table, table_path
@@ -544,3 +545,51 @@ def queue_abandonment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def queue_service_level(spark: SparkSession, data_dir: str, answer_within_seconds: int = 20) -> DataFrame:
     """Share of each queue's daily contacts answered within the service-level threshold."""
     return operational.queue_service_level(_ops(spark, data_dir), answer_within_seconds)
+
+
+# ---- monitoring, restatement and planning --------------------------------------
+
+def daily_cost_alerts(spark: SparkSession, data_dir: str, window: int = 28, threshold: int = 3) -> DataFrame:
+    """Daily cost per account, with days flagged that are silent or far from the recent level."""
+    return monitoring.daily_cost_alerts(_read(spark, data_dir, "contact_records"), _rates(spark, data_dir), window, threshold)
+
+
+def invoice_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each closed month's invoice per account as it was at the close and as it is known now."""
+    return restatement.invoice_restatement(_read(spark, data_dir, "contact_records"), _rates(spark, data_dir))
+
+
+def repeat_contact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, queue and month, how many callers called again within seven days, and the cost of that."""
+    return callers.repeat_contact_report(_read(spark, data_dir, "contact_records"))
+
+
+def peak_concurrent_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most contacts in progress at once per instance, channel and day, and when."""
+    return monitoring.peak_concurrent_contacts(_read(spark, data_dir, "contact_records"))
+
+
+# Last day that the staffing forecast learns from.
+FORECAST_DATE = "2024-03-24"
+
+
+def contact_volume_forecast(spark: SparkSession, data_dir: str, as_of: str = FORECAST_DATE, days: int = 7) -> DataFrame:
+    """Expected contacts per account on each day of the coming week."""
+    return monitoring.contact_volume_forecast(_read(spark, data_dir, "contact_records"), as_of, days)
+
+
+def catalog_executive_summary(spark: SparkSession, data_dir: str, database: str | None = None, as_of: str = REPORTING_DATE,
+                              days: int = 30) -> DataFrame:
+    """Deploy the cost views in a catalog database and read the summary from another session.
+
+    Without ``database``, a database named after ``data_dir`` is made if need be, with the tables of that
+    folder.  A database that is named must exist and hold the tables.
+    """
+    prepare(spark)
+    if database is None:
+        database = f"contact_centre_{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+        archive.create_database(spark, database, new_work_dir(spark, "database"))
+        for table in ("contact_records", "billing_accounts"):
+            archive.register_table(spark, f"{database}.{table}", table_path(data_dir, table), TABLE_SCHEMAS[table])
+    catalog_views.deploy_cost_views(spark, database, as_of, days)
+    return catalog_views.read_executive_summary(prepare(spark.newSession()), database)

@@ -96,6 +96,12 @@ def append_parquet(df: DataFrame, path: str) -> None:
     write_parquet(df, path, "append")
 
 
+def create_database(spark: SparkSession, name: str, path: str) -> None:
+    """Make a catalog database whose own tables lie under ``path``; an existing one stays as it is."""
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
     """Expose the Parquet files under ``path`` as an external table with a
     declared schema; does nothing if the table already exists, except that
