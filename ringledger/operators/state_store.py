@@ -49,6 +49,11 @@ class BucketedState:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({columns}) USING parquet "
                        f"CLUSTERED BY (`{self.key}`) SORTED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{location}'")
 
+    @property
+    def number(self) -> int:
+        """How many merges the current version holds."""
+        return self._n
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 

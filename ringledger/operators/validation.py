@@ -18,20 +18,38 @@ RULES = ("null_start", "null_end", "negative_duration", "bad_channel", "unknown_
          "future_start", "repeated_row")
 
 
+COPIES_AT_ONCE = 10_000
+
+
+def _numbered_copies(copies: DataFrame) -> DataFrame:
+    """Expand each row to as many as ``_copies`` says, numbered from 1 in ``_copy``.
+
+    Rows with very many copies are first cut into runs of copies that are dealt to
+    different tasks.
+    """
+    first, last = F.col("_first"), F.least(F.col("_first") + COPIES_AT_ONCE - 1, F.col("_copies"))
+    few = copies.where(F.col("_copies") <= COPIES_AT_ONCE).withColumn("_first", F.lit(1).cast("long"))
+    starts = F.sequence(F.lit(1).cast("long"), F.col("_copies"), F.lit(COPIES_AT_ONCE).cast("long"))
+    # With a fixed number, adaptive execution does not join these small partitions before they are expanded.
+    partitions = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = copies.where(F.col("_copies") > COPIES_AT_ONCE).withColumn("_first", F.explode(starts)).repartition(partitions, "contact_id", "_first")
+    return few.union(many).withColumn("_copy", F.explode(F.sequence(first, last)))
+
+
 def flag_rows(records: DataFrame, account_ids: DataFrame, as_of: str) -> DataFrame:
     """Add ``failed_rules`` (array of rule names, empty when the row passes).
 
     ``repeated_row`` marks every copy of a row but one.  Copies are counted
     by a hash aggregation on the whole row (combined map-side, no sort), and
-    each distinct row is expanded back to its copies, numbered from 1, so
-    every input row comes out once.  The account check is an exact-match left
-    join against the configured IDs (reduced to distinct values first).
+    each distinct row is expanded back to its copies, so every input row comes
+    out once.  The account check is an exact-match left join against the
+    configured IDs (reduced to distinct values first).
     """
     columns = records.columns
     ids = account_ids.select(F.col("account_id").alias("_known_id")).distinct()
     copies = records.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = (copies.join(ids, copies.aws_account_id == ids._known_id, "left")
-               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))))
+    expanded = _numbered_copies(copies)
+    flagged = expanded.join(ids, expanded.aws_account_id == ids._known_id, "left")
     start, end = F.col("initiation_timestamp"), F.col("disconnect_timestamp")
     checks = {
         "null_start": start.isNull(),

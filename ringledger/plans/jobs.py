@@ -485,12 +485,12 @@ def daily_cost_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     batch by batch, replacing superseded contact versions."""
     out_dir = out_dir or new_work_dir(spark, "daily-cost-state")
     records = _read(spark, data_dir, "contact_records").select(*incremental.PRICING_COLUMNS)
-    store = BucketedState(spark, out_dir, records.schema)
-    summary = incremental.summary_from_current(store.read())
+    store = BucketedState(spark, f"{out_dir}/contacts", records.schema)
+    costs = incremental.DailyCosts(spark, store, f"{out_dir}/daily_costs")
     for batch in versions.split_by_version(records, versions.version_boundaries(records, batches)):
-        summary = incremental.merge_daily_costs(store, summary, batch)
+        costs.merge(batch)
     store.release_old_versions()
-    return incremental.daily_cost_report(summary)
+    return incremental.daily_cost_report(costs.read())
 
 
 def validate_contact_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,

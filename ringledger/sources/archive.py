@@ -45,44 +45,44 @@ def read_partitioned_archive(spark: SparkSession, path: str,
     return df.select(*schema.fieldNames())
 
 
-_SNAPSHOT_PREFIX = "snapshot="
+_CURRENT, _HIDDEN = "snapshot=", "_snapshot-"  # readers of Parquet folders pass over names that begin with _
 
 
-def _snapshot_versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
+def _snapshots(spark: SparkSession, path: str) -> tuple[object, dict[int, str]]:
+    """The file system of ``path``, and the folder name of each snapshot there by number."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if (status.isDirectory() and name.startswith(_SNAPSHOT_PREFIX)
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-            versions.append(int(name[len(_SNAPSHOT_PREFIX):]))
-    return sorted(versions)
+    names = [status.getPath().getName() for status in (fs.listStatus(root) if fs.exists(root) else [])]
+    return fs, {int(name[len(start):]): name for name in names for start in (_CURRENT, _HIDDEN) if name.startswith(start)}
 
 
 def snapshot_dataset(df: DataFrame, path: str) -> str:
-    """Materialise a dataset as the next snapshot version under ``path``.
+    """Materialise a dataset as the snapshot under ``path``, in place of the one before.
 
-    Readers see only the newest complete version, so a refresh replaces what
-    reports read without deleting anything, and a refresh that fails midway
-    leaves the previous snapshot in use.  Returns the new version's folder.
+    The new snapshot is written under a hidden name and then takes the visible place, so any Parquet
+    reader of ``path`` finds one copy, with the snapshot's number as an extra column.  A refresh that
+    fails midway leaves the previous snapshot in use.  Replaced snapshots are hidden, not deleted.
+    Returns the new snapshot's folder.
     """
-    spark = df.sparkSession
-    versions = _snapshot_versions(spark, path)
-    target = f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{(versions[-1] + 1) if versions else 0}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    spark, root = df.sparkSession, path.rstrip("/")
+    fs, before = _snapshots(spark, root)
+    number = max(before, default=-1) + 1
+    df.write.mode("errorifexists").parquet(f"{root}/{_HIDDEN}{number}")
+    moves = [(f"{_HIDDEN}{number}", f"{_CURRENT}{number}")]
+    moves += [(name, f"{_HIDDEN}{n}") for n, name in before.items() if name.startswith(_CURRENT)]
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for old, new in moves:
+        if not fs.rename(folder(f"{root}/{old}"), folder(f"{root}/{new}")):
+            raise OSError(f"could not rename {root}/{old} to {new}")
+    return f"{root}/{_CURRENT}{number}"
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete snapshot under ``path``."""
-    versions = _snapshot_versions(spark, path)
-    if not versions:
+    """The current snapshot under ``path``."""
+    current = [n for n, name in _snapshots(spark, path)[1].items() if name.startswith(_CURRENT)]
+    if not current:
         raise FileNotFoundError(f"no snapshot under {path}")
-    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_SNAPSHOT_PREFIX}{versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{_CURRENT}{max(current)}")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append") -> None:

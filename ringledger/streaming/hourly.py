@@ -3,8 +3,8 @@
 Both jobs read the contact record files as a stream and price each record as
 the operational reports do.  Hourly costs keep running sums in Spark's state
 store and record each micro-batch's updated rows in a keyed result table.  The
-grid counts distinct contacts, so its stream stores the priced records and the
-grid is summed from them.  Progress lives in a checkpoint folder: a job can stop
+grid counts distinct contacts, so its stream keeps the priced records too, and each
+batch sums the windows that it touches anew.  Progress lives in a checkpoint folder: a job can stop
 and restart any number of times without losing or double counting a row.
 """
 
@@ -19,7 +19,7 @@ from ringledger.functions import money
 from ringledger.functions import time as t
 from ringledger.functions.rates import rate_nanos
 from ringledger.schemas import CONTACT_RECORDS
-from ringledger.streaming.sink import KeyedResultTable
+from ringledger.streaming.sink import BatchLog, KeyedResultTable
 
 HOURLY_KEYS = ["window_start", "aws_account_id"]
 HOURLY_SCHEMA = T.StructType([
@@ -35,6 +35,10 @@ ON_TIME_SCHEMA = T.StructType([
     T.StructField("agent_username", T.StringType()), T.StructField("contact_id", T.StringType()),
     T.StructField("_ms", T.LongType()), T.StructField("_units", T.LongType()), T.StructField("_hangup", T.BooleanType()),
 ])
+GRID_SCHEMA = T.StructType(ON_TIME_SCHEMA.fields[:5] + [
+    T.StructField("contact_count", T.LongType()), T.StructField("avg_duration", T.DoubleType()),
+    T.StructField("total_cost", T.DoubleType()), T.StructField("customer_hangups", T.LongType()),
+])
 
 
 def read_contact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -119,22 +123,43 @@ def late_rows(stream: DataFrame, card: RateCard = OPERATIONAL_RATES, late_after_
             .select("window_start", "aws_account_id", "contact_id", "last_update_timestamp"))
 
 
+def update_grid(kept: BatchLog, grid: KeyedResultTable, on_time: DataFrame, batch_id: int) -> None:
+    """Keep one batch of :func:`on_time_rows`, and sum the grid rows that it touches anew.
+
+    Only kept records from the batch's span of windows are read for that; they are stored in order of
+    time, so the scan skips the rest.  A batch that is replayed changes nothing.
+    """
+    spark = on_time.sparkSession
+    kept.merge_batch(on_time.repartitionByRange("window_start", "contact_id").sortWithinPartitions("window_start"), batch_id)
+    rows = kept.rows(spark)
+    batch = rows.where(F.col("_batch") == batch_id)
+    at = t.epoch_micros("window_start")
+    first, last = batch.agg(F.min(at), F.max(at)).first()
+    if first is not None:
+        same = [F.col(f"rows.{k}").eqNullSafe(F.col(f"touched.{k}")) for k in GRID_KEYS]
+        near = rows.where(F.col("window_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))).alias("rows")
+        grid.merge_batch(operational_grid(near.join(batch.select(*GRID_KEYS).distinct().alias("touched"), same, "left_semi")), batch_id)
+
+
 def run_operational_grid_stream(spark: SparkSession, source: str, sink_root: str, late_root: str,
                                 checkpoint_root: str, late_after_hours: int = 24,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every available file, stop, and return the grid over all records so far.
 
-    On-time and late records go to a Parquet folder each, exactly once.  No
-    state or watermark decides what counts, so records may arrive in any order.
+    Late records go to a Parquet folder of their own, exactly once.  No state or watermark decides what
+    counts, so records may arrive in any order.
     """
-    outputs = [(on_time_rows, sink_root, "grid"), (late_rows, late_root, "late")]
-    running = [(rows(read_contact_stream(spark, source, max_files_per_trigger), late_after_hours=late_after_hours)
-                .writeStream.outputMode("append").format("parquet")
-                .option("checkpointLocation", f"{checkpoint_root}/{name}").option("path", path)
-                .trigger(availableNow=True).start()) for rows, path, name in outputs]
+    kept = BatchLog(f"{sink_root}/records", ON_TIME_SCHEMA)
+    grid = KeyedResultTable(f"{sink_root}/grid", GRID_KEYS, GRID_SCHEMA)
+    stream = lambda: read_contact_stream(spark, source, max_files_per_trigger)
+    on_time = (on_time_rows(stream(), late_after_hours=late_after_hours).writeStream
+               .foreachBatch(lambda rows, batch_id: update_grid(kept, grid, rows, batch_id)))
+    late = late_rows(stream(), late_after_hours=late_after_hours).writeStream.format("parquet").option("path", late_root)
+    running = [writer.option("checkpointLocation", f"{checkpoint_root}/{name}").trigger(availableNow=True).start()
+               for writer, name in ((on_time, "grid"), (late, "late"))]
     for query in running:
         query.awaitTermination()
-    return operational_grid(spark.read.schema(ON_TIME_SCHEMA).parquet(sink_root))
+    return grid.read(spark)
 
 
 def late_row_counts(spark: SparkSession, late_root: str) -> DataFrame:

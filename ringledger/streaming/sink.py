@@ -46,31 +46,40 @@ def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | No
     return None
 
 
-class KeyedResultTable:
-    """A result table keyed by ``keys``, kept as a log of per-batch updates
-    under ``root``."""
+class BatchLog:
+    """Rows kept under ``root`` by the batch that brought them, each batch once."""
 
-    def __init__(self, root: str, keys: list[str], schema: T.StructType):
-        self.root, self.keys, self.schema = root.rstrip("/"), list(keys), schema
+    def __init__(self, root: str, schema: T.StructType):
+        self.root, self.schema = root.rstrip("/"), schema
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """All committed rows, with their batch in ``_batch``."""
+        log_schema = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
+        paths = [folder for _, folder in committed_batches(spark, self.root)]
+        return spark.read.schema(log_schema).parquet(*paths) if paths else spark.createDataFrame([], log_schema)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """Number of the last committed batch, or -1."""
+        return max((i for i, _ in committed_batches(spark, self.root)), default=-1)
+
+    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Record the rows of one batch, unless it is committed already."""
+        if committed_attempt(rows.sparkSession, self.root, batch_id):
+            return
+        (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
+         .write.mode("errorifexists").parquet(f"{self.root}/{_PREFIX}{batch_id}/attempt-{uuid.uuid4().hex[:12]}"))
 
-    def _attempt_path(self, batch_id: int) -> str:
-        return f"{self.root}/{_PREFIX}{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
+
+class KeyedResultTable(BatchLog):
+    """A result table keyed by ``keys``, kept as a log of each batch's updated
+    rows (one row per key) under ``root``."""
+
+    def __init__(self, root: str, keys: list[str], schema: T.StructType):
+        super().__init__(root, schema)
+        self.keys = list(keys)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows: per key, the row written by the latest batch."""
-        batches = committed_batches(spark, self.root)
-        if not batches:
-            return spark.createDataFrame([], self.schema)
-        log_schema = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
-        paths = [folder for _, folder in batches]
-        log = spark.read.schema(log_schema).parquet(*paths)
         latest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        return (log.withColumn("_rank", latest).where(F.col("_rank") == 1)
+        return (self.rows(spark).withColumn("_rank", latest).where(F.col("_rank") == 1)
                 .select(*self.schema.fieldNames()))
-
-    def merge_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Record one micro-batch of updated rows (one row per key)."""
-        if committed_attempt(updates.sparkSession, self.root, batch_id):
-            return
-        (updates.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch"))
-         .write.mode("errorifexists").parquet(self._attempt_path(batch_id)))

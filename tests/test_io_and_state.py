@@ -7,13 +7,14 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from ringledger.operators.state_store import BucketedState
 from ringledger.operators.versions import latest_versions
 from ringledger.plans import incremental, jobs, publish
 from ringledger.schemas import CONTACT_RECORDS
 from ringledger.sources import archive, csv
 from ringledger.sources.tables import read_table
 from ringledger.streaming import hourly
-from tests.fixtures import A1, record, records_df
+from tests.fixtures import A1, A2, record, records_df
 
 
 def rows(df):
@@ -56,6 +57,10 @@ def test_snapshot_refresh_replaces(spark, sf0001, tmp_path):
     n = first.count()
     second = jobs.dashboard_dataset_refresh(spark, sf0001, out)
     assert second.count() == n == read_table(spark, sf0001, "contact_records").count()
+    plain = spark.read.parquet(out)  # as a reader that knows nothing of snapshots
+    assert rows(plain.drop("snapshot")) == rows(second)
+    archive.snapshot_dataset(second.limit(3), out)
+    assert spark.read.parquet(out).count() == 3 == archive.read_snapshot(spark, out, second.schema).count()
 
 
 def test_demo_load_appends_and_registers_once(spark, sf0001, tmp_path):
@@ -97,6 +102,39 @@ def test_merges_go_on_from_stored_state(spark, sf0001, tmp_path):
         assert first and rows(job(spark, sf0001, out)) == first
 
 
+def _files(root):
+    return {str(p): p.stat().st_mtime_ns for p in root.rglob("*.parquet")}
+
+
+def test_daily_costs_write_only_what_a_batch_touches(spark, tmp_path):
+    """Made-up contacts: one moves to another day, one to another account, one day empties."""
+    day = lambda d: dt.datetime(2024, 3, d, 9)
+    update = lambda h: dict(last_update_timestamp=dt.datetime(2024, 4, 1, h, tzinfo=dt.timezone.utc))
+    first = [record(f"c{i}", A1, "cc", day(i), 60, "VOICE", **update(1)) for i in range(1, 9)]
+    second = [record("c1", A1, "cc", day(2), 90, "VOICE", **update(2)), record("c3", None, "cc", day(3), None, "VOICE", **update(2)),
+              record("c4", A1, "cc", day(4), 600, "VOICE", **update(0))]
+    slim = lambda rows: records_df(spark, rows).select(*incremental.PRICING_COLUMNS)
+
+    def opened(session=spark):
+        store = BucketedState(session, str(tmp_path / "contacts"), slim([]).schema, buckets=4)
+        return incremental.DailyCosts(session, store, str(tmp_path / "costs"))
+
+    opened().merge(slim(first))
+    before = _files(tmp_path / "costs")
+    costs = opened(spark.newSession())
+    costs.merge(slim(second))
+    after = _files(tmp_path / "costs")
+    assert before.items() <= after.items()
+    written = spark.read.parquet(*(after.keys() - before.keys()))
+    assert {(r.aws_account_id, r.call_date.day) for r in written.collect()} == {(A1, 1), (A1, 2), (A1, 3), (None, 3)}
+    expected = rows(incremental.daily_cost_report(incremental.summary_from_current(latest_versions(slim(first + second)))))
+    assert rows(incremental.daily_cost_report(opened().read())) == expected
+
+    # A merge that stopped before its costs were written is made up for.
+    BucketedState(spark, str(tmp_path / "contacts"), slim([]).schema).merge(slim([record("c8", A2, "cc", day(8), 5, **update(9))]))
+    assert {(r.aws_account_id, r.call_date.day) for r in opened().read().collect()} == {(A1, d) for d in (2, 4, 5, 6, 7)} | {(None, 3), (A2, 8)}
+
+
 def test_current_state_independent_of_batching(spark, sf0001):
     a = jobs.contact_current_state(spark, sf0001, batches=1)
     b = jobs.contact_current_state(spark, sf0001, batches=5)
@@ -160,13 +198,13 @@ def test_stream_grid_keeps_on_time_rows_in_any_order(spark, tmp_path):
         part = records_df(spark, [record(f"c{day}", A1, "cc", start, 60, "VOICE", "Q", "a1"), record("again", A1, "cc", start, 120, "VOICE", "Q", "a1")])
         _deliver(part, str(tmp_path / f"s{i}"), str(source), f"f{i}")
         grid = hourly.run_operational_grid_stream(spark, str(source), str(tmp_path / "grid"), str(tmp_path / "late"), str(tmp_path / "cp"))
+        windows = spark.read.parquet(*(str(p) for p in (tmp_path / "grid" / "grid").glob(f"batch={i}/*"))).select("window_start").distinct()
+        assert [r[0].day for r in windows.collect()] == [day]  # a batch writes its own windows only
     assert sorted((r["window_start"].day, r["contact_count"], r["avg_duration"]) for r in grid.collect()) == [(1, 2, 1.5), (10, 2, 1.5), (20, 2, 1.5)]
     assert hourly.late_row_counts(spark, str(tmp_path / "late")).count() == 0
 
 
 def test_bucketed_state_merge_is_idempotent_and_keeps_state_in_place(spark, sf0001, tmp_path):
-    from ringledger.operators.state_store import BucketedState
-
     records = read_table(spark, sf0001, "contact_records")
     store = BucketedState(spark, str(tmp_path / "state"), records.schema, buckets=8)
     first = store.merge(records)

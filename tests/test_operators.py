@@ -194,6 +194,17 @@ def test_validation_flags_each_rule_and_counts_nine_rows(spark):
     assert counts["repeated_row"] == 1 and counts["all"] == 9 and counts["any"] == 7
 
 
+def test_copies_of_one_row_are_expanded_by_many_tasks(spark):
+    row = records_df(spark, [record("dup", A1, "cc", dt.datetime(2024, 3, 1, 9), 5, "VOICE")])
+    rows = row.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(205_001)))).drop("n")
+    rows = rows.union(records_df(spark, [record("once", A1, "cc", dt.datetime(2024, 3, 1, 9), 5, "VOICE")]))
+    flagged = flag_rows(rows, default_accounts(spark), "2024-03-25")
+    counts = {r["rule"]: r["failing_rows"] for r in rule_counts(flagged).collect()}
+    assert counts["all"] == 205_002 and counts["repeated_row"] == counts["any"] == 205_000
+    tasks = flagged.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 100_000
+
+
 def test_chain_roots_for_a_long_chain_and_a_wide_star(spark):
     # A 300-step chain resolves in about log2(300) doubling rounds; a star of
     # 500 children puts one hot key on the join.
