@@ -2,8 +2,7 @@
 
 Character shingles give each line a MinHash signature.  Lines that agree in a
 band of it are candidates, their full shingle sets decide, and connected lines
-form one group, of which the first line stays.  Inverted lists of rare shingles
-bring together the candidates of a band that resemble each other alone.
+form one group, of which the first line stays.
 """
 
 from __future__ import annotations
@@ -12,12 +11,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.llm.components import connected_components
-from ringledger.llm.count_filter import mix
-from ringledger.llm.near_duplicates import RETAINED, inverted_lists, pairs_between, similar, split_lists
+from ringledger.llm.ngram_join import connected_texts
 from ringledger.llm.staging import row_key, staged
 
 SHINGLE = 8
@@ -50,99 +47,46 @@ def _signatures(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """Rows ``key``, ``bands`` for a table of ``key`` and ``line``; every line
-    must have at least ``SHINGLE`` characters."""
+    """Rows ``node``, ``size`` (in characters) and ``band``, one for each band of each
+    line's signature; every ``text`` must have at least ``SHINGLE`` characters."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                text = "\n".join([*part.column("line").to_pylist(), ""])
+                text = "\n".join([*part.column("text").to_pylist(), ""])
                 codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
                 ends = np.flatnonzero(codes == 10)
-                bands = _signatures(codes, np.append(0, ends[:-1] + 1), ends)
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.ListArray.from_arrays(
-                    pa.array(np.arange(0, bands.size + 1, BANDS, np.int32)), pa.array(bands.ravel()))], ["key", "bands"])
+                starts = np.append(0, ends[:-1] + 1)
+                columns = [np.repeat(part.column("node").to_numpy(), BANDS), np.repeat(ends - starts, BANDS)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(_signatures(codes, starts, ends).ravel())], ["node", "size", "band"])
 
-    return lines.select("key", "line").mapInArrow(sign, "key binary, bands array<long>")
+    return lines.select("node", "text").mapInArrow(sign, "node long, size long, band long")
 
 
-def _shingle_set(line: str) -> np.ndarray:
-    """Sorted distinct hashes of a line's character shingles."""
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    shingles = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
-        shingles = (shingles ^ codes[i:len(codes) - SHINGLE + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        shingles ^= shingles >> np.uint64(32)
-    return np.unique(shingles)
-
-
-def _alike(pairs: DataFrame, lines: DataFrame, alike: int) -> DataFrame:
-    """The pairs whose sets of character shingles are ``alike`` per cent the same."""
-    left, right = (lines.select(F.col("id").alias(f"id_{c}"), F.col("key").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, second = None, None
-        for batch in batches:
-            same = []
-            for a, b in zip(batch.column("line_a"), batch.column("line_b")):
-                if (b := b.as_py()) != last:  # the compared line is often that of the row before
-                    last, second = b, _shingle_set(b)
-                first = _shingle_set(a.as_py())
-                common = len(np.intersect1d(first, second, assume_unique=True))
-                same.append(100 * common >= alike * (len(first) + len(second) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    return pairs.join(left, "id_a").join(right, "id_b").mapInArrow(compare, "a binary, b binary")
-
-
-def _shingle_sets(lines: DataFrame) -> DataFrame:
-    """Rows ``key``, ``n`` and ``shingles``: each line's whole set and its size."""
-
-    def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                sets = [np.sort(mix(_shingle_set(line)).view(np.int64)) for line in part.column("line").to_pylist()]
-                sizes = [len(s) for s in sets]
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(sets)))], ["key", "n", "shingles"])
-
-    return lines.select("key", "line").mapInArrow(collect, "key binary, n long, shingles array<long>")
-
-
-def _unsettled(pairs: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lines that met the same pivot when not all of them are connected with it."""
-    placed = texts.select("id", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").select(
-        "id", F.coalesce("root", "key").alias("root"))
-    left, right = (placed.select(F.col("id").alias(f"id_{c}"), F.col("root").alias(f"root_{c}")) for c in "ab")
-    split = (pairs.join(left, "id_a").join(right, "id_b").groupBy("id_b")
-             .agg(F.count("*").alias("n"), F.count_if(F.col("root_a") != F.col("root_b")).alias("apart")).where("n > 1 and apart > 0"))
-    return texts.join(pairs.join(split, "id_b", "left_semi").select(F.col("id_a").alias("id")).distinct(), "id", "left_semi")
+def _shingle_sets(lines: list[bytes]) -> list[np.ndarray]:
+    """Sorted distinct hashes of the character shingles of each line."""
+    found = []
+    for line in lines:
+        codes = np.frombuffer(line.decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
+        shingles = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+        for i in range(SHINGLE):
+            shingles = (shingles ^ codes[i:len(codes) - SHINGLE + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+            shingles ^= shingles >> np.uint64(32)
+        found.append(np.unique(shingles))
+    return found
 
 
 def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     """Connect different lines that are nearly the same: ``node`` and ``root``.
 
-    ``lines`` has ``key`` and ``line``.  Within a band, every line is first
-    compared with one other, the smallest number there, which connects most.
-    Lines of a band that stay apart are then looked up by their rarest shingles,
-    of which any two similar lines share one.
+    ``lines`` has ``node`` and ``text``, each line once.  Lines that share a band are brought
+    together, and all that may be connected through bands are compared in full.
     """
-    # Bands carry a short number for each line; the lines' texts tell apart any that share one.
-    number = F.xxhash64("key")
-    banded = staged(line_bands(lines), "line-bands").select(number.alias("id"), F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("id").alias("id_b"))
-    pairs = staged(banded.join(pivots, "band").where("id != id_b").select(F.col("id").alias("id_a"), "id_b").distinct(),
-                   "line-pairs")
-    wanted = pairs.select(F.col("id_a").alias("id")).union(pairs.select("id_b")).distinct()
-    texts = staged(lines.withColumn("id", number).join(wanted, "id", "left_semi").groupBy("id", "key")
-                   .agg(F.first("line").alias("line")), "line-texts")
-    links = staged(_alike(pairs, texts, alike), "line-links")
-    roots = connected_components(links)
-    sets = staged(_shingle_sets(_unsettled(pairs, texts, roots)), "line-shingles")
-    sketches = sets.withColumn("shingles", F.slice("shingles", 1, RETAINED))
-    split = split_lists(staged(inverted_lists(sets, alike / 100), "inverted-lists"), roots, sketches)
-    return connected_components(links.union(similar(pairs_between(split, alike), sketches, sets, alike)))
+    together = Window.partitionBy("band")
+    met = (line_bands(lines).withColumns({"lines": F.count("*").over(together), "hub": F.min("node").over(together)})
+           .where("lines > 1").groupBy("node", "size", "hub").agg(F.sum("lines").alias("central")))
+    return connected_texts(met, lines, lambda: _shingle_sets, alike)
 
 
 def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -151,19 +95,22 @@ def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", tex
     for the line that stays.
 
     Earlier means a smaller ID, then a smaller line number; NULL IDs come
-    first.  Lines shorter than ``SHINGLE`` characters are never listed.
+    first.  Lines with fewer than ``SHINGLE`` characters between blanks only count as
+    repeats when they are exactly the same, and blank lines are never listed.
     """
-    lines = (docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"),
-                         F.posexplode(F.split(text_col, "\n")).alias("line_number", "line"))
-             .where(F.length(F.trim("line")) >= SHINGLE).withColumn("key", line_key(F.col("line"))))
-    places = staged(lines.select("row", "doc_id", "line_number", "key"), "line-places")
-    roots = similar_lines(lines.select("key", "line"), alike).withColumnRenamed("node", "key")
-    first = places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line_number", "row")).alias("first"))
-    rooted = first.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    # The row's key is made before its lines are dealt out, so it is worked out once a row.
+    rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), F.split(text_col, "\n").alias("lines"))
+    places = (rows.select("doc_id", "row", F.posexplode("lines").alias("line_number", "line"))
+              .where(F.length(F.trim("line")) > 0).withColumn("key", line_key(F.col("line"))))
+    lines = staged(places.groupBy("key").agg(F.first("line").alias("text"), F.count("*").alias("n"),
+                                             F.min(F.struct("doc_id", "line_number", "row")).alias("first"))
+                   .withColumn("node", F.monotonically_increasing_id()), "lines")
+    roots = similar_lines(lines.where(F.length(F.trim("text")) >= SHINGLE).select("node", "text"), alike)
+    rooted = lines.select("node", "key", "n", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.sum("n").alias("n"), F.min("first").alias("first")).where("n > 1").drop("n")
     kept = rooted.select("key", "root").join(groups, "root").select("key", "first")
-    return places.join(kept, "key").where(~(F.col("row").eqNullSafe(F.col("first.row"))
-                                            & (F.col("line_number") == F.col("first.line_number")))).select(
+    return places.select("row", "doc_id", "line_number", "key").join(kept, "key").where(
+        ~(F.col("row").eqNullSafe(F.col("first.row")) & (F.col("line_number") == F.col("first.line_number")))).select(
         "row", "doc_id", "line_number", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_number").alias("first_line"))
 
 

@@ -9,7 +9,7 @@ into blocks, so a task holds a bounded number of texts.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,19 +136,33 @@ def blocks_with_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
     return inside.union(beside).distinct()
 
 
-def links_within(units: DataFrame, texts: DataFrame, words: int, alike: int) -> DataFrame:
-    """Compare the texts of each unit (``cluster``, ``block``, ``other``) in a trie.
-    Returns links ``a``, ``b`` that connect what is connected in the unit."""
+Sets = Callable[[list[bytes]], list[np.ndarray]]
+
+
+def word_sets(words: int) -> Sets:
+    """The word shingles of each text, for texts that have words."""
+    reader = WordReader()
+
+    def sets(texts: list[bytes]) -> list[np.ndarray]:
+        numbers, starts = reader.read(texts)
+        return list(shingle_hashes(reader.keys[numbers], starts, words))
+
+    return sets
+
+
+def links_within(units: DataFrame, texts: DataFrame, sets: Callable[[], Sets], alike: int) -> DataFrame:
+    """Compare the texts of each unit (``cluster``, ``block``, ``other``) in a trie of the
+    sets that ``sets``, called once a task, makes of them.  Returns links ``a``, ``b`` that
+    connect what is connected in the unit."""
     unit = ["cluster", "block", "other"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
+        make = sets()
         rows = (row for batch in batches for row in zip(
             *(batch.column(c).to_pylist() for c in [*unit, "node"]), batch.column("text").cast(pa.binary()).to_pylist()))
         for _, members in itertools.groupby(rows, lambda row: row[:3]):
             *_, nodes, found = zip(*sorted(members))
-            numbers, starts = reader.read(list(found))
-            group = linked_sets(list(shingle_hashes(reader.keys[numbers], starts, words)), alike)
+            group = linked_sets(make(list(found)), alike)
             nodes, moved = np.array(nodes), group != np.arange(len(group))
             if moved.any():
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[group[moved]])], ["a", "b"])
@@ -157,6 +171,19 @@ def links_within(units: DataFrame, texts: DataFrame, words: int, alike: int) ->
     return rows.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(compare, "a long, b long")
 
 
+def connected_texts(neighbours: DataFrame, texts: DataFrame, sets: Callable[[], Sets], alike: int) -> DataFrame:
+    """Connect texts whose sets are ``alike`` per cent the same: ``node`` and ``root``.
+
+    ``neighbours`` has ``node``, ``size``, ``hub`` and ``central``; texts are only compared when such rows
+    connect them.  ``texts`` has ``node`` and ``text``.
+    """
+    members = staged(clusters(staged(neighbours, "neighbours")), "clusters")
+    links = staged(links_within(blocks_with_centres(members), texts, sets, alike), "links")
+    roots = connected_components(links)
+    further = staged(links_within(blocks_with_outsiders(members, roots), texts, sets, alike), "links")
+    return roots if further.isEmpty() else connected_components(links.union(further))
+
+
 def link_similar(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its ID, ``n_shingles`` and ``component_id``, the smallest ID that links lead to.
 
@@ -170,12 +197,7 @@ def link_similar(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str =
     texts = staged(rows.groupBy("key").agg(F.min("id").alias("id"), F.first("text").alias("text"))
                    .withColumn("node", F.monotonically_increasing_id()), "texts")
     shared = staged(shared_parts(signatures(texts, words, bands)), "shared-parts")
-    members = staged(clusters(staged(likely_neighbours(shared, bands), "neighbours")), "clusters")
-    links = staged(links_within(blocks_with_centres(members), texts, words, alike), "links")
-    roots = connected_components(links)
-    further = staged(links_within(blocks_with_outsiders(members, roots), texts, words, alike), "links")
-    if not further.isEmpty():
-        roots = connected_components(links.union(further))
+    roots = connected_texts(likely_neighbours(shared, bands), texts, lambda: word_sets(words), alike)
     sizes = shared.where("band IS NULL").select("node", F.col("size").alias("n_shingles"))
     placed = (texts.select("node", "key", "id").join(sizes, "node").where("n_shingles > 0").join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))

@@ -23,10 +23,9 @@ def test_one_line_of_each_group_stays(spark):
     for i, text, _ in sorted(set(rows), key=lambda r: -1 if r[0] is None else r[0]):
         stay = []
         for line in (text or "").split("\n"):
-            if len(line.strip()) < 8 or not any(alike(line, k) for k in kept):
+            if not line.strip() or line not in kept and not (len(line.strip()) >= 8 and any(alike(line, k) for k in kept if len(k) >= 8)):
                 stay.append(line)
-            if len(line.strip()) >= 8:
-                kept.append(line)
+            kept.append(line)
         want[i] = None if text is None else "\n".join(stay)
     got = drop_repeated_lines(docs)
     assert got.columns == docs.columns and got.count() == len(rows)
