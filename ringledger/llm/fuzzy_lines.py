@@ -66,14 +66,16 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 def _shingle_sets(lines: list[bytes]) -> list[np.ndarray]:
     """Sorted distinct hashes of the character shingles of each line."""
+    codes = np.frombuffer(b"\n".join([*lines, b""]).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(codes == 10)
+    shingles = np.zeros(len(codes), np.uint64)
+    for i in range(SHINGLE):
+        shingles = (shingles ^ np.roll(codes, -i)) * np.uint64(0x9E3779B97F4A7C15)
+        shingles ^= shingles >> np.uint64(32)
     found = []
-    for line in lines:
-        codes = np.frombuffer(line.decode("utf-8", "replace").encode("utf-32-le"), np.uint32).astype(np.uint64)
-        shingles = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-        for i in range(SHINGLE):
-            shingles = (shingles ^ codes[i:len(codes) - SHINGLE + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-            shingles ^= shingles >> np.uint64(32)
-        found.append(np.unique(shingles))
+    for start, end in zip(np.append(0, ends[:-1] + 1), ends):
+        line = np.sort(shingles[start:end - SHINGLE + 1])
+        found.append(line[np.append(True, line[1:] != line[:-1])])
     return found
 
 

@@ -42,21 +42,22 @@ RULES = BASE_RULES + (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
-LEDGER = "blob binary, rules array<string>, spans array<struct<start:int,rank:int,end:int>>"
+SPANS = "array<struct<start:int,end:int>>"
+LEDGER = f"blob binary, scans array<struct<rule:string,spans:{SPANS}>>"
 
 
-def _spans(text: Column, rule: Rule, rank: int) -> Column:
+def _spans(text: Column, rule: Rule) -> Column:
     """Places of a rule's matches: the gaps between matches give the offsets."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, pattern, F.lit(0)).alias("hit"),
                           F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    none = F.array().cast(SPANS)
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["hit"]), F.lit(0))
-        found = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
+        found = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(piece["part"]) >= rule.least, F.concat(state["spans"], found))
                         .otherwise(state["spans"]).alias("spans"))
 
@@ -81,14 +82,13 @@ def scan_unseen(texts: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
     keys = F.array(*[F.lit(r.key) for r in rules])
     blobs = (texts.select(blob_of(F.col(text_col)).alias("blob"), F.coalesce(text_col, F.lit("")).alias("body"))
              .groupBy("blob").agg(F.first("body").alias("body")))
-    seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+    seen = ledger.groupBy("blob").agg(F.flatten(F.collect_list("scans.rule")).alias("seen"))
     due = (blobs.join(seen, "blob", "left")
            .withColumn("rules", F.array_except(keys, F.coalesce("seen", F.array().cast("array<string>"))))
            .where(F.size("rules") > 0))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    return due.select("blob", "rules", F.concat(*[
-        F.when(F.array_contains("rules", r.key), _spans(F.col("body"), r, rank)).otherwise(none)
-        for rank, r in enumerate(rules)]).alias("spans"))
+    scans = F.array(*[F.when(F.array_contains("rules", r.key), F.struct(F.lit(r.key).alias("rule"), _spans(F.col("body"), r).alias("spans")))
+                      for r in rules])
+    return due.select("blob", F.filter(scans, lambda scan: scan.isNotNull()).alias("scans"))
 
 
 def find_secrets(texts: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES,
@@ -102,10 +102,11 @@ def find_secrets(texts: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = R
     """
     spark = texts.sparkSession
     scan_unseen(texts, open_ledger(spark, ledger_path), rules, text_col).write.mode("append").parquet(ledger_path)
-    current = F.array(*[F.lit(r.key) for r in rules])
-    found = (spark.read.schema(LEDGER).parquet(ledger_path)
-             .where((F.size("spans") > 0) & F.arrays_overlap("rules", current))
-             .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("findings")))
+    # What another version of a rule found stays in the ledger, and does not count.
+    ranked = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.col("rank").alias("rank"), s["end"].alias("end")))
+    found = (spark.read.schema(LEDGER).parquet(ledger_path).select("blob", F.inline("scans")).where(F.size("spans") > 0)
+             .withColumn("rank", F.array_position(F.array(*[F.lit(r.key) for r in rules]), F.col("rule")).cast("int") - 1).where("rank >= 0")
+             .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(ranked)))).alias("findings")))
     rows = texts.select(F.col(id_col), blob_of(F.col(text_col)).alias("blob"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     return rows.join(found, "blob", "left").select(id_col, F.coalesce("findings", none).alias("findings"))

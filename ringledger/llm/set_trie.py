@@ -70,7 +70,7 @@ def linked_sets(sets: list[np.ndarray], alike: int) -> np.ndarray:
             if trie.lengths[a] > reach:
                 stack.append((a, b, reach, overlap))
                 continue
-            linked = np.unique(group[whole * overlap >= needed + needed[trie.order[a]]])
-            if len(linked) > 1:
-                group[np.isin(group, linked)] = linked[0]
+            linked = group[whole * overlap >= needed + needed[trie.order[a]]]
+            if (linked != linked[:1]).any():
+                group[np.isin(group, linked)] = linked.min()
     return group
