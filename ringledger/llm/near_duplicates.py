@@ -3,7 +3,8 @@
 A document is the set of its word shingles, hashed by one function; its sketch
 is the smallest of those hashes.  Inverted lists of the retained values show
 which sketches overlap.  The union of two sketches estimates their similarity,
-and the full sets decide.
+and the full sets decide.  Texts of a list that this leaves apart are compared
+through tries of their full sets.
 """
 
 from __future__ import annotations
@@ -17,39 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm.components import connected_components
-from ringledger.llm.count_filter import mix
-from ringledger.llm.staging import row_key, staged
-from ringledger.llm.words import WordReader, chunks
+from ringledger.llm.ngram_join import connected_texts, word_sets
+from ringledger.llm.staging import row_key, staged, text_key
+from ringledger.llm.words import WordReader, chunks, shingle_hashes
 
 RETAINED = 32
 # Two sets that are four fifths alike share fewer than 14 of 32 retained
 # values with a chance of about one in a million.
 SHARED = 14 / 32
-# Texts of a list that the others are compared with before all pairs are.
-PIVOTS = 16
-
-
-def text_key(text: Column) -> Column:
-    """Address of a text; NULL counts as empty."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
-
-
-def shingle_hashes(keys: np.ndarray, starts: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingles of each text in a chunk of word keys."""
-    ends = np.append(starts[1:], len(keys)) - 1  # the last key only closes the text
-    rolled = mix(keys)
-    for i in range(1, size):
-        rolled = mix(rolled + np.roll(keys, -i))
-    for start, end in zip(starts, ends):
-        if end - start >= size:
-            yield np.unique(rolled[start:end - size + 1].view(np.int64))
-        elif end > start:
-            whole = np.uint64(end - start)
-            for key in keys[start:end]:
-                whole = mix(np.array([whole]) ^ key)[0]
-            yield np.array([whole]).view(np.int64)
-        else:
-            yield keys[:0].view(np.int64)
 
 
 def shingle_sets(texts: DataFrame, size: int, most: int | None = None) -> DataFrame:
@@ -104,58 +80,32 @@ def _pairs_with_pivots(lists: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max_by("b", F.struct("lists", "b")).alias("b"))
 
 
-def split_lists(lists: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The lists whose texts are not all connected yet, with each text's
-    component (``root``) and the list's largest one (``main``)."""
+def apart_in_lists(lists: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The texts of lists that are not connected throughout: rows ``node``, ``size``, ``hub``,
+    the first text of such a list, and how ``central`` the text is."""
     placed = lists.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    main = (placed.groupBy("value", "root").agg(F.count("*").alias("texts"))
-            .groupBy("value").agg(F.max_by("root", F.struct("texts", "root")).alias("main"), F.count("*").alias("roots"))
-            .where("roots > 1").drop("roots"))
-    return staged(placed.join(main, "value").join(sketches.select("key", "n", "shingles"), "key"), "split-lists")
-
-
-def _pairs_with_several(split: DataFrame) -> DataFrame:
-    """Pair the texts outside a list's largest component with ``PIVOTS``
-    central texts of the list, which connects most of those that can be."""
-    part = F.pmod(F.xxhash64("key"), F.lit(PIVOTS))
-    pivots = split.groupBy("value", part.alias("part")).agg(F.max_by(
-        F.struct("key", "root"), F.struct("central", "key")).alias("pivot"))
-    outside = split.where("root != main").select("value", F.col("key").alias("a"), "root")
-    return (outside.join(pivots.select("value", F.col("pivot.key").alias("b"), F.col("pivot.root").alias("other")), "value")
-            .where("root != other").select("a", "b").distinct())
-
-
-def pairs_between(split: DataFrame, alike: int) -> DataFrame:
-    """All pairs that share a list, are not connected yet, and may be
-    ``alike`` per cent the same by their sizes and sketches.  Within a list,
-    its largest component is only paired with the texts outside it."""
-    a, b = split.where("root != main").alias("a"), split.alias("b")
-    return (a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.root") != F.col("b.root"))
-                   & ((F.col("b.root") == F.col("b.main")) | (F.col("a.key") < F.col("b.key")))
-                   & (100 * F.least("a.n", "b.n") >= alike * F.greatest("a.n", "b.n"))
-                   & _likely(F.col("a.shingles"), F.col("b.shingles"), alike))
-            .select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct())
+    split = (placed.groupBy("value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.min("key").alias("hub"))
+             .where("least != most").select("value", "hub"))
+    return (placed.join(split, "value").groupBy("key", "hub").agg(F.max("central").alias("central"))
+            .join(sketches.select("key", F.col("n").alias("size")), "key").withColumnRenamed("key", "node"))
 
 
 def _likely(a: Column, b: Column, alike: int) -> Column:
     """Whether two sets can be ``alike`` per cent the same, judged by the
-    smallest values of their sketches' union and four standard deviations."""
+    smallest values of their sketches' union and five standard deviations."""
     least = F.slice(F.array_sort(F.array_union(a, b)), 1, RETAINED)
     share = F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
-    return share >= alike / 100 - 4 * math.sqrt(alike / 100 * (1 - alike / 100) / RETAINED)
-
+    return share >= alike / 100 - 5 * math.sqrt(alike / 100 * (1 - alike / 100) / RETAINED)
 
-def similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
-    """The pairs whose full sets are at least ``alike`` per cent the same."""
-    def with_both(pairs: DataFrame, held: DataFrame) -> DataFrame:
-        left, right = (held.select(F.col("key").alias(c), F.col("shingles").alias(f"in_{c}")) for c in "ab")
-        return pairs.join(left, "a").join(right, "b")
 
-    likely = with_both(pairs, sketches).where(_likely(F.col("in_a"), F.col("in_b"), alike))
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    both = with_both(likely.select("a", "b"), sets).select("a", "b", common.alias("common"),
-                                                           (F.size("in_a") + F.size("in_b")).alias("total"))
-    return both.where(100 * F.col("common") >= alike * (F.col("total") - F.col("common"))).select("a", "b")
+def likely_pairs(pairs: DataFrame, sketches: DataFrame, alike: int) -> DataFrame:
+    """The pairs that may be ``alike`` per cent the same, as a row for each of the two:
+    ``node``, ``size``, ``hub`` (the pivot of the pair) and ``central`` (1 for the pivot)."""
+    left, right = (sketches.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"in_{c}")) for c in "ab")
+    likely = pairs.join(left, "a").join(right, "b").where(_likely(F.col("in_a"), F.col("in_b"), alike))
+    both = F.array(*(F.struct(F.col(c).alias("node"), F.col(f"n_{c}").alias("size"), F.col("b").alias("hub"), F.lit(int(c == "b")).alias("central"))
+                     for c in "ab"))
+    return likely.select(F.inline(both))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str = "doc_id",
@@ -164,30 +114,25 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, alike: int = 80, id_c
 
     Texts are linked when their sets of ``words``-word shingles are at least
     ``alike`` per cent the same, and groups are what links connect.  Returns
-    ``key`` (see ``text_key``), ``n_shingles``, ``root``, a key that stands for
+    ``key`` (see ``text_key``), ``n_shingles``, ``root``, a number that stands for
     the group, and ``component_id``, the smallest ID in the group.  Texts
     without words are not listed.
     """
-    rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
-    sketches = staged(shingle_sets(rows, words, RETAINED).where("n > 0").groupBy("key").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sketches")
+    rows = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+    sketches = staged(shingle_sets(rows, words, RETAINED).where("n > 0").groupBy("text_key").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+        .withColumn("key", F.monotonically_increasing_id()), "sketches")
     lists = staged(inverted_lists(sketches, SHARED), "inverted-lists")
-    listed = lists.select("key").distinct()
-    sets = staged(shingle_sets(rows.select("key", "text").join(listed, "key", "left_semi").dropDuplicates(["key"]), words),
-                  "shingle-sets")
-    links = staged(similar(_pairs_with_pivots(lists), sketches, sets, alike), "links")
-    split = split_lists(lists, connected_components(links), sketches)
-    links = staged(links.union(similar(_pairs_with_several(split), sketches, sets, alike)), "links")
-    # What is still apart is looked up by its full sets, whose lists are shorter.
-    roots = connected_components(links)
-    apart = split_lists(lists, roots, sketches).select("key").distinct()
-    finer = inverted_lists(sets.join(apart, "key"), alike / 100)
-    split = split_lists(staged(finer, "inverted-lists"), roots, sketches)
-    roots = connected_components(links.union(similar(pairs_between(split, alike), sketches, sets, alike)))
-    placed = (sketches.select("key", "id", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    listed = sketches.select("key", "text_key").join(lists.select("key").distinct(), "key", "left_semi")
+    texts = staged(rows.select("text_key", "text").join(listed, "text_key").groupBy("key").agg(F.first("text").alias("text")), "texts")
+    nodes = texts.withColumnRenamed("key", "node")
+    links = connected_texts(likely_pairs(_pairs_with_pivots(lists), sketches, alike), nodes, lambda: word_sets(words), alike)
+    further = connected_texts(apart_in_lists(lists, links, sketches), nodes, lambda: word_sets(words), alike)
+    roots = connected_components(links.union(further).toDF("a", "b"))
+    placed = (sketches.select("key", "text_key", "id", "n").join(roots.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("root", F.coalesce("root", "key")))
     least = placed.groupBy("root").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "root").select("key", F.col("n").alias("n_shingles"), "root", "component_id")
+    return placed.join(least, "root").select(F.col("text_key").alias("key"), F.col("n").alias("n_shingles"), "root", "component_id")
 
 
 def mark_near_duplicates(docs: DataFrame, words: int = 5, alike: int = 80, id_col: str = "doc_id",
@@ -219,5 +164,5 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, alike: int = 80, id_col: s
         F.col("key").alias("_key"), F.col("root").alias("_root"), F.col("component_id").alias("_component"))
     first = F.col("_root").isNull() | F.col(id_col).eqNullSafe(F.col("_component"))
     return (docs.withColumn("_key", text_key(F.col(text_col))).join(groups, "_key", "left").where(first)
-            .groupBy(F.coalesce("_root", row_key(id_col, text_col)).alias("_group"))
+            .groupBy("_root", F.when(F.col("_root").isNull(), row_key(id_col, text_col)).alias("_alone"))
             .agg(F.min_by(F.struct(*docs.columns), "_key").alias("_row")).select("_row.*"))

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from ringledger.llm.components import connected_components
 from ringledger.llm.count_filter import mix
-from ringledger.llm.near_duplicates import shingle_hashes, text_key
 from ringledger.llm.set_trie import linked_sets
-from ringledger.llm.staging import staged
-from ringledger.llm.words import WordReader, chunks
+from ringledger.llm.staging import staged, text_key
+from ringledger.llm.words import WordReader, chunks, shingle_hashes
 
 COMMON = 100  # texts that share a part before it counts as common
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
