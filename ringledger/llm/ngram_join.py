@@ -24,6 +24,7 @@ from ringledger.llm.words import WordReader, chunks, shingle_hashes
 
 COMMON = 100  # texts that share a part before it counts as common
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 500_000
+SPREAD = 64  # tasks that share the texts of a large cluster
 CENTRES = 32  # texts of a large cluster that all its blocks are compared with
 
 
@@ -119,18 +120,26 @@ def blocks_with_centres(members: DataFrame) -> DataFrame:
     return members.select("node", "cluster", "block").union(everywhere).distinct().withColumn("other", F.lit(0).cast("long"))
 
 
+def _with_cluster_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join ``facts``, a row for each of few large clusters, to the texts of those clusters,
+    each of which is spread over several tasks."""
+    part = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")
+    return (rows.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).cast("int"))
+            .join(facts.select("*", part), ["cluster", "part"]).drop("part"))
+
+
 def blocks_with_outsiders(members: DataFrame, roots: DataFrame) -> DataFrame:
     """For clusters of several blocks: each block with each block of the texts
     that are not connected with the largest group of the cluster."""
     placed = members.where("blocks > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = (placed.groupBy("cluster", "root").agg(F.count("*").alias("texts")).groupBy("cluster")
             .agg(F.max_by("root", F.struct("texts", "root")).alias("main")))
-    outside = placed.join(main, "cluster").where("root != main").select("node", "cluster", "size", "blocks")
+    outside = _with_cluster_facts(placed, main).where("root != main").select("node", "cluster", "size", "blocks")
     several = (outside.groupBy("cluster").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles"))
                .select("cluster", _blocks("texts", "shingles").alias("others")))
     first = F.lit(0).cast("long")
-    inside = members.join(several, "cluster").select("node", "cluster", "block", F.explode(F.sequence(first, F.col("others") - 1)).alias("other"))
-    beside = outside.join(several, "cluster").select(
+    inside = _with_cluster_facts(members, several).select("node", "cluster", "block", F.explode(F.sequence(first, F.col("others") - 1)).alias("other"))
+    beside = _with_cluster_facts(outside, several).select(
         "node", "cluster", F.explode(F.sequence(first, F.col("blocks") - 1)).alias("block"), F.pmod(F.xxhash64("node"), "others").alias("other"))
     return inside.union(beside).distinct()
 
