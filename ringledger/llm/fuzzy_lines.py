@@ -91,19 +91,20 @@ def similar_lines(lines: DataFrame, alike: int = 80) -> DataFrame:
     return connected_texts(met, lines, lambda: _shingle_sets, alike)
 
 
-def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, alike: int = 80, shortest: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines of ``docs`` that repeat an earlier one: ``row`` (see ``row_key``),
     ``doc_id``, ``line_number`` from 0, and ``first_doc_id`` and ``first_line``
     for the line that stays.
 
     Earlier means a smaller ID, then a smaller line number; NULL IDs come
-    first.  Lines with fewer than ``SHINGLE`` characters between blanks only count as
-    repeats when they are exactly the same, and blank lines are never listed.
+    first.  Lines with fewer than ``shortest`` characters between blanks are never
+    listed, nor are blank ones.  Those with fewer than ``SHINGLE`` only count as repeats
+    when they are exactly the same.
     """
     # The row's key is made before its lines are dealt out, so it is worked out once a row.
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row"), F.split(text_col, "\n").alias("lines"))
     places = (rows.select("doc_id", "row", F.posexplode("lines").alias("line_number", "line"))
-              .where(F.length(F.trim("line")) > 0).withColumn("key", line_key(F.col("line"))))
+              .where(F.length(F.trim("line")) >= max(1, shortest)).withColumn("key", line_key(F.col("line"))))
     lines = staged(places.groupBy("key").agg(F.first("line").alias("text"), F.count("*").alias("n"),
                                              F.min(F.struct("doc_id", "line_number", "row")).alias("first"))
                    .withColumn("node", F.monotonically_increasing_id()), "lines")
@@ -116,13 +117,14 @@ def repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", tex
         "row", "doc_id", "line_number", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_number").alias("first_line"))
 
 
-def drop_repeated_lines(docs: DataFrame, alike: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the lines that repeat an earlier one.
+def drop_repeated_lines(docs: DataFrame, alike: int = 80, shortest: int = SHINGLE, id_col: str = "doc_id",
+                        text_col: str = "text") -> DataFrame:
+    """``docs`` without the lines that repeat an earlier one (see :func:`repeated_lines`).
 
     Every row and column stays; a NULL text stays NULL, and a text of repeats
     alone becomes empty.  Rows equal in ID and text keep the same lines.
     """
-    gone = repeated_lines(docs, alike, id_col, text_col).groupBy("row").agg(F.collect_set("line_number").alias("_gone"))
+    gone = repeated_lines(docs, alike, shortest, id_col, text_col).groupBy("row").agg(F.collect_set("line_number").alias("_gone"))
     lines = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return (docs.withColumn("_row", row_key(id_col, text_col)).join(gone.withColumnRenamed("row", "_row"), "_row", "left")
             .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n")))

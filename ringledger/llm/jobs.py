@@ -75,7 +75,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each line that repeats an earlier one, exactly or nearly, and
     where the line that stays is."""
-    return repeated_lines(corpus_table(spark, data_dir)).drop("row")
+    return repeated_lines(corpus_table(spark, data_dir), shortest=1).drop("row")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repeated lines against all pairs of lines compared by hand."""
 
 import numpy as np
+import pytest
 
 from ringledger.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
 
@@ -10,7 +11,8 @@ def alike(a, b):
     return 100 * len(x & y) >= 80 * len(x | y)
 
 
-def test_one_line_of_each_group_stays(spark):
+@pytest.mark.parametrize("shortest", [1, 8])
+def test_one_line_of_each_group_stays(spark, shortest):
     """Made-up lines: exact and near copies, short lines, NULL, empty and repeated rows."""
     rng = np.random.default_rng(3)
     words = [f"{w:x}" for w in rng.integers(16**3, 16**6, 500)]
@@ -23,11 +25,11 @@ def test_one_line_of_each_group_stays(spark):
     for i, text, _ in sorted(set(rows), key=lambda r: -1 if r[0] is None else r[0]):
         stay = []
         for line in (text or "").split("\n"):
-            if not line.strip() or line not in kept and not (len(line.strip()) >= 8 and any(alike(line, k) for k in kept if len(k) >= 8)):
+            if len(line.strip()) < shortest or line not in kept and not (len(line.strip()) >= 8 and any(alike(line, k) for k in kept if len(k) >= 8)):
                 stay.append(line)
             kept.append(line)
         want[i] = None if text is None else "\n".join(stay)
-    got = drop_repeated_lines(docs)
+    got = drop_repeated_lines(docs, shortest=shortest)
     assert got.columns == docs.columns and got.count() == len(rows)
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
     assert repeated_lines(docs.limit(0)).count() == 0
