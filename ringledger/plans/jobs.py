@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ringledger.operators import validation, versions
 from ringledger.operators.pricing import AccountRates
 from ringledger.operators.state_store import BucketedState
-from ringledger.plans import (callers, catalog_views, chains_report, configured, dashboard, incremental, monitoring, native, operational, publish,
-                              quality, restatement)
+from ringledger.plans import (callers, catalog_views, chains_report, configured, cost_changes, dashboard, incremental, monitoring, native, operational,
+                              publish, quality, restatement, staffing)
 from ringledger.schemas import CSV_CONTACTS, DEMO_CONTACTS, TABLE_SCHEMAS
 from ringledger.session import new_work_dir, prepare
 from ringledger.sources import archive, csv, normalize
@@ -578,6 +578,21 @@ def contact_volume_forecast(spark: SparkSession, data_dir: str, as_of: str = FOR
     return monitoring.contact_volume_forecast(_read(spark, data_dir, "contact_records"), as_of, days)
 
 
+def agent_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's handling time beside what colleagues need for the same queues and channels."""
+    return staffing.agent_peer_benchmark(_read(spark, data_dir, "contact_records"))
+
+
+def queue_staffing_need(spark: SparkSession, data_dir: str, share: float = 0.8, within_seconds: int = 20) -> DataFrame:
+    """Agents needed per queue and half-hour to answer calls in time, beside those who took calls."""
+    return staffing.queue_staffing_need(_read(spark, data_dir, "contact_records"), share, within_seconds)
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly cost change, split into volume, mix and length of contacts."""
+    return cost_changes.cost_change_drivers(_read(spark, data_dir, "contact_records"), _rates(spark, data_dir))
+
+
 def catalog_executive_summary(spark: SparkSession, data_dir: str, database: str | None = None, as_of: str = REPORTING_DATE,
                               days: int = 30) -> DataFrame:
     """Deploy the cost views in a catalog database and read the summary from another session.
