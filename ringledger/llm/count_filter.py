@@ -3,15 +3,18 @@
 A count is kept as its order of magnitude: an item is inserted once per
 doubling of its count, beginning with the least count that is kept.  A lookup
 probes level after level until it misses, so a false positive can only raise a
-count, and rarely by more than one doubling.
+count, and rarely by more than one doubling.  The first level has more probes:
+there, a false positive would make an unknown item a known one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-PROBES = 6
-BITS_PER_ENTRY = 12
+FIRST_PROBES, PROBES = 14, 9
+BITS_PER_PROBE = 2
+# In a shorter segment, the probes of two items would often fall in line.
+LEAST_BITS = 65_536
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -35,10 +38,11 @@ def segment_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
 def build_segment(keys: np.ndarray, counts: np.ndarray, least: int) -> bytes:
     """The filter over the keys of one segment, whose counts are ``least`` or more."""
     depth = 1 + np.floor(np.log2(counts / least)).astype(np.int64)
-    bits = np.zeros(8 * (1 + int(depth.sum()) * BITS_PER_ENTRY // 8), bool)
+    probes = PROBES * int(depth.sum()) + (FIRST_PROBES - PROBES) * len(depth)
+    bits = np.zeros(max(LEAST_BITS, 8 * (1 + probes * BITS_PER_PROBE // 8)), bool)
     for level in range(1, int(depth.max(initial=0)) + 1):
         at, step = _first_and_step(keys[depth >= level], level)
-        for _ in range(PROBES):
+        for _ in range(FIRST_PROBES if level == 1 else PROBES):
             bits[at % np.uint64(len(bits))] = True
             at = at + step
     return np.packbits(bits, bitorder="little").tobytes()
@@ -61,7 +65,7 @@ class CountFilter:
             level += 1
             at, step = _first_and_step(keys[alive], level)
             start, size = self.starts[segment[alive]], self.sizes[segment[alive]]
-            for _ in range(PROBES):
+            for _ in range(FIRST_PROBES if level == 1 else PROBES):
                 place = start + at % size
                 hit = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
                 alive, at, step, start, size = (x[hit] for x in (alive, at + step, step, start, size))

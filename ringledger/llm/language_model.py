@@ -9,11 +9,12 @@ single-word score with exact counts stands beside it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger.llm.count_filter import CountFilter, build_segment, mix, segment_of
@@ -27,10 +28,10 @@ COUNTED, SCORED = 600_000, 100_000
 # Words and pairs count from this number on, whatever the corpus.  One seen once
 # may come from the very text that is scored.
 LEAST = 2
-# Words or pairs rarer than one in so many tokens are joined, not held in the
-# filter, which bounds it at about 3 bytes for each of these, whatever the corpus.
-RAREST = 50_000_000
-# At most so many words can each make up this share of all tokens.
+# So many words and pairs, the most frequent ones, are held in the filter at about
+# 5 bytes each, whatever the corpus.  The counts of the others are joined.
+HELD = 32_000_000
+# So many of the most frequent words are held with their exact counts.
 FREQUENT = 1_000_000
 # Weight of a pair's own frequency against that of its second word.
 PAIR_WEIGHT = 0.4
@@ -76,10 +77,24 @@ def build_filter(grams: DataFrame, least: int) -> CountFilter:
     return CountFilter({row["segment"]: bytes(row["bits"]) for row in segments}, SEGMENTS, least)
 
 
+def doubling(n: str) -> Column:
+    """Power of two at or below a count, as its exponent."""
+    return F.length(F.bin(n)) - 1
+
+
+def least_count(sizes: dict[int, int], most: int) -> int:
+    """The lowest power of two that at most ``most`` counts reach, given their number by ``doubling``."""
+    least = max(sizes, default=0) + 1
+    while least > 0 and sizes.get(least - 1, 0) <= most:
+        least -= 1
+        most -= sizes.get(least, 0)
+    return 2 ** least
+
+
 def _late_scores(late: DataFrame, grams: DataFrame, held: int, mass: int) -> DataFrame:
     """Sum up, by ``row``, the scores of tokens whose word, word before or pair
     occurs fewer than ``held`` times, with counts quantised as in the filter."""
-    about = LEAST * 2 ** (F.floor(F.log2(F.col("n") / LEAST)) + 0.5)
+    about = F.lit(2) ** (doubling("n") + 0.5)
     rare = grams.where((F.col("n") >= LEAST) & (F.col("n") < held))
     for size, name in ((1, "word"), (1, "before"), (2, "pair")):
         counts = rare.where(F.col("size") == size).select(F.col("key").alias(name), about.alias("about"))
@@ -109,11 +124,14 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
     rows = docs.select(F.col(id_col).alias("id"), (fold == held_out).alias("held_out"), F.col(text_col).alias("text"))
     grams = staged(gram_counts(rows.where("not held_out")), "gram-counts")
     words = grams.where("size = 1")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") * FREQUENT >= total).select("key", "n").toArrow()
-    held = LEAST  # doubled, so that counts are quantised alike at every size
-    while held * RAREST < total:
-        held *= 2
+    sizes = grams.groupBy("size", doubling("n").alias("doubling")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
+    total, distinct = (sum(row[x] for row in sizes if row["size"] == 1) for x in ("n", "grams"))
+    often = least_count({row["doubling"]: row["grams"] for row in sizes if row["size"] == 1}, FREQUENT)
+    frequent = words.where(F.col("n") >= often).select("key", "n").toArrow()
+    both = Counter()
+    for row in sizes:
+        both[row["doubling"]] += row["grams"]
+    held = max(LEAST, least_count(both, HELD))
     pairs = build_filter(grams, held)
     shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy(), pairs))
     mass = total + distinct + 1

@@ -57,16 +57,39 @@ def test_pairs_help_on_texts_with_fixed_phrases(spark):
     assert got and all(r["score"] > r["base_score"] + 20 for r in got)
 
 
-def test_scores_do_not_depend_on_how_many_counts_the_filter_holds(spark, monkeypatch):
+def pair_scores(rows):
+    """Scores from plain counts, each taken as the middle of its doubling; those of one count as none."""
+    texts = {i: [*(text or "").split(), None] for i, text in rows}
+    words, pairs = Counter(), Counter()
+    for i, tokens in texts.items():
+        if zlib.crc32(str("" if i is None else i).encode()) % 7 != 2:
+            words.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+    mass = words.total() + len(words) + 1
+    about = lambda n: 2 ** (n.bit_length() - 0.5) if n > 1 else 0
+
+    def probability(before, word):
+        single = (about(words[word]) + 1) / mass
+        return 0.6 * single + 0.4 * min(1, about(pairs[before, word]) / about(words[before])) if about(words[before]) else single
+
+    return {i: sum(math.log10(probability(*pair)) for pair in zip([None, *tokens], tokens)) for i, tokens in texts.items()}
+
+
+@pytest.mark.parametrize("held", [lm.HELD, 300, 0])
+def test_scores_equal_plain_counts_however_many_the_filter_holds(spark, monkeypatch, held):
     rng = np.random.default_rng(3)
     rows = [(i, " ".join(f"w{x}" for x in rng.zipf(1.5, 50) % 500)) for i in range(200)] + [(None, None), (900, "")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    whole = {r["doc_id"]: r["score"] for r in lm.score_texts(docs).collect()}
-    for rarest in (1000, 1):  # the filter holds some counts, then none
-        monkeypatch.setattr(lm, "RAREST", rarest)
-        got = {r["doc_id"]: r["score"] for r in lm.score_texts(docs).collect()}
-        assert got.keys() == whole.keys()
-        assert np.median([abs(got[i] - whole[i]) for i in got]) < 0.5 and max(abs(got[i] - whole[i]) for i in got) < 5
+    monkeypatch.setattr(lm, "HELD", held)
+    got = {r["doc_id"]: r["score"] for r in lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = pair_scores(rows)
+    missed = [abs(got[i] - want[i]) for i in want]
+    assert got.keys() == want.keys() and np.median(missed) < 1e-6 and max(missed) < (1 if held else 1e-6)
+
+
+def test_least_count():
+    sizes = {0: 50, 1: 20, 3: 5}  # 50 counts of 1, 20 of 2 or 3, and 5 from 8 to 15
+    assert [lm.least_count(sizes, most) for most in (100, 75, 74, 25, 24, 5, 4, 0)] == [1, 1, 2, 2, 4, 4, 16, 16]
+    assert lm.least_count({}, 10) == 1
 
 
 def test_held_out_documents_are_scored_like_training_ones(spark, data_root):
