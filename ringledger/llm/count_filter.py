@@ -65,9 +65,12 @@ class CountFilter:
             level += 1
             at, step = _first_and_step(keys[alive], level)
             start, size = self.starts[segment[alive]], self.sizes[segment[alive]]
-            for _ in range(FIRST_PROBES if level == 1 else PROBES):
-                place = start + at % size
-                hit = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                alive, at, step, start, size = (x[hit] for x in (alive, at + step, step, start, size))
+            for probes in (2, (FIRST_PROBES if level == 1 else PROBES) - 2):  # most misses show at once
+                hit = np.ones(len(alive), bool)
+                for _ in range(probes):
+                    place = start + at % size
+                    hit &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    at = at + step
+                alive, at, step, start, size = (x[hit] for x in (alive, at, step, start, size))
             reached[alive] = level
         return np.where(reached > 0, self.least * np.sqrt(2) * 2.0 ** (reached - 1), 0)

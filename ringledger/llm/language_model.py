@@ -154,7 +154,8 @@ def score_texts(docs: DataFrame, held_out: int = 2, folds: int = 7, id_col: str
             before = np.roll(single, 1)
             likely = np.flatnonzero((before > 0) & (single > 0))  # a pair is no more frequent than its words
             both, pair = pair_keys(keys), np.zeros(len(keys))
-            pair[likely] = pairs.counts(both[likely])
+            distinct_pairs, place = np.unique(both[likely], return_inverse=True)  # frequent ones take the most probes
+            pair[likely] = pairs.counts(distinct_pairs)[place]
             weight = np.where(before > 0, PAIR_WEIGHT, 0)
             smooth = np.log10((1 - weight) * (single + 1) / mass + weight * np.minimum(1, pair / np.maximum(before, 1)))
             late = (pair == 0) & (pairs.least > LEAST)
