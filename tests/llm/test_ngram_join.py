@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ringledger.llm import ngram_join
-from ringledger.llm.ngram_join import Bands, link_similar
+from ringledger.llm.ngram_join import Bands, link_similar, meetings_in_rare_values
 from ringledger.llm.set_trie import linked_sets
 
 
@@ -98,6 +98,14 @@ def test_clusters_of_many_blocks(spark, monkeypatch):
     assert got(link_similar(docs, 4, 85)) == by_hand(rows, 4, 85)
 
 
+def test_common_passages_bring_no_texts_together(spark):
+    """Made-up sets: all hold the same 70 values, and only two of them are alike beyond that."""
+    sets = {i: [*range(70), *range(1000 * i, 1000 * i + 30)] for i in range(1, 40)}
+    sets[40] = [*sets[39][:-5], *range(90_000, 90_005)]
+    values = spark.createDataFrame([(i, i, len(s), v) for i, s in sets.items() for v in s], "node long, root long, size long, value long")
+    assert {(r["node"], r["hub"]) for r in meetings_in_rare_values(values, 85).collect()} == {(39, 39), (40, 39)}
+
+
 def test_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
     assert got(link_similar(docs, 4, 85)) == by_hand([tuple(r) for r in docs.collect()], 4, 85)
