@@ -2,10 +2,12 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 
-from ringledger.llm.repeated_passages import drop_repeated_passages
+from ringledger.llm import repeated_passages
+from ringledger.llm.repeated_passages import LENGTH, cut_pieces, drop_repeated_passages, match_shares
 from ringledger.llm.suffix_order import HashedText, equal_strings, merge_sort
 
 
@@ -38,6 +40,31 @@ def test_removed_bytes_equal_plain_search(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_memory_for_matching_does_not_grow_with_the_pieces(monkeypatch):
+    """A made-up text and a copy with edits, matched in shares and all at once."""
+    first = np.random.default_rng(8).integers(97, 123, 1_500_000).astype(np.uint8)
+    second = first.copy()
+    second[::300] = 65
+    text, pieces, at, anchors = cut_pieces([(1, 1, 0, first.tobytes()), (2, 2, 0, second.tobytes())])
+    length = pieces["count"].astype(np.int64) + LENGTH - 1
+    body = np.concatenate([text.data[a:a + n] for a, n in zip(at, length)])
+
+    def match():
+        repeated_passages.HashedText(body)  # its tables are kept, so they are made before
+        tracemalloc.start()
+        row, place, count = match_shares(pieces, body, anchors)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert set(row) == {2}
+        return peak, {int(p) + i for p, n in zip(place, count) for i in range(n)}
+
+    peak, found = match()
+    monkeypatch.setattr(repeated_passages, "SHARE_BYTES", 10**12)
+    whole_peak, whole = match()
+    assert found == whole == {i for i in range(len(first) - LENGTH + 1) if -i % 300 >= LENGTH}
+    assert peak < whole_peak / 2
+
+
 def test_strings_with_one_hash_are_told_apart():
     """Made-up strings that any polynomial hash modulo 2**64 confuses."""
     bits = np.array([bin(i).count("1") % 2 for i in range(2048)], np.uint8)
