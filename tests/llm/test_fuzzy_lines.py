@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ringledger.llm import fuzzy_lines
 from ringledger.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
 
 
@@ -48,3 +49,37 @@ def test_pairs_within_a_family_of_template_lines_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     got = {(r["doc_id"], r["first_doc_id"]) for r in repeated_lines(docs).collect()}
     assert got <= {(i + 1, i) for i in range(0, 600, 2)} and len(got) >= 297
+
+
+def test_lines_of_each_hub_are_connected_as_by_hand(monkeypatch):
+    """Made-up lines: units of one to 40 lines in which copies drift apart, counted a few shingles at a time."""
+    monkeypatch.setattr(fuzzy_lines, "COLUMNS", 50)
+    rng, lines, sizes, want = np.random.default_rng(5), [], [], []
+    for size in (1, 2, 3, 40, 1, 12):
+        line, unit = "".join(rng.choice(list("abcdef"), 90)), []
+        for _ in range(size):
+            at = rng.integers(0, 80)
+            line = line[:at] + "x" * rng.integers(1, 4) + line[at + 2:]
+            unit.append(line)
+        group = list(range(size))
+        for i in range(size):
+            for j in range(i):
+                if alike(unit[i], unit[j]):
+                    group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+        want += [len(lines) + g for g in group]
+        lines += unit
+        sizes.append(size)
+    got = np.arange(len(lines))
+    nodes, roots = fuzzy_lines.alike_in_units([line.encode() for line in lines], sizes, 80)
+    got[nodes] = roots
+    assert got.tolist() == want
+
+
+def test_different_families_are_not_gathered_by_lines_between_them(spark, monkeypatch):
+    """Made-up lines: each has half of the line before it, so that bands connect all of them, but no two are alike."""
+    monkeypatch.setattr(fuzzy_lines, "connected_texts", lambda *_: pytest.fail("few lines share a band"))
+    monkeypatch.setattr(fuzzy_lines, "HUB_LINES", 100)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    text = "".join(np.random.default_rng(8).choice(letters, 40 * 1001))
+    lines = [(i, text[40 * i:40 * i + 160]) for i in range(1000)]
+    assert repeated_lines(spark.createDataFrame(lines, "doc_id long, text string")).count() == 0

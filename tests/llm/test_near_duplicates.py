@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ringledger.llm import components
 from ringledger.llm.components import connected_components
 from ringledger.llm.near_duplicates import mark_near_duplicates
 
@@ -59,6 +60,27 @@ def test_groups_of_documents(spark, data_root):
     assert mark_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_components_of_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(components, "CHUNK_EDGES", 50)
+    edges = [(i, (i * 7 + 1) % 200) for i in range(200)] + [(i, i + 1) for i in range(1000, 1200)] + [(i, 2000) for i in range(2001, 2100)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
+    least = {n: n for edge in edges for n in edge}
+    for _ in least:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    assert got == {n: root for n, root in least.items() if n != root}
+
+
+def test_a_small_graph_takes_few_jobs(spark):
+    """Every job of the rounds on a large graph shuffles the edges several times."""
+    spark.sparkContext.setJobGroup("small-graph", "")
+    edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(edges).count() == 300
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("small-graph")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 6
+
+
 def test_components_of_long_chains_and_wide_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(i, 500) for i in range(501, 540)] + [(7, 7), (9, 8), (8, 9)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
