@@ -106,6 +106,20 @@ def test_common_passages_bring_no_texts_together(spark):
     assert {(r["node"], r["hub"]) for r in meetings_in_rare_values(values, 85).collect()} == {(39, 39), (40, 39)}
 
 
+def test_only_texts_with_likely_neighbours_are_read_again(spark, monkeypatch):
+    """Made-up texts, of which only the last two are alike."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(50)]
+    rows, read, compare = list(enumerate([*texts, texts[-1] + " end"])), [], ngram_join.links_within
+
+    def links_within(units, texts, sets, alike):
+        read.append(texts.count())
+        return compare(units, texts, sets, alike)
+
+    monkeypatch.setattr(ngram_join, "links_within", links_within)
+    assert got(link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)) == by_hand(rows, 4, 85)
+    assert read == [2]
+
+
 def test_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text")
     assert got(link_similar(docs, 4, 85)) == by_hand([tuple(r) for r in docs.collect()], 4, 85)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from pathlib import Path
 
-from ringledger.llm.staging import FREE_SHUFFLES, staged
+from ringledger.llm.staging import FREE_SHUFFLES, rows_with_keys, staged
 
 
 def _shuffle_files(spark) -> set[Path]:
@@ -23,3 +23,14 @@ def test_staged_table_frees_its_shuffle_files(spark):
     assert not left
     assert spark.conf.get(FREE_SHUFFLES, "false") == setting
     assert {(row["key"], row["count"]) for row in table.collect()} == {(key, 100) for key in range(100)}
+
+
+def test_rows_stored_by_key_are_found_without_a_shuffle_of_them(spark):
+    names = {t.name for t in spark.catalog.listTables()}
+    stored = staged(spark.range(1000).selectExpr("id % 500 AS key", "repeat('x', 9) AS text").repartition(3), "stored", key="key")
+    found = rows_with_keys(stored, spark.range(0, 2000, 100).selectExpr("id AS key", "'y' AS more"), "key")
+    assert sorted(tuple(r) for r in found.collect()) == [(key, "x" * 9) for key in range(0, 500, 100) for _ in range(2)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ShuffledHashJoin") == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {t.name for t in spark.catalog.listTables()} == names
